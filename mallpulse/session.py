@@ -65,3 +65,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this call, below :func:`shared_root`."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers.
+
+    Executors then need pandas and pyarrow but not this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

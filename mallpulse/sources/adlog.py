@@ -52,7 +52,21 @@ def read_kafka_records(spark: SparkSession, brokers: str, topic: str = "ads_log"
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic_partition, log_offset); redeliveries are exact copies."""
+    """One row per (topic_partition, log_offset) of a bounded set of records.
+
+    Redeliveries are exact copies of the whole record, so de-duplicating on
+    all four columns keeps one row per position.  Grouping on the columns
+    themselves plans as a hash aggregate combined map-side, where keeping
+    the first row per key would need a sort of the whole log.
+    """
+    return records.select("value", "topic_partition", "log_offset", "ingest_time").distinct()
+
+
+def distinct_stream_records(records: DataFrame) -> DataFrame:
+    """One row per (topic_partition, log_offset) of a stream, across micro-batches.
+
+    The first delivery is kept; the keys seen are held in the state store.
+    """
     return records.dropDuplicates(RECORD_KEY)
 
 

@@ -25,9 +25,14 @@ def publish_version(df: DataFrame, root: str, version: int,
     writer.parquet(f"{root.rstrip('/')}/version={version}")
 
 
-def read_versions(spark: SparkSession, root: str) -> DataFrame:
-    """All published versions, with a ``version`` column."""
-    return spark.read.option("basePath", root).parquet(root)
+def read_versions(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All published versions, with a ``version`` column.
+
+    ``schema`` (DDL) names the stored columns; partition folders such as
+    ``day=2026-03-01`` keep the declared type instead of an inferred one.
+    """
+    return (spark.read.schema(f"{schema}, version bigint")
+            .option("basePath", root).parquet(root))
 
 
 def latest_by_key(versions: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
