@@ -65,9 +65,10 @@ def _gate_function(threshold: int):
             counters = json.loads(blob) if blob else {}
         else:
             ban_batch, counters = None, {}
-        rows = pd.concat(list(batches), ignore_index=True)
-        if len(rows) == 0:
+        chunks = [b for b in batches if len(b)]
+        if not chunks:
             return
+        rows = pd.concat(chunks, ignore_index=True)
         out, ban_batch, counters = decide_user(rows, ban_batch, counters, threshold)
         state.update((ban_batch, json.dumps(counters)))
         yield out
