@@ -146,3 +146,36 @@ AREA_TOP_PRODUCTS_IN_COHORT_SQL = LOCATED_CTE.format(src="""(
 SELECT r.area, p.product_id, p.product_name, r.clickcount, r.city_remark
 FROM ranked r JOIN product_info p ON r.click_product_id = p.product_id WHERE r.rank <= 3
 """
+
+
+# --- SQL surface ---------------------------------------------------------
+
+def register_area_views(spark: SparkSession, data_dir: str, n: int = 3) -> None:
+    """Name the area report's intermediate results as temporary views.
+
+    ``area_clicks_with_city``, ``area_product_city_counts``,
+    ``area_product_counts`` and ``area_product_ranked``.
+    """
+    located = _located(spark, data_dir)
+    located.createOrReplaceTempView("area_clicks_with_city")
+    regions.city_histogram(located).createOrReplaceTempView("area_product_city_counts")
+    counts = regions.area_product_counts(located)
+    counts.createOrReplaceTempView("area_product_counts")
+    regions.rank_in_area(counts, n).createOrReplaceTempView("area_product_ranked")
+
+
+def city_remark_sql_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remark through its SQL aggregate, per area and product.
+
+    Counting per city first keeps each aggregate group to one row per city.
+    """
+    from ..functions.remark_sql import register_city_remark
+    register_city_remark(spark)
+    register_area_views(spark, data_dir)
+    return spark.sql("""
+        SELECT area, click_product_id, city_remark_counted(city_name, city_clicks) AS city_remark
+        FROM area_product_city_counts
+        GROUP BY area, click_product_id""")
+
+
+CITY_REMARK_SQL_AGGREGATE_SQL = AREA_PRODUCT_CITY_REMARK_SQL
