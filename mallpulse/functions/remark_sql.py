@@ -14,6 +14,7 @@ import math
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from ..session import ship_code
 from .shares import OTHER_LABEL
@@ -44,12 +45,12 @@ def _histogram(names: pd.Series, counts: pd.Series | None = None) -> dict:
     return {k: int(v) for k, v in frame.groupby("name", sort=False)["n"].sum().items()}
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def city_remark(names: pd.Series) -> str:
     return remark_from_counts(_histogram(names))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def city_remark_counted(names: pd.Series, clicks: pd.Series) -> str:
     return remark_from_counts(_histogram(names, clicks))
 
