@@ -64,10 +64,14 @@ def top_ads_by_day(json_rows: DataFrame) -> DataFrame:
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("area", "top_ads")))).alias("areas"))
 
 
-def approx_unique_users(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(day, area, ad_id, users): HyperLogLog++ distinct user_id counts.
-
-    Sketches merge map-side, so no group's users are ever gathered in one place.
+def approx_unique_users(clicks: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """(day, area, ad_id, users): HLL sketch estimates of distinct user_id strings.
+
+    DataSketches HLL keeps exact hash coupons while a group is small and
+    switches to 2**lg_config_k registers beyond (about 0.8% standard error
+    at 14), so small groups are not off by a collision the way a dense
+    register array can be.  Sketches merge map-side: no group's users are
+    gathered in one place.
     """
     return clicks.groupBy("day", "area", "ad_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("long").alias("users"))

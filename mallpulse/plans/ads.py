@@ -119,9 +119,9 @@ def top_ads_by_day(spark: SparkSession, data_dir: str, n: int = 3, threshold: in
     return adclicks.top_ads_by_day(area_top_ads_json(spark, data_dir, n, threshold, batch_ms))
 
 
-def approx_unique_ad_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_unique_ad_users(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct users per day, area and ad, before any blacklist."""
-    return adclicks.approx_unique_users(adlog.parse_clicks(records(spark, data_dir)), rsd)
+    return adclicks.approx_unique_users(adlog.parse_clicks(records(spark, data_dir)), lg_config_k)
 
 
 # --- DuckDB statements of the same results -------------------------------
