@@ -1,10 +1,11 @@
 """Page-to-page conversion along a target flow of page ids.
 
 Consecutive steps of a session are found without holding a whole session
-in one task: repeated (time, page) steps are counted first, then steps are
-paired within each minute of the session, and only the first and last step
-of each minute are paired across minutes.  A session with a huge share of
-the rows is thus spread over as many tasks as it has minutes.
+in one task: steps are paired within each minute of the session (a window
+over session and minute), and only the last step of a minute is paired
+with the first step of the next minute (a window over those few rows per
+session).  A session with a huge share of the rows is thus spread over as
+many tasks as it has minutes.
 """
 
 from __future__ import annotations
@@ -23,31 +24,27 @@ def _chunk(action_time):
 def page_jumps(actions: DataFrame) -> DataFrame:
     """(from_page, to_page, jumps) for every pair of consecutive steps in sessions.
 
-    Steps are ordered by action_time as text, ties by page_id.
+    Steps are ordered by action_time as text, ties by page_id; repeated
+    identical steps each count.
     """
     steps = (actions.select("session_id", "action_time", "page_id")
-             .groupBy("session_id", "action_time", "page_id")
-             .agg(F.count(F.lit(1)).alias("copies"))
              .withColumn("chunk", _chunk(F.col("action_time"))))
-    # Identical steps follow each other: copies - 1 jumps from a page to itself.
-    repeats = (steps.where(F.col("copies") > 1)
-               .select(F.col("page_id").alias("from_page"), F.col("page_id").alias("to_page"),
-                       (F.col("copies") - 1).alias("jumps")))
     in_chunk = Window.partitionBy("session_id", "chunk").orderBy("action_time", "page_id")
-    inner = (steps.withColumn("next_page", F.lead("page_id").over(in_chunk))
-             .where(F.col("next_page").isNotNull())
-             .select(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"),
-                     F.lit(1).cast("long").alias("jumps")))
-    ends = steps.groupBy("session_id", "chunk").agg(
-        F.min(F.struct("action_time", "page_id"))["page_id"].alias("first_page"),
-        F.max(F.struct("action_time", "page_id"))["page_id"].alias("last_page"))
-    across_w = Window.partitionBy("session_id").orderBy("chunk")
-    across = (ends.withColumn("next_first", F.lead("first_page").over(across_w))
-              .where(F.col("next_first").isNotNull())
-              .select(F.col("last_page").alias("from_page"), F.col("next_first").alias("to_page"),
-                      F.lit(1).cast("long").alias("jumps")))
-    return (repeats.unionByName(inner).unionByName(across)
-            .groupBy("from_page", "to_page").agg(F.sum("jumps").cast("long").alias("jumps")))
+    paired = (steps.withColumn("next_page", F.lead("page_id").over(in_chunk))
+              .withColumn("is_first", F.row_number().over(in_chunk) == 1))
+    inner = (paired.where(F.col("next_page").isNotNull())
+             .select(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page")))
+    # The first and last step of every minute; the last one links to the next minute.
+    # Within a minute the first step sorts before the last; a minute of one
+    # step has just one row.
+    ends = (paired.where(F.col("is_first") | F.col("next_page").isNull())
+            .withColumn("is_last", F.col("next_page").isNull()))
+    across_w = Window.partitionBy("session_id").orderBy("chunk", "is_last")
+    across = (ends.withColumn("following", F.lead("page_id").over(across_w))
+              .where(F.col("next_page").isNull() & F.col("following").isNotNull())
+              .select(F.col("page_id").alias("from_page"), F.col("following").alias("to_page")))
+    return (inner.unionByName(across)
+            .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("jumps")))
 
 
 def page_flow_conversion(actions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:

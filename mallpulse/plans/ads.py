@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import adclicks, blacklist
 from ..sources import adlog
+from ..session import materialize
 from ..sources.tables import read_table
 
 THRESHOLD = 100
@@ -18,8 +19,13 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clicks(spark: SparkSession, data_dir: str, batch_ms: int = BATCH_MS) -> DataFrame:
-    """Valid distinct clicks with their micro-batch number."""
-    return blacklist.with_batch(adlog.parse_clicks(records(spark, data_dir)), batch_ms)
+    """Valid distinct clicks with their micro-batch number, written once.
+
+    The blacklist reads them twice (for the bans, then for the admitted
+    rows), so the scan and de-duplication of the log happen only once.
+    """
+    parsed = blacklist.with_batch(adlog.parse_clicks(records(spark, data_dir)), batch_ms)
+    return materialize(parsed, "ad-clicks")
 
 
 def parse_ads_log(spark: SparkSession, data_dir: str) -> DataFrame:

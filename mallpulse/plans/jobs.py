@@ -15,7 +15,7 @@ from .. import schemas
 from ..functions.render import make_key, split_key
 from ..operators import blacklist, categories, regions
 from ..operators.conditions import bounds_from_conditions, parse_conditions
-from ..session import new_work_dir
+from ..session import materialize, new_work_dir
 from ..sources import adlog
 from ..sources.kvstore import latest_by_key, publish_version, read_versions
 from ..sources.results import RESULTS_DATABASE, append_result, ensure_database
@@ -48,9 +48,10 @@ def offline_category_job(spark: SparkSession, data_dir: str, task_id: str | None
     task_id = task_id or str(uuid.uuid4())
     bounds = bounds_from_conditions(parse_conditions(conditions))
     acts, users = _cohort_inputs(spark, data_dir)
-    top = append_result(_stamp(categories.top_categories(acts, users, bounds, n), task_id),
+    counts = materialize(categories.session_category_counts(acts, bounds), "session-category-counts")
+    top = append_result(_stamp(categories.top_categories_from_counts(counts, users, bounds, n), task_id),
                         "category_top10", jdbc_url, jdbc_properties)
-    sessions = categories.top_category_sessions(acts, users, top.select("category_id"), bounds, n)
+    sessions = categories.top_sessions_from_counts(counts, users, top.select("category_id"), bounds, n)
     append_result(_stamp(sessions, task_id), "category_top10_session_top10", jdbc_url, jdbc_properties)
     return top
 
@@ -75,8 +76,9 @@ def store_category_session_top10(spark: SparkSession, data_dir: str, task_id: st
     task_id = task_id or str(uuid.uuid4())
     acts, users = _cohort_inputs(spark, data_dir)
     bounds = categories.CohortBounds(start_date, end_date, min_age, max_age)
-    top = categories.top_categories(acts, users, bounds, n)
-    rows = _stamp(categories.top_category_sessions(acts, users, top, bounds, n), task_id)
+    counts = materialize(categories.session_category_counts(acts, bounds), "session-category-counts")
+    top = categories.top_categories_from_counts(counts, users, bounds, n)
+    rows = _stamp(categories.top_sessions_from_counts(counts, users, top, bounds, n), task_id)
     return append_result(rows, "category_top10_session_top10", jdbc_url, jdbc_properties)
 
 

@@ -36,7 +36,7 @@ def build_session(master: str | None = None, app_name: str = "mallpulse",
         builder = builder.master(master)
     for key, value in SCALE_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
@@ -77,3 +77,17 @@ def ship_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Used where several branches of a plan start from the same costly
+    intermediate (a de-duplicated log, a pre-aggregated cohort): they then
+    read the written files instead of each recomputing it, and a lost
+    executor costs a re-read, not a recomputation from the raw input.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -32,6 +32,9 @@ def test_page_flow_matches_sequential_count(spark):
     rows += [("long", "2026-03-01 10:00:00", 2)] * 3
     rows += [("s2", "2026-03-01 23:59:59", 1), ("s2", "2026-03-02 00:00:00", 2), ("s2", "2026-03-02 00:00:00", 3)]
     rows += [("S2", "2026-03-01 09:00:00", 3), ("S2", "2026-03-01 09:00:01", 4)]
+    # A minute made of identical steps between two other minutes.
+    rows += [("s3", "2026-03-01 08:00:00", 1)] + [("s3", "2026-03-01 08:01:00", 2)] * 3
+    rows += [("s3", "2026-03-01 08:02:00", 3)]
     full = [("2026-03-01", 1, s, p, t, None, -1, -1, None, None, None, None, 1) for s, t, p in rows]
     df = spark.createDataFrame(full, schemas.USER_VISIT_ACTION)
     flow = (1, 2, 3, 4, 5)
