@@ -9,7 +9,9 @@ Micro-batches of the engine need not match the 5-second batches of the
 rule: a micro-batch may hold many rule batches (after a backlog, or when
 replaying a log).  Each user's rows are therefore processed in rule-batch
 order within the micro-batch, which gives the same result as running the
-rule batch by batch.  Vectorised per user with pandas: no per-row Python.
+rule batch by batch.  A user's group holds only that user's clicks of one
+micro-batch, so its size is bounded by the trigger's input limit
+(``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``).
 """
 
 from __future__ import annotations
@@ -35,27 +37,40 @@ def decide_user(rows: pd.DataFrame, ban_batch, counters: dict, threshold: int):
 
     ``rows`` holds the user's clicks of one micro-batch.  Output rows carry
     ``admitted``, ``counter`` (the (day, ad) counter at the end of the row's
-    batch, for admitted rows) and ``ban_batch`` (once known).
+    batch, for admitted rows) and ``ban_batch`` (once known).  A user has
+    few clicks per micro-batch, so one pass in rule-batch order over plain
+    lists costs less than vectorised frame operations with their fixed
+    overhead.
     """
-    rows = rows.sort_values(["batch", "topic_partition", "log_offset"], kind="stable").reset_index(drop=True)
-    key = rows["day"].astype(str) + _SEP + rows["ad_id"].astype(str)
-    prior = key.map(counters).fillna(0).astype("int64")
-    running = prior + rows.groupby(key, sort=False).cumcount().astype("int64") + 1
-    # The counter at the end of each row's batch.
-    at_batch_end = running.groupby([key, rows["batch"]], sort=False).transform("max")
-    if ban_batch is None:
-        crossing = rows["batch"][at_batch_end >= threshold]
-        if len(crossing):
-            ban_batch = int(crossing.min())
-    admitted = rows["batch"] <= ban_batch if ban_batch is not None else pd.Series(True, index=rows.index)
-    rows["admitted"] = admitted.astype(bool)
-    rows["counter"] = at_batch_end.where(admitted).astype("Int64")
-    rows["ban_batch"] = pd.Series([ban_batch] * len(rows), dtype="Int64")
-    if admitted.any():
-        latest = running[admitted].groupby(key[admitted]).max()
-        counters = dict(counters)
-        counters.update({k: int(v) for k, v in latest.items()})
-    return rows[_OUT_COLS], ban_batch, counters
+    n = len(rows)
+    batch = rows["batch"].tolist()
+    keys = [f"{d}{_SEP}{a}" for d, a in zip(rows["day"].tolist(), rows["ad_id"].tolist())]
+    order = sorted(range(n), key=batch.__getitem__)
+    counters = dict(counters)
+    admitted = [False] * n
+    counter = [None] * n
+    i = 0
+    while i < n:
+        current = batch[order[i]]
+        j = i
+        while j < n and batch[order[j]] == current:
+            j += 1
+        if ban_batch is None or current <= ban_batch:
+            group = order[i:j]
+            for k in group:
+                counters[keys[k]] = counters.get(keys[k], 0) + 1
+            crossed = False
+            for k in group:
+                admitted[k] = True
+                counter[k] = counters[keys[k]]
+                crossed = crossed or counter[k] >= threshold
+            if ban_batch is None and crossed:
+                ban_batch = current
+        i = j
+    out = rows.assign(admitted=admitted,
+                      counter=pd.array(counter, dtype="Int64"),
+                      ban_batch=pd.array([ban_batch] * n, dtype="Int64"))
+    return out[_OUT_COLS], ban_batch, counters
 
 
 def _gate_function(threshold: int):
