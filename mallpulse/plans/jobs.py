@@ -18,7 +18,7 @@ from ..operators.conditions import bounds_from_conditions, parse_conditions
 from ..session import materialize, new_work_dir
 from ..sources import adlog
 from ..sources.kvstore import latest_by_key, publish_version, read_versions
-from ..sources.results import RESULTS_DATABASE, append_result, ensure_database
+from ..sources.results import RESULTS_DATABASE, append_result, ensure_database, stage
 from ..sources.tables import read_table, replace_table, table_path
 from . import ads
 from .area import AREA_TOP_PRODUCTS_SQL
@@ -91,9 +91,7 @@ def _area_report(spark, data_dir, n):
 def area_top_products_job(spark: SparkSession, data_dir: str, n: int = 3, jdbc_url: str | None = None,
                           jdbc_properties: dict | None = None) -> DataFrame:
     """Run the area report and append its four stored columns; returns rows with product_id."""
-    report = _area_report(spark, data_dir, n)
-    from ..sources.results import stage
-    staged = stage(report, "area_report")
+    staged = stage(_area_report(spark, data_dir, n), "area_report")
     append_result(staged.select("area", "product_name", "clickcount", "city_remark"),
                   "area_count_info", jdbc_url, jdbc_properties)
     return staged

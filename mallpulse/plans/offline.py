@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.actions import is_category_click
 from ..operators import categories, cohort, pageflow
 from ..operators.cohort import CohortBounds
 from ..session import materialize

@@ -8,7 +8,6 @@ shared folder, and returns the job's final published state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources import adlog

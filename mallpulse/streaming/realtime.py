@@ -78,10 +78,6 @@ def _trigger(writer, trigger: dict):
     return writer.trigger(**trigger)
 
 
-def gated_click_schema() -> str:
-    return GATE_OUTPUT
-
-
 def start_gate(spark: SparkSession, records: DataFrame, layout: AdsJobLayout, threshold: int,
                batch_ms: int, listed: DataFrame | None, trigger: dict,
                dedup_horizon: str | None = None):
