@@ -220,6 +220,16 @@ AREA_AD_DAILY_CLICKS_SQL = ADMITTED_CTE + "SELECT * FROM area_ads"
 
 AREA_TOP_ADS_SQL = ADMITTED_CTE + "SELECT * FROM ranked"
 
+TOP_ADS_BY_DAY_SQL = ADMITTED_CTE + """
+, js AS (
+  SELECT day, area,
+         '[' || string_agg('{' || to_json(ad_id) || ':' || CAST(click_count AS VARCHAR) || '}', ',' ORDER BY rank) || ']'
+         AS top_ads
+  FROM ranked GROUP BY day, area
+)
+SELECT day, map_from_entries(list({'k': area, 'v': top_ads} ORDER BY area)) AS areas FROM js GROUP BY day
+"""
+
 AREA_TOP_ADS_JSON_SQL = ADMITTED_CTE + """
 SELECT day, area,
        '[' || string_agg('{' || to_json(ad_id) || ':' || CAST(click_count AS VARCHAR) || '}', ',' ORDER BY rank) || ']'

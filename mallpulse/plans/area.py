@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cohort, regions
@@ -35,9 +35,10 @@ def area_product_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_product_city_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area and product, clicks per city name and the product's total."""
     hist = regions.city_histogram(_located(spark, data_dir))
-    totals = hist.groupBy("area", "click_product_id").agg(F.sum("city_clicks").cast("long").alias("product_clicks"))
-    return hist.join(totals, ["area", "click_product_id"]).select(
-        "area", "click_product_id", "city_name", "city_clicks", "product_clicks")
+    # A product's window holds one row per city.
+    group = Window.partitionBy("area", "click_product_id")
+    return hist.select("area", "click_product_id", "city_name", "city_clicks",
+                       F.sum("city_clicks").over(group).cast("long").alias("product_clicks"))
 
 
 def area_product_click_ranks(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

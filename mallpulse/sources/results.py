@@ -26,25 +26,27 @@ def ensure_database(spark: SparkSession, database: str = RESULTS_DATABASE) -> st
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as a single file set and read it back."""
+    """Write ``df`` once as a file set and read it back."""
     spark = df.sparkSession
     path = new_work_dir(spark, f"staged-{name}")
-    df.coalesce(1).write.parquet(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def append_result(df: DataFrame, table: str, jdbc_url: str | None = None,
                   jdbc_properties: dict | None = None,
                   database: str = RESULTS_DATABASE) -> DataFrame:
-    """Append one run's rows to ``table`` in a single transaction; returns the rows.
+    """Append one run's rows to ``table`` as one commit; returns the rows.
 
-    Result sets here are top-n lists, small by construction, so one
-    partition (one file, or one JDBC transaction) holds them.
+    A catalog table receives them in one write job, whose files appear
+    together when the job commits.  A JDBC table receives them through one
+    partition, which the JDBC writer commits as one transaction; report
+    results are top-n lists, so that partition stays small.
     """
     staged = stage(df, table)
     if jdbc_url:
         jdbc.append_rows(staged, jdbc_url, table, jdbc_properties, single_transaction=True)
     else:
         ensure_database(df.sparkSession, database)
-        append_by_position(staged.coalesce(1), f"{database}.{table}")
+        append_by_position(staged, f"{database}.{table}")
     return staged
