@@ -41,8 +41,13 @@ def remark_from_counts(hist: dict, leaders: int = 2, other_label: str = OTHER_LA
 
 
 def _histogram(names: pd.Series, counts: pd.Series | None = None) -> dict:
-    frame = pd.DataFrame({"name": names, "n": 1 if counts is None else counts}).dropna(subset=["name"])
-    return {k: int(v) for k, v in frame.groupby("name", sort=False)["n"].sum().items()}
+    """{city_name: clicks}; NULL names are skipped.  Groups are small, so a dict pass is cheapest."""
+    hist: dict = {}
+    weights = [1] * len(names) if counts is None else counts.tolist()
+    for name, n in zip(names.tolist(), weights):
+        if isinstance(name, str):
+            hist[name] = hist.get(name, 0) + int(n)
+    return hist
 
 
 @pandas_udf(StringType())
