@@ -142,3 +142,37 @@ def test_watermark_closes_days(spark):
     # Without the watermark the late click counts.
     plain = {(r["day"], r["click_count"]) for r in realtime.final_totals(spark, layout).collect()}
     assert plain == {(D1, 2), (D2, 2)}
+
+
+def test_continuous_queries_run_together(spark):
+    """With a processing-time trigger the four queries run side by side on a growing topic."""
+    import time
+
+    work = tempfile.mkdtemp(prefix="continuous-")
+    src = os.path.join(work, "topic")
+    layout = realtime.AdsJobLayout(os.path.join(work, "job"))
+    write_batch(spark, src, 0)
+    records = adlog.read_records_stream(spark, f"{src}/b*/*.parquet", max_files_per_trigger=1)
+    queries = realtime.run_ads_job(spark, records, layout, threshold=3,
+                                   trigger={"processingTime": "1 second"}, wait=False)
+    try:
+        for b in range(1, 5):
+            time.sleep(2)
+            write_batch(spark, src, b)
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            for q in queries:
+                q.processAllAvailable()
+            try:
+                if {(r["day"], r["ad_id"]): r["click_count"]
+                        for r in realtime.final_totals(spark, layout).collect()} == EXPECTED_TOTALS:
+                    break
+            except Exception:
+                pass
+            time.sleep(1)
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    check_outputs(spark, layout)
