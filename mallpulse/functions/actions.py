@@ -17,8 +17,12 @@ def is_category_click(click_category_id: Column) -> Column:
 
 
 def is_product_click(click_product_id: Column) -> Column:
-    """A product click: the product id is positive (NULL, -1 and 0 are not)."""
-    return F.coalesce(click_product_id > 0, F.lit(False))
+    """A product click: the product id is positive (NULL, -1 and 0 are not).
+
+    Left as a plain comparison (NULL for a NULL id, which a filter drops) so
+    that it reaches the Parquet reader as a pushed filter.
+    """
+    return click_product_id > 0
 
 
 def has_list(ids: Column) -> Column:
