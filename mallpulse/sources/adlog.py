@@ -33,16 +33,21 @@ def table_stream_source(data_dir: str, name: str = "ads_log") -> str:
 
 
 def read_kafka_records(spark: SparkSession, brokers: str, topic: str = "ads_log",
-                       starting_offsets: str = "latest") -> DataFrame:
+                       starting_offsets: str = "latest",
+                       max_offsets_per_trigger: int | None = 5_000_000) -> DataFrame:
     """Topic records from Kafka as (value, topic_partition, log_offset, ingest_time).
 
-    Needs the Kafka connector on the classpath.
+    ``max_offsets_per_trigger`` bounds a micro-batch, and with it the rows a
+    stateful operator sees for one key at a time.  Needs the Kafka
+    connector on the classpath.
     """
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", brokers)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .load())
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", brokers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    raw = reader.load()
     return raw.select(
         F.col("value").cast("string").alias("value"),
         F.col("partition").alias("topic_partition"),

@@ -29,7 +29,7 @@ def start_ingest(records: DataFrame, clicks_path: str, quarantine_path: str, che
               .option("path", clicks_path)
               .option("checkpointLocation", f"{checkpoint_root}/clicks")
               .trigger(**trigger).start())
-    bad = (adlog.rejects(distinct).writeStream.format("parquet")
+    bad = (adlog.distinct_stream_records(adlog.rejects(records)).writeStream.format("parquet")
            .option("path", quarantine_path)
            .option("checkpointLocation", f"{checkpoint_root}/quarantine")
            .trigger(**trigger).start())

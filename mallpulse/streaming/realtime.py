@@ -99,8 +99,13 @@ def start_gate(spark: SparkSession, records: DataFrame, layout: AdsJobLayout, th
 
 
 def start_rejects(records: DataFrame, layout: AdsJobLayout, trigger: dict):
-    """Start the quarantine query: unparsable distinct records with their raw value."""
-    bad = adlog.rejects(adlog.distinct_stream_records(records))
+    """Start the quarantine query: unparsable distinct records with their raw value.
+
+    Validity depends on the record alone and copies are identical, so the
+    invalid records are picked first and only their keys are kept in the
+    de-duplication state.
+    """
+    bad = adlog.distinct_stream_records(adlog.rejects(records))
     writer = (bad.writeStream.format("parquet").option("path", layout.rejects)
               .option("checkpointLocation", layout.checkpoint("rejects")))
     return _trigger(writer, trigger).start()

@@ -30,6 +30,9 @@ def batch_records(batch):
         # A redelivered record and a malformed one.
         rows.append(rows[0])
         rows.append(("bad line", 1, 7, INGEST0 + dt.timedelta(milliseconds=batch * 5000)))
+    if batch == 3:
+        # The malformed record delivered again, one micro-batch later.
+        rows.append(("bad line", 1, 7, INGEST0 + dt.timedelta(milliseconds=2 * 5000)))
     return rows
 
 
