@@ -101,8 +101,8 @@ def encode_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Publish lines as a text folder, one line per click."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Publish lines as a new text folder, one line per click; an existing path is an error."""
+    lines.select("line").write.mode("errorifexists").text(path)
 
 
 def publish_kafka(lines: DataFrame, brokers: str, topic: str = "ads_log") -> None:

@@ -2,13 +2,16 @@
 
 Hashes are rows (hash_key, field, value); a set is rows (set_key, member).
 Published values are absolute, so writing a row twice changes nothing.
-``publish_version`` stores one version folder per micro-batch: a replayed
-batch overwrites its own folder with the same content, and readers take the
-newest value of each key.
+``publish_version`` stores each write as a new attempt folder below the
+micro-batch's version and never replaces anything: a replayed batch adds an
+attempt with the same values, and readers take the newest value of each key,
+which is the same whichever attempt it comes from.  Spark's commit protocol
+makes an attempt's files visible only once its write has committed.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +21,20 @@ from pyspark.sql import Row
 
 def publish_version(df: DataFrame, root: str, version: int,
                     partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as version ``version`` below ``root``, replacing that version only."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new attempt of version ``version`` below ``root``."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root.rstrip('/')}/version={version}")
+    writer.parquet(f"{root.rstrip('/')}/version={version}/attempt={uuid.uuid4().hex}")
 
 
 def read_versions(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All published versions, with a ``version`` column.
+    """All published rows, with ``version`` and ``attempt`` columns.
 
     ``schema`` (DDL) names the stored columns; partition folders such as
     ``day=2026-03-01`` keep the declared type instead of an inferred one.
     """
-    return (spark.read.schema(f"{schema}, version bigint")
+    return (spark.read.schema(f"{schema}, version bigint, attempt string")
             .option("basePath", root).parquet(root))
 
 

@@ -3,7 +3,8 @@
 A stream-static join reads the list once, when the query starts, so bans
 added later would go unseen.  Here the list is read again inside every
 micro-batch before the anti join.  Each batch's surviving clicks are stored
-as that batch's version, so a replayed batch rewrites the same rows.
+as that batch's version; a replayed batch stores the same rows again, and
+the reader keeps one copy.
 """
 
 from __future__ import annotations
@@ -36,4 +37,7 @@ def start_drop_listed(records: DataFrame, read_list: Callable[[SparkSession], Da
 
 
 def read_kept(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(f"{KEPT_SCHEMA}, version bigint").option("basePath", out_root).parquet(out_root)
+    """The kept clicks with their micro-batch ``version``; a replayed batch's copy counts once."""
+    rows = (spark.read.schema(f"{KEPT_SCHEMA}, version bigint, attempt string")
+            .option("basePath", out_root).parquet(out_root))
+    return rows.drop("attempt").distinct()

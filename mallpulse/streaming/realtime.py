@@ -11,8 +11,8 @@ Four streaming queries, each with its own checkpoint below one job folder:
 ``counters``  gate output -> publishes changed user/ad counters and new bans
 
 Published outputs are version folders named by micro-batch id
-(:mod:`mallpulse.sources.kvstore`): a replayed batch rewrites its own
-version with the same values, and readers take the newest value per key.
+(:mod:`mallpulse.sources.kvstore`): a replayed batch adds another attempt
+with the same values, and readers take the newest value per key.
 Offsets and state resume together from the checkpoints after a stop.
 """
 

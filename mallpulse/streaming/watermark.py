@@ -62,7 +62,7 @@ def publish_watermarked_batch(root: str, delay_ms: int):
         try:
             clock = (read_versions(spark, clock_root, CLOCK_SCHEMA)
                      .where(F.col("version") < batch_id)
-                     .orderBy(F.col("version").desc()).limit(1).drop("version"))
+                     .orderBy(F.col("version").desc()).limit(1).drop("version", "attempt"))
         except Exception:
             clock = spark.createDataFrame([], CLOCK_SCHEMA)
         per_batch = rows.groupBy("batch").agg(F.max("ts").alias("max_ts"))
