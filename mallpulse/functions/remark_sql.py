@@ -3,8 +3,11 @@
 ``city_remark(city_name)`` aggregates raw click rows; it is a pandas
 grouped aggregate, so a group's values meet in one task.  For large groups
 use ``city_remark_counted(city_name, clicks)`` over a per-city histogram,
-where a group holds one row per city.  Both give the text of
-:func:`mallpulse.functions.shares.city_remark`.
+where a group holds one row per city.  ``city_remark_of(array)`` is a SQL
+function over such a histogram collected into an array of
+struct(city_name, clicks); it runs in the JVM with no Python at all:
+``city_remark_of(collect_list(named_struct('city_name', c, 'clicks', n)))``.
+All give the text of :func:`mallpulse.functions.shares.city_remark`.
 """
 
 from __future__ import annotations
@@ -60,8 +63,35 @@ def city_remark_counted(names: pd.Series, clicks: pd.Series) -> str:
     return remark_from_counts(_histogram(names, clicks))
 
 
+# Tenths as text with one decimal, and the remark over a histogram array:
+# shares floor(clicks / total * 1000 + 0.5), best first by share then name.
+_TENTHS_TEXT = ("concat(CASE WHEN {t} < 0 THEN '-' ELSE '' END, CAST(abs({t}) DIV 10 AS STRING), '.', "
+                "CAST(abs({t}) % 10 AS STRING))")
+
+CITY_REMARK_OF_SQL = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION city_remark_of(cities ARRAY<STRUCT<city_name: STRING, clicks: BIGINT>>)
+RETURNS STRING
+RETURN transform(
+  array(aggregate(cities, 0L, (acc, c) -> acc + c.clicks)),
+  total -> transform(
+    array(array_sort(transform(cities, c -> named_struct(
+      'neg', -floor(CAST(c.clicks AS DOUBLE) / CAST(total AS DOUBLE) * 1000.0 + 0.5),
+      'city_name', c.city_name,
+      't', floor(CAST(c.clicks AS DOUBLE) / CAST(total AS DOUBLE) * 1000.0 + 0.5))))),
+    ranked -> concat(
+      array_join(transform(slice(ranked, 1, 2),
+                           x -> concat(x.city_name, ':', {_TENTHS_TEXT.format(t="x.t")}, '%')), ','),
+      CASE WHEN size(ranked) > 2
+           THEN concat(',{OTHER_LABEL}:', {_TENTHS_TEXT.format(t="(1000 - aggregate(slice(ranked, 1, 2), 0L, (a, x) -> a + x.t))")}, '%')
+           ELSE '' END)
+  )[0]
+)[0]
+"""
+
+
 def register_city_remark(spark: SparkSession) -> None:
-    """Register ``city_remark`` and ``city_remark_counted`` for SQL."""
+    """Register ``city_remark``, ``city_remark_counted`` and ``city_remark_of`` for SQL."""
     ship_code()
     spark.udf.register("city_remark", city_remark)
     spark.udf.register("city_remark_counted", city_remark_counted)
+    spark.sql(CITY_REMARK_OF_SQL)

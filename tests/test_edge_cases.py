@@ -225,3 +225,23 @@ def test_encode_round_trip(spark):
                                             F.lit(BASE_INGEST).alias("ingest_time")))
     cols = ["ts", "day", "area", "city", "user_id", "ad_id"]
     assert sorted(map(tuple, clicks.select(cols).collect())) == sorted(map(tuple, again.select(cols).collect()))
+
+
+def test_sql_remark_functions_agree(spark):
+    from mallpulse.functions.remark_sql import register_city_remark
+    register_city_remark(spark)
+    rows = [(i, city, n) for i, (hist, _) in enumerate(REMARKS) for city, n in hist.items()]
+    spark.createDataFrame(rows, "g long, city_name string, clicks long").createOrReplaceTempView("remark_cases")
+    by_python = spark.sql("""
+        SELECT g, city_remark_counted(city_name, clicks) AS r FROM remark_cases GROUP BY g""").collect()
+    by_sql = spark.sql("""
+        SELECT g, city_remark_of(collect_list(named_struct('city_name', city_name, 'clicks', clicks))) AS r
+        FROM remark_cases GROUP BY g""").collect()
+    expected = {i: text for i, (_, text) in enumerate(REMARKS)}
+    assert {r["g"]: r["r"] for r in by_python} == expected
+    assert {r["g"]: r["r"] for r in by_sql} == expected
+    raw = [(0, "A")] * 5 + [(1, "A"), (1, "A"), (1, "B"), (1, None)]
+    spark.createDataFrame(raw, "g long, city_name string").createOrReplaceTempView("remark_raw")
+    plain = {r["g"]: r["r"] for r in spark.sql(
+        "SELECT g, city_remark(city_name) AS r FROM remark_raw GROUP BY g").collect()}
+    assert plain == {0: "A:100.0%", 1: "A:66.7%,B:33.3%"}

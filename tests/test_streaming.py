@@ -17,6 +17,7 @@ INGEST0 = dt.datetime(2026, 1, 2, 12, tzinfo=dt.timezone.utc)
 
 
 def batch_records(batch):
+    """Made-up topic records of one 5-second batch of the worked example."""
     rows, offset = [], batch * 100
     for b, day, user, ad, count in BAN_BATCHES:
         if b != batch:
