@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..session import ship_code
 
-GATE_OUTPUT = ("topic_partition int, log_offset long, ingest_time timestamp, batch long, ts long, "
+GATE_OUTPUT = ("topic_partition int, log_offset long, batch long, ts long, "
                "day string, area string, city string, user_id string, ad_id string, "
                "admitted boolean, counter long, ban_batch long")
 GATE_STATE = "ban_batch long, counters string"
@@ -97,6 +97,9 @@ def gate_clicks(clicks: DataFrame, threshold: int = 100) -> DataFrame:
     and bans live as long as the query, as the rule requires.
     """
     ship_code()
-    return (clicks.groupBy("user_id")
+    # Only what the rule and the click table need crosses into Python.
+    inputs = clicks.select("topic_partition", "log_offset", "batch", "ts", "day", "area", "city",
+                           "user_id", "ad_id")
+    return (inputs.groupBy("user_id")
             .applyInPandasWithState(_gate_function(threshold), GATE_OUTPUT, GATE_STATE,
                                     "append", GroupStateTimeout.NoTimeout))

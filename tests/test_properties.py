@@ -48,7 +48,7 @@ def test_gate_equals_replay_under_any_micro_batch_cut(rows, threshold, cuts):
     keyed = [(b, day, "u", ad, i) for i, (b, day, _, ad) in enumerate(rows)]
     banned, admitted, counters = sequential_replay(keyed, threshold)
     frame = pd.DataFrame({
-        "topic_partition": 0, "log_offset": range(len(rows)), "ingest_time": pd.Timestamp("2026-01-01", tz="UTC"),
+        "topic_partition": 0, "log_offset": range(len(rows)),
         "batch": [r[0] for r in rows], "ts": 0, "day": [r[1] for r in rows], "area": "N", "city": "X",
         "user_id": "u", "ad_id": [r[3] for r in rows]})
     bounds = sorted(set(cuts))
