@@ -132,15 +132,7 @@ def cohort_clicks_in(actions: DataFrame, categories: DataFrame, bounds: CohortBo
 def top_category_sessions(actions: DataFrame, users: DataFrame, top: DataFrame,
                           bounds: CohortBounds, n: int = 10) -> DataFrame:
     """Per top category, the n cohort sessions with most clicks, ties by session_id."""
-    clicks = cohort_clicks_in(actions, top, bounds)
-    per_user = clicks.groupBy("user_id", "category_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
-    mult = user_multiplicity(users, bounds)
-    counts = (per_user.join(mult, "user_id")
-              .groupBy("category_id", "session_id")
-              .agg(F.sum(F.col("n") * F.col("mult")).cast("long").alias("click_count")))
-    ranked = top_n(counts, [F.col("click_count").desc(), F.col("session_id").asc()], n,
-                   partition_by=["category_id"])
-    return ranked.select("category_id", "session_id", "click_count")
+    return top_sessions_from_counts(session_category_counts(actions, bounds), users, top, bounds, n)
 
 
 def actions_in_top_categories(actions: DataFrame, users: DataFrame, top: DataFrame,
