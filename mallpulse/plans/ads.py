@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import adclicks, blacklist
+from ..operators.ranking import top_n
 from ..sources import adlog
 from ..session import materialize
 from ..sources.tables import read_table
@@ -112,6 +114,15 @@ def area_top_ads(spark: SparkSession, data_dir: str, n: int = 3, threshold: int
     return adclicks.area_top_ads(area_ad_daily_clicks(spark, data_dir, threshold, batch_ms), n)
 
 
+def city_top_ads(spark: SparkSession, data_dir: str, n: int = 3, threshold: int = THRESHOLD,
+                 batch_ms: int = BATCH_MS) -> DataFrame:
+    """The n most clicked ads per day, area and city among admitted clicks, ranked 1..n."""
+    totals = ad_click_totals(spark, data_dir, threshold, batch_ms)
+    ranked = top_n(totals, [F.col("click_count").desc(), F.col("ad_id").asc()], n,
+                   partition_by=["day", "area", "city"], rank_col="rank")
+    return ranked.select("day", "area", "city", F.col("rank").cast("int").alias("rank"), "ad_id", "click_count")
+
+
 def area_top_ads_json(spark: SparkSession, data_dir: str, n: int = 3, threshold: int = THRESHOLD,
                       batch_ms: int = BATCH_MS) -> DataFrame:
     """Each day's and area's top ads as a JSON array."""
@@ -220,6 +231,12 @@ AREA_AD_DAILY_CLICKS_SQL = ADMITTED_CTE + "SELECT * FROM area_ads"
 
 AREA_TOP_ADS_SQL = ADMITTED_CTE + "SELECT * FROM ranked"
 
+CITY_TOP_ADS_SQL = ADMITTED_CTE + """
+SELECT day, area, city, CAST(row_number() OVER (PARTITION BY day, area, city
+       ORDER BY click_count DESC, ad_id ASC) AS INTEGER) AS rank, ad_id, click_count
+FROM totals QUALIFY rank <= 3
+"""
+
 TOP_ADS_BY_DAY_SQL = ADMITTED_CTE + """
 , js AS (
   SELECT day, area,

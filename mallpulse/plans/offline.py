@@ -64,6 +64,18 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_counts(actions(spark, data_dir))
 
 
+def category_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, its counts with orders per click and payments per order.
+
+    A rate is NULL where its denominator is 0.
+    """
+    counts = categories.category_counts(actions(spark, data_dir))
+    return counts.select(
+        "category_id", "click_count", "order_count", "pay_count",
+        F.when(F.col("click_count") > 0, F.col("order_count") / F.col("click_count")).alias("order_rate"),
+        F.when(F.col("order_count") > 0, F.col("pay_count") / F.col("order_count")).alias("pay_rate"))
+
+
 def category_session_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per category and session."""
     return categories.session_clicks(actions(spark, data_dir))
@@ -241,6 +253,13 @@ SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY order_count DESC
 FROM dc QUALIFY rank <= 10
 """
 
+CATEGORY_CONVERSION_RATES_SQL = "WITH x AS (SELECT 1)" + ITEMS_TEMPLATE.format(src="user_visit_action") + """
+SELECT category_id, click_count, order_count, pay_count,
+       CASE WHEN click_count > 0 THEN order_count / click_count END AS order_rate,
+       CASE WHEN order_count > 0 THEN pay_count / order_count END AS pay_rate
+FROM counts
+"""
+
 PAGE_FLOW_CONVERSION_SQL = """
 WITH ordered AS (
   SELECT page_id, lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS next_page

@@ -23,6 +23,8 @@ CASES = {
     "area_ad_daily_clicks": (ads.area_ad_daily_clicks, ads.AREA_AD_DAILY_CLICKS_SQL),
     "area_top_ads": (ads.area_top_ads, ads.AREA_TOP_ADS_SQL),
     "area_top_ads_json": (ads.area_top_ads_json, ads.AREA_TOP_ADS_JSON_SQL),
+    "city_top_ads": (ads.city_top_ads, ads.CITY_TOP_ADS_SQL),
+    "category_conversion_rates": (offline.category_conversion_rates, offline.CATEGORY_CONVERSION_RATES_SQL),
     "top_ads_by_day": (ads.top_ads_by_day, ads.TOP_ADS_BY_DAY_SQL),
     "actions_in_dates": (offline.actions_in_dates, offline.ACTIONS_IN_DATES_SQL),
     "users_in_ages": (offline.users_in_ages, offline.USERS_IN_AGES_SQL),
