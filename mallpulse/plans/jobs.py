@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -119,7 +119,7 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def is_well_formed(actions: DataFrame):
+def is_well_formed(actions: DataFrame) -> Column:
     """Ids present, a real calendar date and a real time in the declared formats."""
     date_ok = (F.col("date").rlike(DATE_TEXT)
                & F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd")).isNotNull())
@@ -129,7 +129,7 @@ def is_well_formed(actions: DataFrame):
                       F.lit(False))
 
 
-def load_visit_actions(raw: DataFrame, table_path_: str, quarantine_path: str) -> DataFrame:
+def load_visit_actions(raw: DataFrame, actions_path: str, quarantine_path: str) -> DataFrame:
     """Write well-formed actions partitioned by date (replacing the table) and quarantine the rest.
 
     Missing click ids become -1.  The rebalance hint lets adaptive execution
@@ -138,11 +138,12 @@ def load_visit_actions(raw: DataFrame, table_path_: str, quarantine_path: str) -
     """
     spark = raw.sparkSession
     ok = is_well_formed(raw)
-    good = raw.where(ok).withColumn("click_category_id", F.coalesce("click_category_id", F.lit(-1)).cast("long")) \
-        .withColumn("click_product_id", F.coalesce("click_product_id", F.lit(-1)).cast("long"))
-    good.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(table_path_)
+    good = (raw.where(ok)
+            .withColumn("click_category_id", F.coalesce("click_category_id", F.lit(-1)).cast("long"))
+            .withColumn("click_product_id", F.coalesce("click_product_id", F.lit(-1)).cast("long")))
+    good.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(actions_path)
     raw.where(~ok).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.schema(schemas.USER_VISIT_ACTION).parquet(table_path_).select(*schemas.ACTION_COLUMNS)
+    return spark.read.schema(schemas.USER_VISIT_ACTION).parquet(actions_path).select(*schemas.ACTION_COLUMNS)
 
 
 def visit_action_load_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ Four streaming queries, each with its own checkpoint below one job folder:
 
 ``gate``      topic -> distinct records -> clicks -> blacklist gate -> the click
               table (file sink, exactly once), every click flagged ``admitted``
-``rejects``   topic -> distinct records that do not parse -> quarantine table
+``rejects``   topic -> records that do not parse -> distinct -> quarantine table
 ``totals``    admitted clicks -> running count per (day, area, city, ad) in the
               state store, update mode -> publishes the changed totals and
               re-ranks each touched day's top ads
