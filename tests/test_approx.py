@@ -2,14 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from mallpulse.plans import ads
 from mallpulse.sources import adlog
 
 
-def test_approx_unique_users_within_bound(spark, test_data_dir):
-    data = os.path.join(test_data_dir, "sf0.01")
+@pytest.mark.parametrize("sample", ["odd", "sf0.01"])
+def test_approx_unique_users_within_bound(spark, test_data_dir, sample):
+    data = os.path.join(test_data_dir, sample)
     approx = ads.approx_unique_ad_users(spark, data)
     exact = (adlog.parse_clicks(ads.records(spark, data)).groupBy("day", "area", "ad_id")
              .agg(F.countDistinct("user_id").alias("exact")))
