@@ -47,3 +47,39 @@ def test_per_group_limits_run_before_the_shuffle(spark, test_data_dir):
 def test_city_dimension_is_broadcast(spark, test_data_dir):
     text = plan_text(area.area_product_clicks(spark, os.path.join(test_data_dir, "sf0.001")))
     assert "BroadcastHashJoin" in text
+
+
+def test_hot_user_partition_is_split(spark, test_data_dir):
+    """With the user side too large to broadcast, the hot user's shuffle partition is split.
+
+    The sizes are scaled down to this sample: a split needs the partition to
+    exceed the skew threshold and the advisory size.
+    """
+    import tempfile
+
+    src = os.path.join(test_data_dir, "sf0.1")
+    data = tempfile.mkdtemp(prefix="skew-")
+    # Several input files give several map outputs, which is what a split works on.
+    spark.read.parquet(f"{src}/user_visit_action.parquet").repartition(16).write.parquet(
+        f"{data}/user_visit_action.parquet")
+    spark.read.parquet(f"{src}/user_info.parquet").write.parquet(f"{data}/user_info.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = offline.cohort_actions(spark, data)
+        df.collect()
+        text = plan_text(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in text
