@@ -8,6 +8,7 @@ CLICK, ORDER, PAY, IGNORED = "click", "order", "pay", "ignored"
 
 
 def empty_ids() -> Column:
+    """An empty array of id texts."""
     return F.array().cast("array<string>")
 
 

@@ -55,11 +55,13 @@ def _histogram(names: pd.Series, counts: pd.Series | None = None) -> dict:
 
 @pandas_udf(StringType())
 def city_remark(names: pd.Series) -> str:
+    """Remark of a group of raw city_name values."""
     return remark_from_counts(_histogram(names))
 
 
 @pandas_udf(StringType())
 def city_remark_counted(names: pd.Series, clicks: pd.Series) -> str:
+    """Remark of a group of (city_name, clicks) histogram rows."""
     return remark_from_counts(_histogram(names, clicks))
 
 

@@ -36,6 +36,7 @@ def category_items(actions: DataFrame, *keep: str) -> DataFrame:
 
 
 def count_columns(kind_col: str = "kind", weight=None) -> list:
+    """Aggregates counting click, order and pay rows, optionally weighted."""
     w = F.lit(1) if weight is None else weight
     return [
         F.sum(F.when(F.col(kind_col) == CLICK, w).otherwise(0)).cast("long").alias("click_count"),

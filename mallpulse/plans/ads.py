@@ -16,6 +16,7 @@ BATCH_MS = 5000
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct topic records of the folder's ads_log."""
     return adlog.distinct_records(read_table(spark, data_dir, "ads_log"))
 
 
@@ -53,6 +54,10 @@ def ad_blacklist(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD,
 
 def admitted(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD,
              batch_ms: int = BATCH_MS, listed: DataFrame | None = None) -> DataFrame:
+    """Clicks that pass the blacklist.
+
+    Each keeps its batch and its user's ban batch (NULL if never banned).
+    """
     return blacklist.admitted_clicks(clicks(spark, data_dir, batch_ms), threshold, listed)
 
 

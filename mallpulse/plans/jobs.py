@@ -175,23 +175,27 @@ HASH_SCHEMA_TEXT = "hash_key string, field string, value string"
 
 
 def render_user_ad_counters(counters: DataFrame) -> DataFrame:
+    """Counters as ``user_ads_click:<day>`` hash entries ``<user>_<ad>``."""
     return counters.select(F.concat(F.lit("user_ads_click:"), F.col("day")).alias("hash_key"),
                            make_key("_", F.col("user_id"), F.col("ad_id")).alias("field"),
                            F.col("click_count").cast("long").alias("value"))
 
 
 def render_click_totals(totals: DataFrame) -> DataFrame:
+    """Totals as fields ``day:area:city:ad`` of the hash ``date:area:city:ads``."""
     return totals.select(F.lit("date:area:city:ads").alias("hash_key"),
                          make_key(":", F.col("day"), F.col("area"), F.col("city"), F.col("ad_id")).alias("field"),
                          F.col("click_count").cast("long").alias("value"))
 
 
 def render_top_ads(json_rows: DataFrame) -> DataFrame:
+    """Top-ads JSON as fields ``area`` of the hash ``area_top3_ads:<day>``."""
     return json_rows.select(F.concat(F.lit("area_top3_ads:"), F.col("day")).alias("hash_key"),
                             F.col("area").alias("field"), F.col("top_ads").alias("value"))
 
 
 def render_blacklist(users: DataFrame) -> DataFrame:
+    """Banned users as members of the set ``blacklist``."""
     return users.select(F.lit("blacklist").alias("set_key"), F.col("user_id").alias("member")).distinct()
 
 

@@ -18,10 +18,12 @@ def _bounds(start_date, end_date, min_age, max_age) -> CohortBounds:
 
 
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's visit log, bound to its declared schema."""
     return read_table(spark, data_dir, "user_visit_action")
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's user profiles, bound to their declared schema."""
     return read_table(spark, data_dir, "user_info")
 
 

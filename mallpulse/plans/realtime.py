@@ -23,6 +23,7 @@ CLICK_COLUMNS = ["topic_partition", "log_offset", "batch", "ts", "day", "area",
 
 
 def record_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The folder's ads_log records as a file stream."""
     return adlog.read_records_stream(spark, adlog.table_stream_source(data_dir), max_files_per_trigger)
 
 

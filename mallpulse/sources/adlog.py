@@ -76,6 +76,7 @@ def distinct_stream_records(records: DataFrame) -> DataFrame:
 
 
 def with_fields(records: DataFrame) -> DataFrame:
+    """Add ``_fields``, the record's line split into fields."""
     return records.withColumn("_fields", line_fields(F.col("value")))
 
 

@@ -33,4 +33,5 @@ def append_rows(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 
 def read_rows(spark, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Read a JDBC table back."""
     return spark.read.jdbc(url, table, properties=dict(properties or {}))

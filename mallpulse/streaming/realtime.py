@@ -112,6 +112,7 @@ def start_rejects(records: DataFrame, layout: AdsJobLayout, trigger: dict):
 
 
 def read_gated_stream(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
+    """The gate's click table as a stream (exactly-once through its sink log)."""
     return spark.readStream.schema(GATE_OUTPUT).parquet(layout.clicks)
 
 
@@ -207,25 +208,31 @@ def run_ads_job(spark: SparkSession, records: DataFrame, layout: AdsJobLayout,
 # --- Reading the job's published state -----------------------------------
 
 def final_totals(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
+    """The newest published running total of every (day, area, city, ad)."""
     return current_totals(spark, layout)
 
 
 def final_top_ads(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
+    """The newest published top-ads JSON of every (day, area)."""
     return latest_by_key(read_versions(spark, layout.top_ads, TOP_ADS_SCHEMA), ["day", "area"], ["top_ads"])
 
 
 def final_counters(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
+    """The newest published counter of every (day, user, ad)."""
     return latest_by_key(read_versions(spark, layout.counters, COUNTERS_SCHEMA), COUNTER_KEY, ["click_count"])
 
 
 def final_bans(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
+    """Every banned user with the batch after which the ban began (NULL if listed)."""
     return (read_versions(spark, layout.bans, BANS_SCHEMA).groupBy("user_id")
             .agg(F.min("ban_batch").alias("ban_batch")))
 
 
 def admitted_table(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
+    """Admitted clicks of the gate's click table."""
     return spark.read.parquet(layout.clicks).where(F.col("admitted"))
 
 
 def rejects_table(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
+    """The quarantined records."""
     return spark.read.parquet(layout.rejects)

@@ -101,10 +101,12 @@ def publish_watermarked_batch(root: str, delay_ms: int):
 
 def start_watermarked(gated_stream: DataFrame, root: str, checkpoint: str, delay_ms: int,
                       trigger: dict | None = None):
+    """Start the watermarked totals query over the gate's output stream."""
     trigger = trigger or {"availableNow": True}
     return (gated_stream.writeStream.foreachBatch(publish_watermarked_batch(root, delay_ms))
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def final_watermarked_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The newest published watermarked total of every key."""
     return latest_by_key(read_versions(spark, f"{root}/totals", TOTALS_SCHEMA), TOTAL_KEY, ["click_count"])
