@@ -21,21 +21,44 @@ from pyspark.sql import Row
 
 def publish_version(df: DataFrame, root: str, version: int,
                     partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a new attempt of version ``version`` below ``root``."""
-    writer = df.write.mode("errorifexists")
+    """Write ``df`` as a new attempt of version ``version`` below ``root``.
+
+    With ``partition_by`` (such as ``["day"]``) the layout is
+    ``day=<d>/version=<v>/attempt=<a>``, so readers of some days list only
+    those days' folders; rows are appended, nothing is replaced.
+    """
+    attempt = uuid.uuid4().hex
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root.rstrip('/')}/version={version}/attempt={uuid.uuid4().hex}")
+        (df.withColumn("version", F.lit(version).cast("long")).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy(*partition_by, "version", "attempt").parquet(root))
+    else:
+        df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/version={version}/attempt={attempt}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def read_versions(spark: SparkSession, root: str, schema: str) -> DataFrame:
+def read_versions(spark: SparkSession, root: str, schema: str, partition: str | None = None,
+                  values: list | None = None) -> DataFrame:
     """All published rows, with ``version`` and ``attempt`` columns.
 
     ``schema`` (DDL) names the stored columns; partition folders such as
     ``day=2026-03-01`` keep the declared type instead of an inferred one.
+    Given a ``partition`` column and its ``values``, only those folders are
+    listed and read.
     """
-    return (spark.read.schema(f"{schema}, version bigint, attempt string")
-            .option("basePath", root).parquet(root))
+    reader = spark.read.schema(f"{schema}, version bigint, attempt string").option("basePath", root)
+    if partition is None:
+        return reader.parquet(root)
+    paths = [f"{root.rstrip('/')}/{partition}={v}" for v in values if v is not None]
+    paths = [p for p in paths if _exists(spark, p)]
+    if not paths or any(v is None for v in values):
+        return reader.parquet(root).where(F.col(partition).isin([v for v in values if v is not None])
+                                          | (F.col(partition).isNull() if None in values else F.lit(False)))
+    return reader.parquet(*paths)
 
 
 def latest_by_key(versions: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -118,12 +118,16 @@ def read_gated_stream(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
 
 def current_totals(spark: SparkSession, layout: AdsJobLayout, days: list[str] | None = None,
                    up_to_version: int | None = None) -> DataFrame:
-    """The newest published total of every key, optionally for some days only."""
-    versions = read_versions(spark, layout.totals, TOTALS_SCHEMA)
+    """The newest published total of every key, optionally for some days only.
+
+    Given days, only those days' folders are listed.
+    """
+    if days is None:
+        versions = read_versions(spark, layout.totals, TOTALS_SCHEMA)
+    else:
+        versions = read_versions(spark, layout.totals, TOTALS_SCHEMA, "day", days)
     if up_to_version is not None:
         versions = versions.where(F.col("version") <= up_to_version)
-    if days is not None:
-        versions = versions.where(F.col("day").isin(days))
     return latest_by_key(versions, TOTAL_KEY, ["click_count"])
 
 

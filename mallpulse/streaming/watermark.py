@@ -78,8 +78,8 @@ def publish_watermarked_batch(root: str, delay_ms: int):
         days = [r["day"] for r in delta.select("day").distinct().collect()]
         if days:
             try:
-                before = latest_by_key(read_versions(spark, totals_root, TOTALS_SCHEMA)
-                                       .where((F.col("version") < batch_id) & F.col("day").isin(days)),
+                before = latest_by_key(read_versions(spark, totals_root, TOTALS_SCHEMA, "day", days)
+                                       .where(F.col("version") < batch_id),
                                        TOTAL_KEY, ["click_count"])
             except Exception:
                 before = spark.createDataFrame([], "day string, area string, city string, ad_id string, click_count bigint")
