@@ -35,13 +35,13 @@ def test_cohort_scan_is_pruned_and_filtered(spark, test_data_dir):
     assert "GreaterThanOrEqual(date,2026-03-05)" in text
 
 
-def test_per_group_limits_run_before_the_shuffle(spark, test_data_dir):
-    df = area.area_top_products(spark, os.path.join(test_data_dir, "sf0.001"))
-    df._jdf.queryExecution().executedPlan()
-    sessions = offline.top_category_sessions(spark, os.path.join(test_data_dir, "sf0.001"))
-    sessions.collect()
-    final = sessions._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in final
+@pytest.mark.parametrize("query", [area.area_top_products, offline.top_category_sessions,
+                                   ads.area_top_ads], ids=lambda q: q.__name__)
+def test_per_group_limits_run_before_the_shuffle(spark, test_data_dir, query):
+    df = query(spark, os.path.join(test_data_dir, "sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in final and "Partial" in final
 
 
 def test_city_dimension_is_broadcast(spark, test_data_dir):
