@@ -18,13 +18,13 @@ import codecs
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from mallpulse.llm.tokencounts import read_vocabulary
 from mallpulse.llm.words import WordTable
@@ -36,25 +36,29 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
                  .replace(r"[^\s", f"[^{_SPACE}").replace(r"\S", f"[^{_SPACE}]").replace(r"\s", f"[{_SPACE}]"))
 
-BYTES = [bytes([i]) for i in range(256)]
+_INSIDE = -1
+#: Rows that leave a worker together.
+_ROWS = 256
 
 
 class Transducer:
     """Encodes pieces as a rank file's merges do.  Holds at most ``max_states`` states, then starts afresh."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000):
         self.ranks, self.max_states = ranks, max_states
         self.bytes_of = {rank: piece for piece, rank in ranks.items()}
         self.starts = {piece[:n] for piece in ranks for n in range(1, len(piece))}
         self.tails = WordTable(lambda token: self._edge(token, 1))
         self.heads = WordTable(lambda token: self._edge(token, 0))
-        self.neighbours = WordTable(self._may_meet)
+        self.neighbours = WordTable(self._may_meet, 200_000)
         self._reset()
 
     def _reset(self) -> None:
-        # A state: the bytes read since the last certain token, and for each boundary that a
+        # A state maps the next byte to the next state and the tokens that are certain by then.  Under
+        # _INSIDE it holds the bytes read since the last certain token and, for each boundary that a
         # token may still start from, the bytes since it and the tokens that lead to it.
-        self.numbers, self.states, self.steps = {b"": 0}, [(b"", [(b"", ())])], {}
+        self.first: dict = {_INSIDE: (b"", [(b"", ())])}
+        self.states = {b"": self.first}
 
     def merge(self, piece: bytes, least: int = 1) -> list[bytes]:
         """Plain merging, lowest rank first, until ``least`` parts are left or no two parts merge."""
@@ -101,25 +105,26 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: bytes) -> tuple[int, tuple[int, ...]] | None:
-        """The next state and the tokens that are certain by then; None where no row of tokens fits."""
-        read, paths = self.states[state]
-        kept, whole = [], None
+    def _step(self, state: dict, byte: int) -> tuple[dict | None, tuple[int, ...]]:
+        """Adds a state's missing step; it leads to None where no row of tokens fits."""
+        read, paths = state[_INSIDE]
+        kept, whole, last = [], None, bytes([byte])
         for rest, path in paths:
-            rest += byte
+            rest += last
             if whole is None and (token := self.ranks.get(rest)) is not None and self.neighbours[path[-1] if path else None, token]:
                 whole = (*path, token)
             if rest in self.starts:
                 kept.append((rest, path))
         if whole is None:
-            return None
+            state[byte] = None, ()
+            return state[byte]
         kept.append((b"", whole))
         certain = len(os.path.commonprefix([path for _, path in kept]))
-        read = (read + byte)[sum(len(self.bytes_of[t]) for t in whole[:certain]):]
-        number = self.numbers.setdefault(read, len(self.states))
-        if number == len(self.states):
-            self.states.append((read, [(rest, path[certain:]) for rest, path in kept]))
-        return number, whole[:certain]
+        read = (read + last)[sum(len(self.bytes_of[t]) for t in whole[:certain]):]
+        if read not in self.states:
+            self.states[read] = {_INSIDE: (read, [(rest, path[certain:]) for rest, path in kept])}
+        state[byte] = self.states[read], whole[:certain]
+        return state[byte]
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one piece.
@@ -132,17 +137,15 @@ class Transducer:
             return (self.ranks[piece],)
         if len(self.states) > self.max_states:
             self._reset()
-        state, out, steps = 0, [], self.steps
+        state, out = self.first, []
         for byte in piece:
-            key = state * 256 + byte
-            if key not in steps:
-                steps[key] = self._step(state, BYTES[byte])
-            if steps[key] is None:
+            state, certain = state.get(byte) or self._step(state, byte)
+            if certain:
+                out += certain
+            elif state is None:
                 break
-            state, certain = steps[key]
-            out += certain
         else:
-            out += self.states[state][1][-1][1]
+            out += state[_INSIDE][1][-1][1]
             if all(map(self.neighbours.__getitem__, zip(out, out[1:]))):
                 return tuple(out)
         return tuple(self.ranks[part] for part in self.merge(piece))
@@ -161,49 +164,58 @@ class RankTable(dict):
         return {rank: piece for piece, rank in self.items()}
 
 
-def decode_stream(ids: Iterable[int], bytes_of: dict[int, bytes]) -> Iterator[str]:
+def decode_stream(ids: Iterable[int], bytes_of: dict[int, bytes], together: int = 1) -> Iterator[str]:
     """Text as tokens arrive: a character is given out once its last byte is in.
 
-    An incomplete or wrong sequence becomes the replacement character.
+    ``together`` tokens are read at a time.  An incomplete or wrong sequence
+    becomes the replacement character.
     """
-    machine = codecs.getincrementaldecoder("utf-8")("replace")
-    for i in ids:
-        if text := machine.decode(bytes_of[i]):
+    machine, ids = codecs.getincrementaldecoder("utf-8")("replace"), iter(ids)
+    while some := b"".join(map(bytes_of.__getitem__, islice(ids, together))):
+        if text := machine.decode(some):
             yield text
     if text := machine.decode(b"", final=True):
         yield text
 
 
-def _rank_path(rank_path: str | None) -> str:
-    return rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+def _ranks(spark: SparkSession, rank_path: str | None):
+    path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return spark.sparkContext.broadcast(RankTable(read_vocabulary(path)))
+
+
+def _with_column(rows: DataFrame, name: str, kind: str, compute) -> DataFrame:
+    """``rows`` with a column that ``compute`` makes from record batches; few rows at a time, as one may hold a book."""
+    rows = rows.drop(name)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, _ROWS) for at in range(0, batch.num_rows, _ROWS)):
+                yield pa.RecordBatch.from_arrays([*part.columns, compute(part)], names=[*part.schema.names, name])
+    return rows.mapInArrow(add, StructType([*rows.schema.fields, StructField(name, DataType.fromDDL(kind))]))
 
 
 def encode_texts(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     """The input with a column ``ids`` (array of int), which replaces a column of that name.
 
     Each match of the split pattern is encoded by itself, without special
-    tokens.  A null or empty text has no ids.
+    tokens.  A null or empty text has no ids.  ``rank_path`` defaults to the
+    multilingual file in the folder that TOKENIZER_DIR names.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(RankTable(read_vocabulary(_rank_path(rank_path))))
+    ranks = _ranks(docs.sparkSession, rank_path)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batch: pa.RecordBatch) -> pa.Array:
         tokens, pieces = ranks.value.pieces.__getitem__, regex.compile(SPLIT_PATTERN).findall
-        for texts in batches:
-            yield pd.Series([np.fromiter(chain.from_iterable(map(tokens, pieces(t or ""))), np.int32)
-                             for t in texts], dtype=object)
+        found = [np.fromiter(chain.from_iterable(map(tokens, pieces(t or ""))), np.int32) for t in batch["text"].to_pylist()]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
 
-    return docs.withColumn("ids", encode("text"))
+    return _with_column(docs, "ids", "array<int>", encode)
 
 
 def decode_ids(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:
     """The input with a column ``decoded`` (string) made from ``ids``; null ids decode to an empty text."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(RankTable(read_vocabulary(_rank_path(rank_path))))
+    ranks = _ranks(encoded.sparkSession, rank_path)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bytes_of = ranks.value.bytes_of
-        for rows in batches:
-            yield pd.Series(["" if ids is None else "".join(decode_stream(ids.tolist(), bytes_of)) for ids in rows], dtype=object)
+    def decode(batch: pa.RecordBatch) -> pa.Array:
+        return pa.array(["".join(decode_stream(ids or (), ranks.value.bytes_of, 1_000)) for ids in batch["ids"].to_pylist()], pa.string())
 
-    return encoded.withColumn("decoded", decode("ids"))
+    return _with_column(encoded, "decoded", "string", decode)
