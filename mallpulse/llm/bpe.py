@@ -15,6 +15,7 @@ prefix.
 from __future__ import annotations
 
 import codecs
+import gc
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -44,13 +45,13 @@ _ROWS = 256
 class Transducer:
     """Encodes pieces as a rank file's merges do.  Holds at most ``max_states`` states, then starts afresh."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 250_000):
         self.ranks, self.max_states = ranks, max_states
         self.bytes_of = {rank: piece for piece, rank in ranks.items()}
         self.starts = {piece[:n] for piece in ranks for n in range(1, len(piece))}
         self.tails = WordTable(lambda token: self._edge(token, 1))
         self.heads = WordTable(lambda token: self._edge(token, 0))
-        self.neighbours = WordTable(self._may_meet, 200_000)
+        self.neighbours = WordTable(self._may_meet)
         self._reset()
 
     def _reset(self) -> None:
@@ -157,7 +158,7 @@ class RankTable(dict):
     @cached_property
     def pieces(self) -> WordTable:
         transducer = Transducer(self)
-        return WordTable(lambda piece: transducer.encode(piece.encode()))
+        return WordTable(lambda piece: transducer.encode(piece.encode()), 1_000_000)
 
     @cached_property
     def bytes_of(self) -> dict[int, bytes]:
@@ -206,6 +207,7 @@ def encode_texts(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> pa.Array:
         tokens, pieces = ranks.value.pieces.__getitem__, regex.compile(SPLIT_PATTERN).findall
         found = [np.fromiter(chain.from_iterable(map(tokens, pieces(t or ""))), np.int32) for t in batch["text"].to_pylist()]
+        gc.freeze()  # the tables stay, so the collector needn't walk through them again
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
 
     return _with_column(docs, "ids", "array<int>", encode)
