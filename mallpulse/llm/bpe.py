@@ -15,7 +15,6 @@ prefix.
 from __future__ import annotations
 
 import codecs
-import gc
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -158,7 +157,7 @@ class RankTable(dict):
     @cached_property
     def pieces(self) -> WordTable:
         transducer = Transducer(self)
-        return WordTable(lambda piece: transducer.encode(piece.encode()), 1_000_000)
+        return WordTable(lambda piece: transducer.encode(piece.encode()), 600_000)
 
     @cached_property
     def bytes_of(self) -> dict[int, bytes]:
@@ -207,7 +206,6 @@ def encode_texts(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> pa.Array:
         tokens, pieces = ranks.value.pieces.__getitem__, regex.compile(SPLIT_PATTERN).findall
         found = [np.fromiter(chain.from_iterable(map(tokens, pieces(t or ""))), np.int32) for t in batch["text"].to_pylist()]
-        gc.freeze()  # the tables stay, so the collector needn't walk through them again
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
 
     return _with_column(docs, "ids", "array<int>", encode)
