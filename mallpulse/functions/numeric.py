@@ -7,12 +7,8 @@ MS_PER_DAY = 86_400_000
 
 
 def floor_div_long(col: Column, n: int) -> Column:
-    """floor(col / n) for BIGINT values, typed BIGINT.
-
-    The remainder is removed first, so the division is of an exact multiple
-    and stays exact for magnitudes up to 2**53.
-    """
-    return ((col - F.pmod(col, F.lit(n))) / F.lit(n)).cast("long")
+    """floor(col / n) for any BIGINT and a positive n, typed BIGINT."""
+    return F.call_function("div", col, F.lit(n)) - (col % F.lit(n) < 0).cast("long")
 
 
 def utc_day_of_millis(ms: Column) -> Column:

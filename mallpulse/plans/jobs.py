@@ -17,15 +17,14 @@ from ..operators import blacklist, categories, regions
 from ..operators.conditions import bounds_from_conditions, parse_conditions
 from ..session import materialize, new_work_dir
 from ..sources import adlog
-from ..sources.kvstore import latest_by_key, publish_version, read_versions
+from ..sources.kvstore import latest_by_key, publish_next, read_versions
 from ..sources.results import RESULTS_DATABASE, append_result, ensure_database, stage
 from ..sources.tables import read_table, replace_table, table_path
 from . import ads
 from .area import AREA_TOP_PRODUCTS_SQL
 from .offline import END_DATE, MAX_AGE, MIN_AGE, START_DATE
 
-DEFAULT_CONDITIONS = ('{startDate:"2026-03-05", endDate:"2026-03-25", startAge:"20", endAge:"50", '
-                      'professionals:"", city:"", gender:"", keywords:"", categoryIds:"", targetPageFlow:""}')
+DEFAULT_CONDITIONS = ('{startDate:"2026-03-05", endDate:"2026-03-25", startAge:"20", endAge:"50"}')
 
 
 def _cohort_inputs(spark, data_dir):
@@ -107,10 +106,10 @@ def store_area_count_info(spark: SparkSession, data_dir: str, n: int = 3, jdbc_u
 def save_visit_action_table(spark: SparkSession, data_dir: str,
                             database: str = RESULTS_DATABASE) -> DataFrame:
     """Replace the four shop tables in the catalog; returns the visit log read back."""
-    ensure_database(spark, database)
-    for name in ("user_info", "product_info", "city_info"):
-        replace_table(read_table(spark, data_dir, name), f"{database}.{name}")
-    return replace_table(read_table(spark, data_dir, "user_visit_action"), f"{database}.user_visit_action")
+    version = f"{ensure_database(spark, database)}/shop-{uuid.uuid4().hex}"  # readers of the old tables keep their files
+    saved = {name: replace_table(read_table(spark, data_dir, name), f"{database}.{name}", f"{version}/{name}")
+             for name in ("user_info", "product_info", "city_info", "user_visit_action")}
+    return saved["user_visit_action"]
 
 
 # --- The visit-log load ----------------------------------------------------
@@ -141,7 +140,7 @@ def load_visit_actions(raw: DataFrame, actions_path: str, quarantine_path: str)
     good = (raw.where(ok)
             .withColumn("click_category_id", F.coalesce("click_category_id", F.lit(-1)).cast("long"))
             .withColumn("click_product_id", F.coalesce("click_product_id", F.lit(-1)).cast("long")))
-    good.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(actions_path)
+    good.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(actions_path)
     raw.where(~ok).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.schema(schemas.USER_VISIT_ACTION).parquet(actions_path).select(*schemas.ACTION_COLUMNS)
 
@@ -157,15 +156,16 @@ def ad_log_publish_job(spark: SparkSession, data_dir: str, target: str | None =
                        kafka_brokers: str | None = None, topic: str = "ads_log") -> DataFrame:
     """Encode the topic's valid clicks back into lines and publish them.
 
-    Lines go to a text folder (one line per click) and, given brokers, to
-    Kafka as unkeyed messages.  Returns the published lines.
+    Each click is one message, whatever characters its fields hold.  Messages
+    are written as rows of a Parquet folder and, given brokers, sent to Kafka
+    without a key.  Returns the published lines.
     """
     path = target or new_work_dir(spark, "ad-lines")
-    lines = adlog.encode_clicks(adlog.parse_clicks(ads.records(spark, data_dir)))
-    adlog.write_lines(lines, path)
+    adlog.encode_clicks(adlog.parse_clicks(ads.records(spark, data_dir))).write.parquet(path)
+    lines = spark.read.parquet(path)
     if kafka_brokers:
-        adlog.publish_kafka(spark.read.text(path).withColumnRenamed("value", "line"), kafka_brokers, topic)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+        adlog.publish_kafka(lines, kafka_brokers, topic)
+    return lines
 
 
 # --- Key-value publication -------------------------------------------------
@@ -199,39 +199,44 @@ def render_blacklist(users: DataFrame) -> DataFrame:
     return users.select(F.lit("blacklist").alias("set_key"), F.col("user_id").alias("member")).distinct()
 
 
-def _publish(rows: DataFrame, name: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Upsert rows into a versioned store folder and read back the newest values."""
+def _publish(rows: DataFrame, name: str, schema: str, keys: list[str], values: list[str],
+             store: str | None) -> DataFrame:
+    """Upsert rows into the store and read back the newest value of every field.
+
+    ``store`` is a lasting folder that successive runs share; without it the
+    rows go to a new one.
+    """
     spark = rows.sparkSession
-    root = new_work_dir(spark, f"kv-{name}")
-    publish_version(rows, root, 0)
+    root = f"{store.rstrip('/')}/{name}" if store else new_work_dir(spark, f"kv-{name}")
+    publish_next(rows, root)
     return latest_by_key(read_versions(spark, root, schema), keys, values)
 
 
-def publish_user_ad_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_user_ad_counters(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Per-day user/ad counters as hash entries ``user_ads_click:<day>``."""
     rows = render_user_ad_counters(ads.user_ad_counters(spark, data_dir))
-    return _publish(rows, "counters", HASH_SCHEMA_LONG, ["hash_key", "field"], ["value"])
+    return _publish(rows, "counters", HASH_SCHEMA_LONG, ["hash_key", "field"], ["value"], store)
 
 
-def publish_click_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_click_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Running totals as fields of the hash ``date:area:city:ads``."""
     rows = render_click_totals(ads.ad_click_totals(spark, data_dir))
-    return _publish(rows, "totals", HASH_SCHEMA_LONG, ["hash_key", "field"], ["value"])
+    return _publish(rows, "totals", HASH_SCHEMA_LONG, ["hash_key", "field"], ["value"], store)
 
 
-def publish_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_top_ads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each day's top ads per area as JSON values of ``area_top3_ads:<day>``."""
     rows = render_top_ads(ads.area_top_ads_json(spark, data_dir))
-    return _publish(rows, "top-ads", HASH_SCHEMA_TEXT, ["hash_key", "field"], ["value"])
+    return _publish(rows, "top-ads", HASH_SCHEMA_TEXT, ["hash_key", "field"], ["value"], store)
 
 
-def publish_blacklist_set(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
+def publish_blacklist_set(spark: SparkSession, data_dir: str, threshold: int = 100, store: str | None = None) -> DataFrame:
     """Stored and threshold bans as members of the set ``blacklist``; members are only added."""
     stored = read_table(spark, data_dir, "banned_users")
     offenders = blacklist.ban_batches(ads.clicks(spark, data_dir), threshold, listed=stored)
     members = render_blacklist(blacklist.merge_blacklist(stored, offenders))
-    root = new_work_dir(spark, "kv-blacklist")
-    publish_version(members, root, 0)
+    root = f"{store.rstrip('/')}/blacklist" if store else new_work_dir(spark, "kv-blacklist")
+    publish_next(members, root)
     return (read_versions(spark, root, "set_key string, member string")
             .select("set_key", "member").distinct())
 

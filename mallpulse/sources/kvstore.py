@@ -35,12 +35,19 @@ def publish_version(df: DataFrame, root: str, version: int,
         df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/version={version}/attempt={attempt}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def publish_next(df: DataFrame, root: str) -> None:
+    """Write ``df`` below ``root`` as a version newer than all that are there."""
+    spark = df.sparkSession
+    newest = spark.read.option("basePath", root).parquet(root).agg(F.max("version")).first()[0] if path_exists(spark, root) else None
+    publish_version(df, root, 0 if newest is None else newest + 1)
+
+
 def read_versions(spark: SparkSession, root: str, schema: str, partition: str | None = None,
                   values: list | None = None) -> DataFrame:
     """All published rows, with ``version`` and ``attempt`` columns.
@@ -48,13 +55,17 @@ def read_versions(spark: SparkSession, root: str, schema: str, partition: str |
     ``schema`` (DDL) names the stored columns; partition folders such as
     ``day=2026-03-01`` keep the declared type instead of an inferred one.
     Given a ``partition`` column and its ``values``, only those folders are
-    listed and read.
+    listed and read.  A store that doesn't exist yet has no rows; any other
+    failure to read it is an error.
     """
-    reader = spark.read.schema(f"{schema}, version bigint, attempt string").option("basePath", root)
+    columns = f"{schema}, version bigint, attempt string"
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], columns)
+    reader = spark.read.schema(columns).option("basePath", root)
     if partition is None:
         return reader.parquet(root)
     paths = [f"{root.rstrip('/')}/{partition}={v}" for v in values if v is not None]
-    paths = [p for p in paths if _exists(spark, p)]
+    paths = [p for p in paths if path_exists(spark, p)]
     if not paths or any(v is None for v in values):
         return reader.parquet(root).where(F.col(partition).isin([v for v in values if v is not None])
                                           | (F.col(partition).isNull() if None in values else F.lit(False)))

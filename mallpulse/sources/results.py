@@ -11,18 +11,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import new_work_dir, shared_root
+from ..session import new_work_dir
 from . import jdbc
+from .kvstore import path_exists
 from .tables import append_by_position
 
 RESULTS_DATABASE = "mallpulse_results"
 
 
 def ensure_database(spark: SparkSession, database: str = RESULTS_DATABASE) -> str:
-    """Create the results database below the shared folder on first use."""
-    location = f"{shared_root(spark)}/warehouse/{database}.db"
+    """Create the results database on first use; returns its folder.
+
+    It lies in the session's warehouse, apart from intermediates, so that it
+    outlives the application.
+    """
+    location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    return database
+    return location
+
+
+def ensure_known(spark: SparkSession, database: str, table: str) -> str:
+    """The folder of a result table.  One that an earlier application left there is registered anew."""
+    path = f"{ensure_database(spark, database)}/{table}"
+    if not spark.catalog.tableExists(f"{database}.{table}") and path_exists(spark, path):
+        spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
+    return path
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -47,6 +60,6 @@ def append_result(df: DataFrame, table: str, jdbc_url: str | None = None,
     if jdbc_url:
         jdbc.append_rows(staged, jdbc_url, table, jdbc_properties, single_transaction=True)
     else:
-        ensure_database(df.sparkSession, database)
-        append_by_position(staged, f"{database}.{table}")
+        path = ensure_known(df.sparkSession, database, table)
+        append_by_position(staged, f"{database}.{table}", path)
     return staged

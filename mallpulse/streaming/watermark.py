@@ -25,11 +25,6 @@ CLOCK_SCHEMA = "last_batch bigint, max_before bigint, max_at_last bigint"
 TOTALS_SCHEMA = "area string, city string, ad_id string, click_count bigint, day string"
 
 
-def day_end_ms(ts):
-    """Epoch ms of the UTC midnight that ends the click's day."""
-    return (floor_div_long(ts, MS_PER_DAY) + 1) * MS_PER_DAY
-
-
 def batch_watermarks(per_batch_max: DataFrame, delay_ms: int) -> DataFrame:
     """(batch, watermark) from (batch, max_ts): the running max of earlier batches minus delay.
 
@@ -37,13 +32,18 @@ def batch_watermarks(per_batch_max: DataFrame, delay_ms: int) -> DataFrame:
     second of event time, not per click.
     """
     w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch_max.select("batch", (F.max("max_ts").over(w) - F.lit(delay_ms)).alias("watermark"))
+    return per_batch_max.select("batch", F.try_subtract(F.max("max_ts").over(w), F.lit(delay_ms)).alias("watermark"))
 
 
 def keep_open_days(admitted: DataFrame, watermarks: DataFrame) -> DataFrame:
-    """Admitted clicks whose day is still open at their batch's watermark."""
+    """Admitted clicks whose day is still open at their batch's watermark.
+
+    A day is over once the watermark has reached a later one.  Days are compared
+    by number, so no time is too far off.
+    """
     joined = admitted.join(watermarks, "batch", "left")
-    return joined.where(F.col("watermark").isNull() | (day_end_ms(F.col("ts")) > F.col("watermark")))
+    return joined.where(F.col("watermark").isNull() | 
+                        (floor_div_long(F.col("ts"), MS_PER_DAY) >= floor_div_long(F.col("watermark"), MS_PER_DAY)))
 
 
 def watermarked_totals(gated: DataFrame, delay_ms: int = 2 * 3600 * 1000) -> DataFrame:
@@ -59,12 +59,9 @@ def publish_watermarked_batch(root: str, delay_ms: int):
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        try:
-            clock = (read_versions(spark, clock_root, CLOCK_SCHEMA)
-                     .where(F.col("version") < batch_id)
-                     .orderBy(F.col("version").desc()).limit(1).drop("version", "attempt"))
-        except Exception:
-            clock = spark.createDataFrame([], CLOCK_SCHEMA)
+        clock = (read_versions(spark, clock_root, CLOCK_SCHEMA)
+                 .where(F.col("version") < batch_id)
+                 .orderBy(F.col("version").desc()).limit(1).drop("version", "attempt"))
         per_batch = rows.groupBy("batch").agg(F.max("ts").alias("max_ts"))
         # Earlier micro-batches enter as two pseudo rule batches: everything
         # before the last rule batch seen, and that batch itself.
@@ -77,12 +74,9 @@ def publish_watermarked_batch(root: str, delay_ms: int):
         delta = kept.groupBy(*TOTAL_KEY).agg(F.count(F.lit(1)).alias("n"))
         days = [r["day"] for r in delta.select("day").distinct().collect()]
         if days:
-            try:
-                before = latest_by_key(read_versions(spark, totals_root, TOTALS_SCHEMA, "day", days)
-                                       .where(F.col("version") < batch_id),
-                                       TOTAL_KEY, ["click_count"])
-            except Exception:
-                before = spark.createDataFrame([], "day string, area string, city string, ad_id string, click_count bigint")
+            before = latest_by_key(read_versions(spark, totals_root, TOTALS_SCHEMA, "day", days)
+                                   .where(F.col("version") < batch_id),
+                                   TOTAL_KEY, ["click_count"])
             updated = (delta.join(before, TOTAL_KEY, "left")
                        .select(*TOTAL_KEY, (F.coalesce(F.col("click_count"), F.lit(0)) + F.col("n"))
                                .cast("long").alias("click_count")))

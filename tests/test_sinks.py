@@ -1,13 +1,17 @@
 """Sinks: executor-side pushes to an external store, and result-table appends."""
 
+import datetime as dt
 import glob
 import json
 import os
 import tempfile
 import uuid
 
+import pytest
+
+from mallpulse import schemas
 from mallpulse.plans import ads, jobs
-from mallpulse.sources.kvstore import push_partitions
+from mallpulse.sources.kvstore import publish_next, push_partitions, read_versions
 
 
 def test_push_partitions_delivers_every_row_once(spark, test_data_dir):
@@ -38,3 +42,52 @@ def test_result_tables_keep_earlier_runs(spark, test_data_dir):
     sessions = spark.table("mallpulse_results.category_top10_session_top10")
     assert {"run-a", "run-b"} <= {r["task_id"] for r in sessions.select("task_id").distinct().collect()}
     assert sessions.columns == ["task_id", "category_id", "session_id", "click_count"]
+
+
+def test_result_table_survives_its_application(spark, test_data_dir):
+    data = os.path.join(test_data_dir, "odd")
+    jobs.store_category_top10(spark, data, task_id="earlier")
+    # A new application has an empty in-memory catalog; the files stay.
+    spark.sql("DROP TABLE mallpulse_results.category_top10")
+    jobs.store_category_top10(spark, data, task_id="later")
+    assert {"earlier", "later"} <= {r[0] for r in spark.table("mallpulse_results.category_top10").select("task_id").collect()}
+
+
+def test_serving_store_is_updated_by_later_runs(spark, test_data_dir):
+    store = tempfile.mkdtemp(prefix="store-")
+    old = spark.createDataFrame([("date:area:city:ads", "2026-03-01:N:X:1", -5), ("date:area:city:ads", "gone:N:X:1", 7)],
+                                jobs.HASH_SCHEMA_LONG)
+    publish_next(old, f"{store}/totals")
+    data = os.path.join(test_data_dir, "odd")
+    first = {r["field"]: r["value"] for r in jobs.publish_click_totals(spark, data, store=store).collect()}
+    again = {r["field"]: r["value"] for r in jobs.publish_click_totals(spark, data, store=store).collect()}
+    fresh = {r["field"]: r["value"] for r in jobs.publish_click_totals(spark, data).collect()}
+    assert first == again == {"2026-03-01:N:X:1": -5, "gone:N:X:1": 7} | fresh
+
+
+def test_unreadable_store_is_an_error(spark):
+    store = tempfile.mkdtemp(prefix="broken-")
+    os.makedirs(f"{store}/version=0")
+    with open(f"{store}/version=0/part-0.parquet", "w", encoding="utf-8") as f:
+        f.write("not parquet")  # deliberately corrupted
+    with pytest.raises(Exception):
+        read_versions(spark, store, "a long").collect()
+    assert read_versions(spark, f"{store}/none", "a long").count() == 0
+
+
+def test_a_click_with_line_breaks_is_one_message(spark):
+    data = tempfile.mkdtemp(prefix="lines-")
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    lines = ["1 No\rrth X\ny 7 1", "-9223372036854775808 N X 1 2", "9223372036854775807 N X 1 2"]
+    spark.createDataFrame([(v, 0, i, at) for i, v in enumerate(lines)], schemas.ADS_LOG).write.parquet(f"{data}/ads_log.parquet")
+    assert sorted(r["line"] for r in jobs.ad_log_publish_job(spark, data).collect()) == sorted(lines)
+
+
+def test_malformed_visits_go_to_quarantine_unchanged(spark):
+    good = ("2026-03-01", 1, "s", 1, "2026-03-01 10:00:00", None, None, None, None, None, None, None, 1)
+    bad = [("2026-02-30", *good[1:]), (good[0], None, *good[2:]), (*good[:4], "10:00", *good[5:])]
+    folder = tempfile.mkdtemp(prefix="visits-")
+    loaded = jobs.load_visit_actions(spark.createDataFrame([good, *bad], schemas.USER_VISIT_ACTION), f"{folder}/actions", f"{folder}/quarantine")
+    assert [r["click_category_id"] for r in loaded.collect()] == [-1]
+    kept = spark.read.parquet(f"{folder}/quarantine").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, bad))
