@@ -157,3 +157,12 @@ def top_categories_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
     ranked = top_n(counts, rank_order(), n, partition_by=["date"], rank_col="rank")
     return ranked.select("date", F.col("rank").cast("int").alias("rank"), "category_id",
                          "click_count", "order_count", "pay_count")
+
+
+def category_sessions_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
+    """Per date and top category of that date, the n sessions with most clicks in it that day."""
+    clicks = (actions.where(is_category_click(F.col("click_category_id")))
+              .groupBy("date", F.col("click_category_id").cast("string").alias("category_id"), "session_id")
+              .agg(F.count(F.lit(1)).alias("click_count")))
+    wanted = clicks.join(top_categories_per_day(actions, n).select("date", "category_id"), ["date", "category_id"], "left_semi")
+    return top_n(wanted, [F.col("click_count").desc(), F.col("session_id").asc()], n, partition_by=["date", "category_id"])

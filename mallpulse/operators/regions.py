@@ -15,14 +15,15 @@ def product_clicks(actions: DataFrame) -> DataFrame:
     return actions.where(is_product_click(F.col("click_product_id")))
 
 
-def clicks_with_city(actions: DataFrame, cities: DataFrame) -> DataFrame:
+def clicks_with_city(actions: DataFrame, cities: DataFrame, *keep: str) -> DataFrame:
     """Product clicks joined to their city; NULL or unknown cities drop out.
 
-    The city table is a fixed, small dimension, so it is broadcast.
+    The city table is a fixed, small dimension, so it is broadcast.  ``keep``
+    names columns of the actions to carry along.
     """
     dims = F.broadcast(cities.select("city_id", "city_name", "area"))
-    return (product_clicks(actions).select("click_product_id", "city_id")
-            .join(dims, "city_id").select("area", "city_name", "click_product_id"))
+    return (product_clicks(actions).select("click_product_id", "city_id", *keep)
+            .join(dims, "city_id").select(*keep, "area", "city_name", "click_product_id"))
 
 
 def city_histogram(located: DataFrame) -> DataFrame:
@@ -74,15 +75,22 @@ def city_remarks(histogram: DataFrame, leaders: int = 2, other_label: str = OTHE
 
 
 def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame,
-                      n: int = 3, leaders: int = 2, other_label: str = OTHER_LABEL) -> DataFrame:
+                      n: int = 3, leaders: int = 2, other_label: str = OTHER_LABEL,
+                      by: tuple[str, ...] = ()) -> DataFrame:
     """Top n products by clicks per area (ties kept) with city-share remarks.
 
-    Ranking happens before the product names are joined, so a ranked
-    product missing from the product table vanishes and nothing moves up.
+    ``by`` names action columns, such as the date, to report on separately.
+    Ranking happens before the product names are joined, so a ranked product
+    missing from the product table vanishes and nothing moves up.  Only ranked
+    products get a remark.
     """
-    remarks = city_remarks(city_histogram(clicks_with_city(actions, cities)), leaders, other_label)
-    ranked = rank_in_area(remarks, n)
+    per_city = (clicks_with_city(actions, cities, *by).groupBy(*by, "area", "click_product_id", "city_name")
+                .agg(F.count(F.lit(1)).alias("clicks")))
+    counts = per_city.groupBy(*by, "area", "click_product_id").agg(
+        F.sum("clicks").cast("long").alias("clickcount"), F.collect_list(F.struct("city_name", "clicks")).alias("_cities"))
+    ranked = top_n(counts, [F.col("clickcount").desc()], n, partition_by=[*by, "area"], keep_ties=True)
+    remark = city_remark(ranked_shares(F.col("_cities"), F.col("clickcount")), leaders, other_label)
     names = products.select(F.col("product_id").alias("click_product_id"), "product_name")
     return (ranked.join(names, "click_product_id")
-            .select("area", F.col("click_product_id").alias("product_id"), "product_name",
-                    "clickcount", "city_remark"))
+            .select(*by, "area", F.col("click_product_id").alias("product_id"), "product_name",
+                    "clickcount", remark.alias("city_remark")))

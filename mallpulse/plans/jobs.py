@@ -37,7 +37,8 @@ def _stamp(df: DataFrame, task_id: str) -> DataFrame:
 
 def offline_category_job(spark: SparkSession, data_dir: str, task_id: str | None = None,
                          conditions: str = DEFAULT_CONDITIONS, n: int = 10,
-                         jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
+                         jdbc_url: str | None = None, jdbc_properties: dict | None = None,
+                         database: str = RESULTS_DATABASE) -> DataFrame:
     """Run the category report for one task and store both result tables.
 
     The conditions document gives the cohort; one task id stamps the rows of
@@ -49,9 +50,9 @@ def offline_category_job(spark: SparkSession, data_dir: str, task_id: str | None
     acts, users = _cohort_inputs(spark, data_dir)
     counts = materialize(categories.session_category_counts(acts, bounds), "session-category-counts")
     top = append_result(_stamp(categories.top_categories_from_counts(counts, users, bounds, n), task_id),
-                        "category_top10", jdbc_url, jdbc_properties)
+                        "category_top10", jdbc_url, jdbc_properties, database)
     sessions = categories.top_sessions_from_counts(counts, users, top.select("category_id"), bounds, n)
-    append_result(_stamp(sessions, task_id), "category_top10_session_top10", jdbc_url, jdbc_properties)
+    append_result(_stamp(sessions, task_id), "category_top10_session_top10", jdbc_url, jdbc_properties, database)
     return top
 
 
