@@ -18,7 +18,7 @@ import codecs
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -160,24 +160,32 @@ class RankTable(dict):
         return WordTable(lambda piece: transducer.encode(piece.encode()))
 
     @cached_property
-    def bytes_of(self) -> dict[int, bytes]:
-        return {rank: piece for piece, rank in self.items()}
+    def by_id(self) -> pa.Array:
+        """The piece at the place of its id."""
+        pieces: list[bytes | None] = [None] * (max(self.values(), default=-1) + 1)
+        for piece, rank in self.items():
+            pieces[rank] = piece
+        return pa.array(pieces, pa.binary())
 
 
-def decode_stream(ids: Iterable[int], bytes_of: dict[int, bytes], together: int = 1) -> Iterator[str]:
-    """Text as tokens arrive: a character is given out once its last byte is in.
+def characters(pieces: Iterable[bytes]) -> Iterator[str]:
+    """Text as bytes arrive: a character is given out once its last byte is in.
 
-    ``together`` tokens are read at a time.  An incomplete or wrong sequence
-    becomes the replacement character.
+    An incomplete or wrong sequence becomes the replacement character.
     """
-    machine, ids = codecs.getincrementaldecoder("utf-8")("replace"), iter(ids)
-    while some := b"".join(map(bytes_of.__getitem__, islice(ids, together))):
-        if text := machine.decode(some):
+    machine = codecs.getincrementaldecoder("utf-8")("replace")
+    for piece in pieces:
+        if text := machine.decode(piece):
             yield text
     if text := machine.decode(b"", final=True):
         yield text
 
 
+def decode_stream(ids: Iterable[int], bytes_of: dict[int, bytes]) -> Iterator[str]:
+    """The text of token ids, while they arrive."""
+    return characters(map(bytes_of.__getitem__, ids))
+
+
 def _ranks(spark: SparkSession, rank_path: str | None):
     path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return spark.sparkContext.broadcast(RankTable(read_vocabulary(path)))
@@ -216,6 +224,10 @@ def decode_ids(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:
     ranks = _ranks(encoded.sparkSession, rank_path)
 
     def decode(batch: pa.RecordBatch) -> pa.Array:
-        return pa.array(["".join(decode_stream(ids or (), ranks.value.bytes_of, 1_000)) for ids in batch["ids"].to_pylist()], pa.string())
+        pieces = ranks.value.by_id.take(batch["ids"].flatten())  # side by side in one buffer
+        _, ends, data = pieces.buffers()
+        ends, data = np.frombuffer(ends, np.int32), memoryview(data or b"")
+        rows = np.cumsum([0, *(n or 0 for n in batch["ids"].value_lengths().to_pylist())])
+        return pa.array(["".join(characters([bytes(data[ends[a]:ends[b]])])) for a, b in zip(rows, rows[1:])], pa.string())
 
     return _with_column(encoded, "decoded", "string", decode)
