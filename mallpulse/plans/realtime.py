@@ -28,11 +28,15 @@ def record_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 
 
 def run_job(spark: SparkSession, data_dir: str, with_listed: bool, threshold: int = THRESHOLD,
-            batch_ms: int = BATCH_MS, layout: AdsJobLayout | None = None) -> AdsJobLayout:
-    """Run the ad-click job over the folder's records; returns where it published."""
+            batch_ms: int = BATCH_MS, layout: AdsJobLayout | None = None, also: tuple = ()) -> AdsJobLayout:
+    """Run the ad-click job over the folder's records; returns where it published.
+
+    Given the ``layout`` of an earlier run, the job goes on where that one stopped.
+    """
     layout = layout or AdsJobLayout(new_work_dir(spark, "ads-job"))
-    bans = read_table(spark, data_dir, "banned_users") if with_listed else None
-    realtime.run_ads_job(spark, record_stream(spark, data_dir), layout, bans, threshold, batch_ms)
+    listed = (lambda s: read_table(s, data_dir, "banned_users").select("user_id")) if with_listed else None
+    rules = realtime.AdsRules(threshold, batch_ms, listed=listed, also=also)
+    realtime.run_ads_job(spark, record_stream(spark, data_dir), layout, rules)
     return layout
 
 
@@ -88,11 +92,8 @@ def stream_ad_click_totals_watermarked(spark: SparkSession, data_dir: str, thres
                                        batch_ms: int = BATCH_MS,
                                        delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Running totals that stop updating a day once the watermark passes its end."""
-    layout = run_job(spark, data_dir, False, threshold, batch_ms)
-    root = layout.path("watermarked")
-    q = watermark.start_watermarked(realtime.read_gated_stream(spark, layout), root,
-                                    layout.checkpoint("watermarked"), delay_ms)
-    q.awaitTermination()
+    root = new_work_dir(spark, "watermarked-totals")
+    run_job(spark, data_dir, False, threshold, batch_ms, also=(watermark.publish_watermarked(root, delay_ms),))
     return watermark.final_watermarked_totals(spark, root)
 
 

@@ -17,6 +17,7 @@ from typing import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Row
+from pyspark.sql.types import StructType
 
 
 def publish_version(df: DataFrame, root: str, version: int,
@@ -72,6 +73,53 @@ def read_versions(spark: SparkSession, root: str, schema: str, partition: str |
     return reader.parquet(*paths)
 
 
+def committed_versions(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
+    """One complete attempt folder for every version below ``root`` (and below version ``below``).
+
+    Attempts of one version hold the same rows, so any complete one will do.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/version=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    paths = sorted(status.getPath().getParent().toString() for status in found or [])
+    versions = {int(path.split("/version=")[1].split("/")[0]): path for path in paths}
+    return {v: path for v, path in versions.items() if below is None or v < below}
+
+
+def read_paths(spark: SparkSession, paths: Iterable[str], schema: str) -> DataFrame:
+    """The rows of some Parquet folders; no folders, no rows."""
+    paths = list(paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_current(spark: SparkSession, root: str, schema: str, keys: list[str], below: int | None = None) -> DataFrame:
+    """The newest row of every key in a store kept by :func:`publish_changes`.
+
+    Reads the newest full copy and the changes after it, so the number of folders
+    read doesn't grow with the number of versions.
+    """
+    copies = committed_versions(spark, f"{root}/kind=full", below)
+    newest = max(copies, default=-1)
+    changes = committed_versions(spark, f"{root}/kind=changes", below)
+    paths = [path for v, path in changes.items() if v > newest] + [copies[newest] for _ in copies][:1]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, version bigint").option("basePath", root).parquet(*paths)
+    columns = StructType.fromDDL(schema).names
+    return latest_by_key(rows, keys, [c for c in columns if c not in keys]).select(*columns)
+
+
+def publish_changes(changed: DataFrame, root: str, version: int, schema: str, keys: list[str],
+                    full_copy_every: int = 20) -> None:
+    """Store the changed rows of a version, and now and then a full copy of the newest rows."""
+    spark = changed.sparkSession
+    publish_version(changed, f"{root}/kind=changes", version)
+    last_copy = max(committed_versions(spark, f"{root}/kind=full", version), default=-1)
+    since = [v for v in committed_versions(spark, f"{root}/kind=changes", version + 1) if v > last_copy]
+    if len(since) >= full_copy_every:
+        publish_version(read_current(spark, root, schema, keys, version + 1), f"{root}/kind=full", version)
+
+
 def latest_by_key(versions: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The newest version's values for every key."""
     newest = F.max_by(F.struct(*values), F.col("version")).alias("_v")

@@ -1,105 +1,74 @@
-"""The blacklist gate: a per-user stateful operator over the click stream.
+"""The blacklist rule over finished rule batches, with state from earlier ones.
 
-The ban rule feeds back on its own input, but only within one user: a
-user's clicks are admitted or dropped by that user's own counters.  So the
-stream is keyed by user_id and each user's state holds the per-(day, ad)
-counters and the batch after which the user was banned.
-
-Micro-batches of the engine need not match the 5-second batches of the
-rule: a micro-batch may hold many rule batches (after a backlog, or when
-replaying a log).  Each user's rows are therefore processed in rule-batch
-order within the micro-batch, which gives the same result as running the
-rule batch by batch.  A user's group holds only that user's clicks of one
-micro-batch, so its size is bounded by the trigger's input limit
-(``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``).
+The rule needs each 5-second batch whole: a ban starts after the batch in
+which a counter reaches the threshold.  The partitions of a topic can lag
+behind each other, so a batch is finished only once every partition has
+delivered a record of a later one; until then its clicks are held back.
+Finished batches are decided together from counts per (day, user, ad, batch),
+which are small however often one user clicks.
 """
 
 from __future__ import annotations
 
-import json
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ..operators.blacklist import COUNTER_KEY, per_batch_counts
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+# Sorts before every batch: marks stored counters, and users banned from the start.
+BEFORE_ALL = -(2 ** 63)
 
-from ..session import ship_code
 
-GATE_OUTPUT = ("topic_partition int, log_offset long, batch long, ts long, "
-               "day string, area string, city string, user_id string, ad_id string, "
-               "admitted boolean, counter long, ban_batch long")
-GATE_STATE = "ban_batch long, counters string"
-_SEP = "\u0001"
-_OUT_COLS = [c.split()[0] for c in GATE_OUTPUT.split(", ")]
+def same_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """A join condition on ``keys`` that also matches NULL with NULL."""
+    condition = F.lit(True)
+    for key in keys:
+        condition = condition & left[key].eqNullSafe(right[key])
+    return condition
 
 
-def decide_user(rows: pd.DataFrame, ban_batch, counters: dict, threshold: int):
-    """Admit one user's rows given its state; returns (rows, ban_batch, counters).
+def split_finished(clicks: DataFrame, progress: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Clicks of finished batches, and those still to be held back.
 
-    ``rows`` holds the user's clicks of one micro-batch.  Output rows carry
-    ``admitted``, ``counter`` (the (day, ad) counter at the end of the row's
-    batch, for admitted rows) and ``ban_batch`` (once known).  A user has
-    few clicks per micro-batch, so one pass in rule-batch order over plain
-    lists costs less than vectorised frame operations with their fixed
-    overhead.
+    ``progress`` has one row per topic partition with the ``newest`` batch it has
+    delivered.  Given the number of ``partitions``, nothing is finished before
+    all of them have delivered something.
     """
-    n = len(rows)
-    batch = rows["batch"].tolist()
-    keys = [f"{d}{_SEP}{a}" for d, a in zip(rows["day"].tolist(), rows["ad_id"].tolist())]
-    order = sorted(range(n), key=batch.__getitem__)
-    counters = dict(counters)
-    admitted = [False] * n
-    counter = [None] * n
-    i = 0
-    while i < n:
-        current = batch[order[i]]
-        j = i
-        while j < n and batch[order[j]] == current:
-            j += 1
-        if ban_batch is None or current <= ban_batch:
-            group = order[i:j]
-            for k in group:
-                counters[keys[k]] = counters.get(keys[k], 0) + 1
-            crossed = False
-            for k in group:
-                admitted[k] = True
-                counter[k] = counters[keys[k]]
-                crossed = crossed or counter[k] >= threshold
-            if ban_batch is None and crossed:
-                ban_batch = current
-        i = j
-    out = rows.assign(admitted=admitted,
-                      counter=pd.array(counter, dtype="Int64"),
-                      ban_batch=pd.array([ban_batch] * n, dtype="Int64"))
-    return out[_OUT_COLS], ban_batch, counters
+    seen = progress.agg(F.min("newest").alias("slowest"), F.count(F.lit(1)).alias("n")).first()
+    if seen["slowest"] is None or (partitions and seen["n"] < partitions):
+        return clicks.where(F.lit(False)), clicks
+    finished = F.col("batch") < F.lit(seen["slowest"])
+    return clicks.where(finished), clicks.where(~finished)
 
 
-def _gate_function(threshold: int):
-    def gate(key, batches, state):
-        if state.exists:
-            ban_batch, blob = state.get
-            counters = json.loads(blob) if blob else {}
-        else:
-            ban_batch, counters = None, {}
-        chunks = [b for b in batches if len(b)]
-        if not chunks:
-            return
-        rows = pd.concat(chunks, ignore_index=True)
-        out, ban_batch, counters = decide_user(rows, ban_batch, counters, threshold)
-        state.update((ban_batch, json.dumps(counters)))
-        yield out
-    return gate
+def decide(clicks: DataFrame, counters: DataFrame, bans: DataFrame, threshold: int = 100) -> DataFrame:
+    """One row per (day, user_id, ad_id, batch) of ``clicks``, saying what becomes of its clicks.
 
+    ``counters`` (day, user_id, ad_id, click_count) and ``bans`` (user_id,
+    ban_batch) hold what earlier batches left.  Result columns: ``admitted``,
+    ``counter`` (the key's admitted clicks at the end of the batch; NULL if not
+    admitted) and ``ban_batch`` (the batch after which the user is banned, or NULL).
+    """
+    fresh = (per_batch_counts(clicks)
+             .join(bans.select("user_id", F.col("ban_batch").alias("known_ban")), "user_id", "left"))
+    stored = (counters.join(fresh, same_key(counters, fresh, COUNTER_KEY), "left_semi")
+              .select(*COUNTER_KEY, F.lit(BEFORE_ALL).alias("batch"), F.col("click_count").alias("n"),
+                      F.lit(None).cast("long").alias("known_ban")))
+    to_here = (Window.partitionBy(*COUNTER_KEY).orderBy("batch")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = (fresh.unionByName(stored).withColumn("counter", F.sum("n").over(to_here))
+               .where(F.col("batch") > BEFORE_ALL))
+    in_time = F.col("known_ban").isNull() | (F.col("batch") <= F.col("known_ban"))
+    offenders = (counted.where(in_time & (F.col("counter") >= threshold))
+                 .groupBy("user_id").agg(F.min("batch").alias("new_ban")))
+    decided = counted.join(offenders, "user_id", "left").withColumn("ban_batch", F.least("known_ban", "new_ban"))
+    admitted = F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))
+    return decided.select(*COUNTER_KEY, "batch", admitted.alias("admitted"),
+                          F.when(admitted, F.col("counter")).alias("counter"), "ban_batch")
 
-def gate_clicks(clicks: DataFrame, threshold: int = 100) -> DataFrame:
-    """Run the blacklist over a stream of clicks carrying ``batch``.
 
-    Returns every click with ``admitted``; append mode, no timeout: counters
-    and bans live as long as the query, as the rule requires.
-    """
-    ship_code()
-    # Only what the rule and the click table need crosses into Python.
-    inputs = clicks.select("topic_partition", "log_offset", "batch", "ts", "day", "area", "city",
-                           "user_id", "ad_id")
-    return (inputs.groupBy("user_id")
-            .applyInPandasWithState(_gate_function(threshold), GATE_OUTPUT, GATE_STATE,
-                                    "append", GroupStateTimeout.NoTimeout))
+def flag_clicks(clicks: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Every click with the ``admitted``, ``counter`` and ``ban_batch`` decided for it."""
+    keys = [*COUNTER_KEY, "batch"]
+    return (clicks.join(decisions, same_key(clicks, decisions, keys))
+            .select(*[clicks[c] for c in clicks.columns], "admitted", "counter", "ban_batch"))

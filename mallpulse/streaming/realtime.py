@@ -1,38 +1,45 @@
 """The ad-click stream job.
 
-Four streaming queries, each with its own checkpoint below one job folder:
-
-``gate``      topic -> distinct records -> clicks -> blacklist gate -> the click
-              table (file sink, exactly once), every click flagged ``admitted``
-``rejects``   topic -> records that do not parse -> distinct -> quarantine table
-``totals``    admitted clicks -> running count per (day, area, city, ad) in the
-              state store, update mode -> publishes the changed totals and
-              re-ranks each touched day's top ads
-``counters``  gate output -> publishes changed user/ad counters and new bans
-
-Published outputs are version folders named by micro-batch id
-(:mod:`mallpulse.sources.kvstore`): a replayed batch adds another attempt
-with the same values, and readers take the newest value per key.
-Offsets and state resume together from the checkpoints after a stop.
+Two streaming queries, each with its own checkpoint below one job folder:
+
+``records``  topic -> distinct records, parsed -> a table of arrivals (file sink,
+             exactly once), split into clicks and records that do not parse
+``gate``     arrivals -> for every rule batch that all topic partitions have
+             finished: admit or drop its clicks, then publish the changed
+             user/ad counters, bans, running totals and top ads
+
+What the gate publishes for a micro-batch follows from its input and from
+what earlier micro-batches published.  All values are absolute and carry the
+micro-batch's version, so a replay writes the same rows again and readers take
+one attempt of each version.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.adlog import is_valid_line, parsed_columns
 from ..operators import adclicks
-from ..operators.blacklist import COUNTER_KEY, exclude_listed, with_batch
+from ..operators.blacklist import COUNTER_KEY, with_batch
 from ..sources import adlog
-from ..sources.kvstore import latest_by_key, publish_version, read_versions
-from .gate import GATE_OUTPUT, gate_clicks
+from ..sources.kvstore import committed_versions, publish_changes, publish_version, read_current, read_paths
+from .gate import BEFORE_ALL, decide, flag_clicks, same_key, split_finished
 
 TOTAL_KEY = adclicks.TOTAL_KEY
 
-TOTALS_SCHEMA = "area string, city string, ad_id string, click_count bigint, day string"
-TOP_ADS_SCHEMA = "area string, top_ads string, day string"
+CLICK_SCHEMA = ("topic_partition int, log_offset bigint, batch bigint, ts bigint, day string, area string, "
+                "city string, user_id string, ad_id string")
+ARRIVAL_SCHEMA = f"{CLICK_SCHEMA}, value string, valid boolean"
+DECISION_SCHEMA = ("day string, user_id string, ad_id string, batch bigint, admitted boolean, counter bigint, "
+                   "ban_batch bigint")
+FLAGGED_SCHEMA = f"{CLICK_SCHEMA}, admitted boolean, counter bigint, ban_batch bigint"
+PROGRESS_SCHEMA = "topic_partition int, newest bigint"
+TOTALS_SCHEMA = "day string, area string, city string, ad_id string, click_count bigint"
+TOP_ADS_SCHEMA = "day string, area string, top_ads string"
 COUNTERS_SCHEMA = "day string, user_id string, ad_id string, click_count bigint"
 BANS_SCHEMA = "user_id string, ban_batch bigint"
 
@@ -47,12 +54,24 @@ class AdsJobLayout:
         return f"{self.root.rstrip('/')}/{name}"
 
     @property
-    def clicks(self) -> str:
-        return self.path("clicks")
+    def arrivals(self) -> str:
+        return self.path("arrivals")
+
+    @property
+    def progress(self) -> str:
+        return self.path("progress")
+
+    @property
+    def held(self) -> str:
+        return self.path("held")
 
     @property
-    def rejects(self) -> str:
-        return self.path("rejects")
+    def decisions(self) -> str:
+        return self.path("decisions")
+
+    @property
+    def clicks(self) -> str:
+        return self.path("clicks")
 
     @property
     def totals(self) -> str:
@@ -74,169 +93,206 @@ class AdsJobLayout:
         return self.path(f"checkpoints/{query}")
 
 
-def _trigger(writer, trigger: dict):
-    return writer.trigger(**trigger)
+@dataclass(frozen=True)
+class AdsRules:
+    """What the job does with the clicks.
+
+    ``listed`` gives the bans kept outside the stream and is asked again for every
+    micro-batch, so new entries act without a restart.  Its rows have a ``user_id``
+    and may have a ``ban_batch``, the last batch in which the user still counts.
+    ``partitions`` is the topic's number of partitions; without it, those seen so
+    far count.  A partition without any traffic holds the others back, so
+    producers should send it a heartbeat record (any text that is no click).
+    ``also`` are further publishers, called with the flagged clicks and version of
+    each micro-batch.
+    """
 
+    threshold: int = 100
+    batch_ms: int = 5000
+    top: int = 3
+    partitions: int | None = None
+    listed: Callable[[SparkSession], DataFrame] | None = None
+    also: tuple[Callable[[DataFrame, int], None], ...] = ()
 
-def start_gate(spark: SparkSession, records: DataFrame, layout: AdsJobLayout, threshold: int,
-               batch_ms: int, listed: DataFrame | None, trigger: dict,
-               dedup_horizon: str | None = None):
-    """Start the gate query: records in, the click table out."""
+
+def parse_arrivals(records: DataFrame, batch_ms: int) -> DataFrame:
+    """Every record with its rule batch: parsed if ``valid``, else with its raw value."""
+    fields = F.col("_fields")
+    parsed = with_batch(adlog.with_fields(records), batch_ms).withColumn("valid", is_valid_line(fields))
+    return parsed.select("topic_partition", "log_offset", "batch",
+                         *parsed_columns(fields), F.when(~F.col("valid"), F.col("value")).alias("value"), "valid")
+
+
+def start_records(records: DataFrame, layout: AdsJobLayout, rules: AdsRules, trigger: dict,
+                  dedup_horizon: str | None = None):
+    """Start the query that stores every distinct topic record once."""
     if dedup_horizon:
         distinct = (records.withWatermark("ingest_time", dedup_horizon)
                     .dropDuplicatesWithinWatermark(adlog.RECORD_KEY))
     else:
         distinct = adlog.distinct_stream_records(records)
-    clicks = with_batch(adlog.parse_clicks(distinct), batch_ms)
-    if listed is not None:
-        # Bans kept outside the stream, read once when the query starts.
-        clicks = exclude_listed(clicks, listed)
-    gated = gate_clicks(clicks, threshold)
-    writer = (gated.writeStream.format("parquet")
-              .option("path", layout.clicks)
-              .option("checkpointLocation", layout.checkpoint("gate")))
-    return _trigger(writer, trigger).start()
-
-
-def start_rejects(records: DataFrame, layout: AdsJobLayout, trigger: dict):
-    """Start the quarantine query: unparsable distinct records with their raw value.
-
-    Validity depends on the record alone and copies are identical, so the
-    invalid records are picked first and only their keys are kept in the
-    de-duplication state.
-    """
-    bad = adlog.distinct_stream_records(adlog.rejects(records))
-    writer = (bad.writeStream.format("parquet").option("path", layout.rejects)
-              .option("checkpointLocation", layout.checkpoint("rejects")))
-    return _trigger(writer, trigger).start()
+    return (parse_arrivals(distinct, rules.batch_ms).writeStream.format("parquet").partitionBy("valid")
+            .option("path", layout.arrivals).option("checkpointLocation", layout.checkpoint("records"))
+            .trigger(**trigger).start())
+
+
+def read_newest(spark: SparkSession, root: str, schema: str, below: int) -> DataFrame:
+    """The rows of the newest version older than ``below``."""
+    versions = committed_versions(spark, root, below)
+    return read_paths(spark, [versions[max(versions)]] if versions else [], schema)
 
 
-def read_gated_stream(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
-    """The gate's click table as a stream (exactly-once through its sink log)."""
-    return spark.readStream.schema(GATE_OUTPUT).parquet(layout.clicks)
+def known_bans(spark: SparkSession, layout: AdsJobLayout, rules: AdsRules, version: int) -> DataFrame:
+    """(user_id, ban_batch) of bans that earlier micro-batches found or that are kept outside."""
+    stored = read_current(spark, layout.bans, BANS_SCHEMA, ["user_id"], version)
+    if rules.listed is None:
+        return stored
+    listed = rules.listed(spark)
+    since = F.coalesce("ban_batch", F.lit(BEFORE_ALL)) if "ban_batch" in listed.columns else F.lit(BEFORE_ALL)
+    return (stored.unionByName(listed.select("user_id", since.alias("ban_batch")))
+            .groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch")))
 
 
-def current_totals(spark: SparkSession, layout: AdsJobLayout, days: list[str] | None = None,
-                   up_to_version: int | None = None) -> DataFrame:
-    """The newest published total of every key, optionally for some days only.
+def process_batch(arrived: DataFrame, version: int, layout: AdsJobLayout, rules: AdsRules,
+                  ended: bool = False) -> None:
+    """Decide all rule batches that ``arrived`` finishes, and publish what they change.
 
-    Given days, only those days' folders are listed.
+    With ``ended``, every batch counts as finished.
     """
-    if days is None:
-        versions = read_versions(spark, layout.totals, TOTALS_SCHEMA)
+    spark = arrived.sparkSession
+    progress = (read_newest(spark, layout.progress, PROGRESS_SCHEMA, version)
+                .unionByName(arrived.select("topic_partition", F.col("batch").alias("newest")))
+                .groupBy("topic_partition").agg(F.max("newest").alias("newest")))
+    publish_version(progress, layout.progress, version)
+    waiting = (read_newest(spark, layout.held, CLICK_SCHEMA, version)
+               .unionByName(arrived.where("valid").drop("value", "valid")))
+    if ended:
+        finished, held = waiting, waiting.where(F.lit(False))
     else:
-        versions = read_versions(spark, layout.totals, TOTALS_SCHEMA, "day", days)
-    if up_to_version is not None:
-        versions = versions.where(F.col("version") <= up_to_version)
-    return latest_by_key(versions, TOTAL_KEY, ["click_count"])
-
-
-def publish_totals_batch(layout: AdsJobLayout, n: int = 3):
-    """foreachBatch body: store changed totals, then re-rank the touched days."""
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.select(*TOTAL_KEY, F.col("click_count").cast("long"))
-        publish_version(changed, layout.totals, batch_id, partition_by=["day"])
-        # Days touched by one micro-batch: a handful, bounded by the calendar.
-        days = [r["day"] for r in changed.select("day").distinct().collect()]
-        if not days:
-            return
-        totals = current_totals(spark, layout, days, batch_id)
-        ranked = adclicks.area_top_ads(adclicks.area_ad_clicks(totals), n)
-        publish_version(adclicks.top_ads_json(ranked), layout.top_ads, batch_id, partition_by=["day"])
-    return publish
-
-
-def start_totals(spark: SparkSession, layout: AdsJobLayout, trigger: dict, n: int = 3):
-    """Start the running-totals query over the admitted clicks."""
-    admitted = read_gated_stream(spark, layout).where(F.col("admitted"))
-    totals = admitted.groupBy(*TOTAL_KEY).agg(F.count(F.lit(1)).alias("click_count"))
-    writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(publish_totals_batch(layout, n))
-              .option("checkpointLocation", layout.checkpoint("totals")))
-    return _trigger(writer, trigger).start()
-
-
-def publish_counters_batch(layout: AdsJobLayout):
-    """foreachBatch body: store the batch's changed counters and new bans."""
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        admitted = rows.where(F.col("admitted"))
-        counters = admitted.groupBy(*COUNTER_KEY).agg(F.max("counter").cast("long").alias("click_count"))
-        publish_version(counters, layout.counters, batch_id)
-        bans = (rows.where(F.col("ban_batch").isNotNull())
-                .groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch")))
-        publish_version(bans, layout.bans, batch_id)
-    return publish
-
-
-def start_counters(spark: SparkSession, layout: AdsJobLayout, trigger: dict):
-    """Start the counter and ban publishing query over the gate's output."""
-    writer = (read_gated_stream(spark, layout).writeStream
-              .foreachBatch(publish_counters_batch(layout))
-              .option("checkpointLocation", layout.checkpoint("counters")))
-    return _trigger(writer, trigger).start()
-
-
-def publish_listed(listed: DataFrame, layout: AdsJobLayout) -> None:
-    """Store the bans kept outside the stream as the first version of the ban list."""
-    rows = listed.select("user_id").distinct().withColumn("ban_batch", F.lit(None).cast("long"))
-    publish_version(rows, layout.bans, -1)
-
-
-def run_ads_job(spark: SparkSession, records: DataFrame, layout: AdsJobLayout,
-                listed: DataFrame | None = None, threshold: int = 100, batch_ms: int = 5000,
-                n: int = 3, trigger: dict | None = None, dedup_horizon: str | None = None,
+        progress = read_newest(spark, layout.progress, PROGRESS_SCHEMA, version + 1)
+        finished, held = split_finished(waiting, progress, rules.partitions)
+    publish_version(held, layout.held, version)
+    if finished.isEmpty():
+        return
+
+    bans = known_bans(spark, layout, rules, version)
+    counters = read_current(spark, layout.counters, COUNTERS_SCHEMA, COUNTER_KEY, version)
+    publish_version(decide(finished, counters, bans, rules.threshold), layout.decisions, version)
+    decisions = read_newest(spark, layout.decisions, DECISION_SCHEMA, version + 1)
+    publish_version(flag_clicks(finished, decisions), layout.clicks, version)
+    clicks = read_newest(spark, layout.clicks, FLAGGED_SCHEMA, version + 1)
+
+    found = decisions.where("ban_batch IS NOT NULL").select("user_id", "ban_batch")
+    if rules.listed is not None:
+        found = found.unionByName(bans)
+    stored = read_current(spark, layout.bans, BANS_SCHEMA, ["user_id"], version)
+    new_bans = (found.groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch"))
+                .join(stored, ["user_id", "ban_batch"], "left_anti"))
+    publish_changes(new_bans, layout.bans, version, BANS_SCHEMA, ["user_id"])
+    publish_changes(decisions.where("admitted").groupBy(*COUNTER_KEY).agg(F.max("counter").alias("click_count")),
+                    layout.counters, version, COUNTERS_SCHEMA, COUNTER_KEY)
+    publish_totals(clicks.where("admitted"), layout.totals, version)
+    publish_top_ads(spark, layout, version, rules.top)
+    for publish in rules.also:
+        publish(clicks, version)
+
+
+def publish_totals(clicks: DataFrame, root: str, version: int) -> None:
+    """Add ``clicks`` to the running totals below ``root``; stores the totals that change."""
+    added = adclicks.click_totals(clicks)
+    before = read_current(clicks.sparkSession, root, TOTALS_SCHEMA, TOTAL_KEY, version)
+    before = before.join(added, same_key(before, added, TOTAL_KEY), "left_semi")
+    totals = added.unionByName(before).groupBy(*TOTAL_KEY).agg(F.sum("click_count").alias("click_count"))
+    publish_changes(totals, root, version, TOTALS_SCHEMA, TOTAL_KEY)
+
+
+def publish_top_ads(spark: SparkSession, layout: AdsJobLayout, version: int, n: int) -> None:
+    """Rank the ads of every day and area whose totals this version changed."""
+    changed = read_paths(spark, [p for v, p in committed_versions(spark, f"{layout.totals}/kind=changes").items()
+                                 if v == version], TOTALS_SCHEMA)
+    totals = read_current(spark, layout.totals, TOTALS_SCHEMA, TOTAL_KEY, version + 1)
+    touched = totals.join(changed, same_key(totals, changed, ["day", "area"]), "left_semi")
+    ranked = adclicks.area_top_ads(adclicks.area_ad_clicks(touched), n)
+    publish_changes(adclicks.top_ads_json(ranked), layout.top_ads, version, TOP_ADS_SCHEMA, ["day", "area"])
+
+
+def start_gate(spark: SparkSession, layout: AdsJobLayout, rules: AdsRules, trigger: dict):
+    """Start the query that decides arrivals; even versions belong to its micro-batches."""
+    arrivals = spark.readStream.schema(ARRIVAL_SCHEMA).parquet(layout.arrivals)
+    return (arrivals.writeStream
+            .foreachBatch(lambda arrived, batch_id: process_batch(arrived, 2 * batch_id, layout, rules))
+            .option("checkpointLocation", layout.checkpoint("gate")).trigger(**trigger).start())
+
+
+def end_topic(spark: SparkSession, layout: AdsJobLayout, rules: AdsRules) -> None:
+    """Decide the clicks still held back, once the topic's last record has been read.
+
+    Takes the odd version after the newest micro-batch.  Records of a later rule
+    batch may still follow; the job can then go on.
+    """
+    newest = max(committed_versions(spark, layout.progress), default=0)
+    nothing = spark.createDataFrame([], ARRIVAL_SCHEMA)
+    process_batch(nothing, newest | 1, layout, rules, ended=True)
+
+
+def run_ads_job(spark: SparkSession, records: DataFrame, layout: AdsJobLayout, rules: AdsRules | None = None,
+                trigger: dict | None = None, dedup_horizon: str | None = None, ended: bool = True,
                 wait: bool = True):
-    """Run the ad-click job over a stream of topic records.
+    """Run the ad-click job over a stream of topic records, from its saved progress.
 
-    With the default ``availableNow`` trigger every query drains what is
-    available and stops; the downstream queries then pick up the gate's
-    output.  With ``wait=False`` and a processing-time trigger the four
-    queries are started together and returned.
+    With the default ``availableNow`` trigger both queries drain what is there and
+    stop.  ``ended`` then says that no record of a rule batch seen so far will
+    follow; otherwise clicks of unfinished batches wait for the next run.  With
+    ``wait=False`` and a processing-time trigger the queries are started together
+    and returned.
     """
+    rules = rules or AdsRules()
     trigger = trigger or {"availableNow": True}
-    if listed is not None:
-        publish_listed(listed, layout)
-    gate = start_gate(spark, records, layout, threshold, batch_ms, listed, trigger, dedup_horizon)
-    quarantine = start_rejects(records, layout, trigger)
+    arriving = start_records(records, layout, rules, trigger, dedup_horizon)
     if not wait:
-        return [gate, quarantine, start_totals(spark, layout, trigger, n), start_counters(spark, layout, trigger)]
+        return [arriving, start_gate(spark, layout, rules, trigger)]
+    arriving.awaitTermination()
+    gate = start_gate(spark, layout, rules, trigger)
     gate.awaitTermination()
-    quarantine.awaitTermination()
-    downstream = [start_totals(spark, layout, trigger, n), start_counters(spark, layout, trigger)]
-    for q in downstream:
-        q.awaitTermination()
-    return [gate, quarantine, *downstream]
+    if ended:
+        end_topic(spark, layout, rules)
+    return [arriving, gate]
 
 
 # --- Reading the job's published state -----------------------------------
 
 def final_totals(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
     """The newest published running total of every (day, area, city, ad)."""
-    return current_totals(spark, layout)
+    return read_current(spark, layout.totals, TOTALS_SCHEMA, TOTAL_KEY)
 
 
 def final_top_ads(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
     """The newest published top-ads JSON of every (day, area)."""
-    return latest_by_key(read_versions(spark, layout.top_ads, TOP_ADS_SCHEMA), ["day", "area"], ["top_ads"])
+    return read_current(spark, layout.top_ads, TOP_ADS_SCHEMA, ["day", "area"])
 
 
 def final_counters(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
     """The newest published counter of every (day, user, ad)."""
-    return latest_by_key(read_versions(spark, layout.counters, COUNTERS_SCHEMA), COUNTER_KEY, ["click_count"])
+    return read_current(spark, layout.counters, COUNTERS_SCHEMA, COUNTER_KEY)
 
 
 def final_bans(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
-    """Every banned user with the batch after which the ban began (NULL if listed)."""
-    return (read_versions(spark, layout.bans, BANS_SCHEMA).groupBy("user_id")
-            .agg(F.min("ban_batch").alias("ban_batch")))
+    """Every banned user with the batch after which the ban began (NULL if banned from the start)."""
+    bans = read_current(spark, layout.bans, BANS_SCHEMA, ["user_id"])
+    return bans.select("user_id", F.nullif("ban_batch", F.lit(BEFORE_ALL)).alias("ban_batch"))
+
+
+def flagged_clicks(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
+    """Every decided click once, with its ``admitted`` flag, counter and ban."""
+    return read_paths(spark, committed_versions(spark, layout.clicks).values(), FLAGGED_SCHEMA)
 
 
 def admitted_table(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
-    """Admitted clicks of the gate's click table."""
-    return spark.read.parquet(layout.clicks).where(F.col("admitted"))
+    """The admitted clicks."""
+    return flagged_clicks(spark, layout).where("admitted")
 
 
 def rejects_table(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
-    """The quarantined records."""
-    return spark.read.parquet(layout.rejects)
+    """The quarantined records with their raw value."""
+    return (spark.read.schema(ARRIVAL_SCHEMA).parquet(layout.arrivals).where("NOT valid")
+            .select("topic_partition", "log_offset", "value"))

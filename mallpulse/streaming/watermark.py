@@ -7,9 +7,9 @@ day is closed and its totals are final.  Bans still count such clicks.
 
 The watermark is a property of rule batches, which a micro-batch may hold
 many of, so it is computed here from per-batch maxima rather than taken
-from the engine's per-micro-batch watermark.  The clock (the largest time
-seen before the last rule batch, and within it) is stored per micro-batch
-like every other published value.
+from the engine's per-micro-batch watermark.  The clock (the newest rule
+batch and the largest click time so far) is stored per micro-batch like
+every other published value.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import MS_PER_DAY, floor_div_long
 from ..operators.adclicks import TOTAL_KEY
-from ..sources.kvstore import latest_by_key, publish_version, read_versions
+from ..sources.kvstore import committed_versions, publish_version, read_current, read_paths
+from .realtime import TOTALS_SCHEMA, publish_totals
 
-CLOCK_SCHEMA = "last_batch bigint, max_before bigint, max_at_last bigint"
-TOTALS_SCHEMA = "area string, city string, ad_id string, click_count bigint, day string"
+CLOCK_SCHEMA = "batch bigint, max_ts bigint"
 
 
 def batch_watermarks(per_batch_max: DataFrame, delay_ms: int) -> DataFrame:
@@ -53,54 +53,22 @@ def watermarked_totals(gated: DataFrame, delay_ms: int = 2 * 3600 * 1000) -> Dat
     return kept.groupBy(*TOTAL_KEY).agg(F.count(F.lit(1)).alias("click_count"))
 
 
-def publish_watermarked_batch(root: str, delay_ms: int):
-    """foreachBatch body over the gate's output (all valid clicks, flagged)."""
-    clock_root, totals_root = f"{root}/clock", f"{root}/totals"
-
-    def publish(rows: DataFrame, batch_id: int) -> None:
+def publish_watermarked(root: str, delay_ms: int = 2 * 3600 * 1000):
+    """A publisher for the stream job that keeps watermarked totals below ``root``."""
+    def publish(rows: DataFrame, version: int) -> None:
         spark = rows.sparkSession
-        clock = (read_versions(spark, clock_root, CLOCK_SCHEMA)
-                 .where(F.col("version") < batch_id)
-                 .orderBy(F.col("version").desc()).limit(1).drop("version", "attempt"))
-        per_batch = rows.groupBy("batch").agg(F.max("ts").alias("max_ts"))
-        # Earlier micro-batches enter as two pseudo rule batches: everything
-        # before the last rule batch seen, and that batch itself.
-        prior = (clock.select((F.col("last_batch") - 1).alias("batch"), F.col("max_before").alias("max_ts"))
-                 .unionByName(clock.select(F.col("last_batch").alias("batch"),
-                                           F.col("max_at_last").alias("max_ts"))))
-        merged = prior.unionByName(per_batch).groupBy("batch").agg(F.max("max_ts").alias("max_ts"))
-        marks = batch_watermarks(merged, delay_ms)
-        kept = keep_open_days(rows.where(F.col("admitted")), marks)
-        delta = kept.groupBy(*TOTAL_KEY).agg(F.count(F.lit(1)).alias("n"))
-        days = [r["day"] for r in delta.select("day").distinct().collect()]
-        if days:
-            before = latest_by_key(read_versions(spark, totals_root, TOTALS_SCHEMA, "day", days)
-                                   .where(F.col("version") < batch_id),
-                                   TOTAL_KEY, ["click_count"])
-            updated = (delta.join(before, TOTAL_KEY, "left")
-                       .select(*TOTAL_KEY, (F.coalesce(F.col("click_count"), F.lit(0)) + F.col("n"))
-                               .cast("long").alias("click_count")))
-            publish_version(updated, totals_root, batch_id, partition_by=["day"])
-        # The clock is one row: the newest rule batch and two maxima.
-        last_batch = merged.agg(F.max("batch")).first()[0]
-        if last_batch is not None:
-            new_clock = merged.agg(
-                F.lit(last_batch).cast("long").alias("last_batch"),
-                F.max(F.when(F.col("batch") < last_batch, F.col("max_ts"))).alias("max_before"),
-                F.max(F.when(F.col("batch") == last_batch, F.col("max_ts"))).alias("max_at_last"))
-            publish_version(new_clock, clock_root, batch_id)
-
+        # Earlier micro-batches enter as the newest of their rule batches, with the
+        # largest click time so far.  Batches are decided in order, so it comes first.
+        clocks = committed_versions(spark, f"{root}/clock", version)
+        prior = read_paths(spark, [clocks[max(clocks)]] if clocks else [], CLOCK_SCHEMA)
+        per_batch = prior.unionByName(rows.groupBy("batch").agg(F.max("ts").alias("max_ts")))
+        publish_version(per_batch.agg(F.max("batch").alias("batch"), F.max("max_ts").alias("max_ts"))
+                        .where("batch IS NOT NULL"), f"{root}/clock", version)
+        kept = keep_open_days(rows.where("admitted"), batch_watermarks(per_batch, delay_ms))
+        publish_totals(kept, f"{root}/totals", version)
     return publish
 
 
-def start_watermarked(gated_stream: DataFrame, root: str, checkpoint: str, delay_ms: int,
-                      trigger: dict | None = None):
-    """Start the watermarked totals query over the gate's output stream."""
-    trigger = trigger or {"availableNow": True}
-    return (gated_stream.writeStream.foreachBatch(publish_watermarked_batch(root, delay_ms))
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
-
-
 def final_watermarked_totals(spark: SparkSession, root: str) -> DataFrame:
     """The newest published watermarked total of every key."""
-    return latest_by_key(read_versions(spark, f"{root}/totals", TOTALS_SCHEMA), TOTAL_KEY, ["click_count"])
+    return read_current(spark, f"{root}/totals", TOTALS_SCHEMA, TOTAL_KEY)

@@ -1,9 +1,8 @@
-"""Properties: the blacklist rule under random inputs and batch cuts, partition independence, sums."""
+"""Properties: the blacklist rule under random inputs, partition independence, sums."""
 
 import datetime as dt
 import os
 
-import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from mallpulse import schemas
 from mallpulse.operators import blacklist
 from mallpulse.plans import ads, offline
-from mallpulse.streaming.gate import decide_user
 
 from .test_edge_cases import sequential_replay
 
@@ -39,32 +37,6 @@ def test_closed_form_equals_replay(spark, rows, threshold):
     assert got_bans == banned and got == admitted
 
 
-@settings(max_examples=300, deadline=None)
-@given(rows=st.lists(CLICK, min_size=1, max_size=60), threshold=st.integers(1, 6),
-       cuts=st.lists(st.integers(0, 7), max_size=4))
-def test_gate_equals_replay_under_any_micro_batch_cut(rows, threshold, cuts):
-    """Feeding one user's clicks in micro-batches cut anywhere gives the rule's answer."""
-    rows = sorted(rows, key=lambda r: r[0])
-    keyed = [(b, day, "u", ad, i) for i, (b, day, _, ad) in enumerate(rows)]
-    banned, admitted, counters = sequential_replay(keyed, threshold)
-    frame = pd.DataFrame({
-        "topic_partition": 0, "log_offset": range(len(rows)),
-        "batch": [r[0] for r in rows], "ts": 0, "day": [r[1] for r in rows], "area": "N", "city": "X",
-        "user_id": "u", "ad_id": [r[3] for r in rows]})
-    bounds = sorted(set(cuts))
-    ban, state, got = None, {}, set()
-    start = 0
-    for edge in bounds + [None]:
-        part = frame[(frame["batch"] >= start) & ((frame["batch"] < edge) if edge is not None else True)]
-        start = edge if edge is not None else start
-        if len(part):
-            out, ban, state = decide_user(part.copy(), ban, state, threshold)
-            got |= set(out.loc[out["admitted"], "log_offset"].tolist())
-    assert got == admitted
-    assert ban == banned.get("u")
-    assert {tuple(k.split("\u0001")): v for k, v in state.items()} == {(d, a): n for (d, _, a), n in counters.items()}
-
-
 def test_results_do_not_depend_on_partitioning(spark, test_data_dir):
     data = os.path.join(test_data_dir, "odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")

@@ -3,13 +3,15 @@
 import datetime as dt
 import os
 import tempfile
-
+from collections import Counter
+from random import Random
 
 from mallpulse import schemas
 from mallpulse.sources import adlog
+from mallpulse.sources.kvstore import publish_changes, read_current
 from mallpulse.streaming import listed, realtime, watermark
 
-from .test_edge_cases import BAN_BATCHES
+from .test_edge_cases import BAN_BATCHES, sequential_replay
 
 D1, D2 = "2026-01-01", "2026-01-02"
 DAY_START_MS = {"d1": 1_767_225_600_000, "d2": 1_767_312_000_000}
@@ -41,9 +43,9 @@ def write_batch(spark, src, batch):
     spark.createDataFrame(batch_records(batch), schemas.ADS_LOG).coalesce(1).write.parquet(f"{src}/b{batch:03d}")
 
 
-def run(spark, src, layout, threshold=3):
+def run(spark, src, layout, threshold=3, ended=True):
     records = adlog.read_records_stream(spark, f"{src}/b*/*.parquet", max_files_per_trigger=1)
-    realtime.run_ads_job(spark, records, layout, threshold=threshold)
+    realtime.run_ads_job(spark, records, layout, realtime.AdsRules(threshold), ended=ended)
 
 
 EXPECTED_TOTALS = {(D1, "a1"): 7, (D1, "a2"): 3, (D2, "a1"): 2}
@@ -79,7 +81,7 @@ def test_stream_restart_between_batches(spark):
         layout = realtime.AdsJobLayout(os.path.join(work, "job"))
         for b in range(stop_after):
             write_batch(spark, src, b)
-        run(spark, src, layout)
+        run(spark, src, layout, ended=False)
         for b in range(stop_after, 5):
             write_batch(spark, src, b)
         run(spark, src, layout)
@@ -93,7 +95,7 @@ def test_replayed_batch_changes_nothing(spark):
         write_batch(spark, src, b)
     layout = realtime.AdsJobLayout(os.path.join(work, "job"))
     run(spark, src, layout)
-    for query in ("gate", "totals", "counters"):
+    for query in ("records", "gate"):
         commits = os.path.join(layout.checkpoint(query), "commits")
         last = max(int(f) for f in os.listdir(commits) if f.isdigit())
         os.remove(os.path.join(commits, str(last)))
@@ -137,10 +139,8 @@ def test_watermark_closes_days(spark):
     recs = spark.createDataFrame(rows, schemas.ADS_LOG)
     recs.coalesce(1).write.parquet(f"{work}/topic/b000")
     layout = realtime.AdsJobLayout(os.path.join(work, "job"))
-    realtime.run_ads_job(spark, adlog.read_records_stream(spark, f"{work}/topic/b*/*.parquet"), layout)
-    q = watermark.start_watermarked(realtime.read_gated_stream(spark, layout), layout.path("wm"),
-                                    layout.checkpoint("wm"), 2 * 3600 * 1000)
-    q.awaitTermination()
+    rules = realtime.AdsRules(also=(watermark.publish_watermarked(layout.path("wm"), 2 * 3600 * 1000),))
+    realtime.run_ads_job(spark, adlog.read_records_stream(spark, f"{work}/topic/b*/*.parquet"), layout, rules)
     got = {(r["day"], r["click_count"]) for r in watermark.final_watermarked_totals(spark, layout.path("wm")).collect()}
     assert got == {(D1, 1), (D2, 2)}
     # Without the watermark the late click counts.
@@ -149,34 +149,93 @@ def test_watermark_closes_days(spark):
 
 
 def test_continuous_queries_run_together(spark):
-    """With a processing-time trigger the four queries run side by side on a growing topic."""
-    import time
-
+    """With a processing-time trigger both queries run side by side on a growing topic."""
     work = tempfile.mkdtemp(prefix="continuous-")
     src = os.path.join(work, "topic")
     layout = realtime.AdsJobLayout(os.path.join(work, "job"))
     write_batch(spark, src, 0)
     records = adlog.read_records_stream(spark, f"{src}/b*/*.parquet", max_files_per_trigger=1)
-    queries = realtime.run_ads_job(spark, records, layout, threshold=3,
-                                   trigger={"processingTime": "1 second"}, wait=False)
+    rules = realtime.AdsRules(3)
+    queries = realtime.run_ads_job(spark, records, layout, rules, trigger={"processingTime": "1 second"}, wait=False)
     try:
         for b in range(1, 5):
-            time.sleep(2)
             write_batch(spark, src, b)
-        deadline = time.time() + 120
-        while time.time() < deadline:
             for q in queries:
                 q.processAllAvailable()
-            try:
-                if {(r["day"], r["ad_id"]): r["click_count"]
-                        for r in realtime.final_totals(spark, layout).collect()} == EXPECTED_TOTALS:
-                    break
-            except Exception:
-                pass
-            time.sleep(1)
-        for q in queries:
-            q.processAllAvailable()
     finally:
         for q in queries:
             q.stop()
+    realtime.end_topic(spark, layout, rules)
     check_outputs(spark, layout)
+
+
+def deliver(spark, layout, rules, micro_batches):
+    """Feed lists of (partition, rule batch, day, user, ad) to the gate, one micro-batch each, then end the topic."""
+    offset = 0
+    for version, rows in enumerate(micro_batches):
+        data = []
+        for partition, batch, day, user, ad in rows:
+            data.append((partition, offset, batch, 0, day, "N", "X", user, ad, None, True))
+            offset += 1
+        realtime.process_batch(spark.createDataFrame(data, realtime.ARRIVAL_SCHEMA), 2 * version, layout, rules)
+    realtime.end_topic(spark, layout, rules)
+
+
+def admitted_per_batch(spark, layout):
+    return dict(Counter(r["batch"] for r in realtime.admitted_table(spark, layout).collect()))
+
+
+def test_a_lagging_partition_does_not_change_bans(spark):
+    """Partition 1 delivers batches 1 to 3 only after partition 0 has; the ban still follows batch 2."""
+    layout = realtime.AdsJobLayout(tempfile.mkdtemp(prefix="lag-"))
+    micro_batches = [[(p, b, D1, "u", "a")] for p in (0, 1) for b in (1, 2, 3)]
+    deliver(spark, layout, realtime.AdsRules(4, partitions=2), micro_batches)
+    assert [tuple(r) for r in realtime.final_bans(spark, layout).collect()] == [("u", 2)]
+    assert admitted_per_batch(spark, layout) == {1: 2, 2: 2}
+
+
+def test_random_deliveries_equal_the_replay(spark):
+    """However partitions lag and micro-batches are cut, the outputs are those of the rule run batch by batch."""
+    for seed in range(2):
+        random = Random(seed)
+        logs = [sorted(((p, random.randrange(6), random.choice([D1, D2, None]), random.choice("uvw"),
+                         random.choice("ab")) for _ in range(20)), key=lambda click: click[1]) for p in range(3)]
+        keyed = [(b, day, user, ad, i) for i, (_, b, day, user, ad) in enumerate(sum(logs, []))]
+        banned, admitted, counters = sequential_replay(keyed, 4)
+        micro_batches = []
+        while any(logs):
+            cuts = [random.randrange(len(log) + 1) for log in logs]
+            micro_batches.append(sum((log[:cut] for log, cut in zip(logs, cuts)), []))
+            logs = [log[cut:] for log, cut in zip(logs, cuts)]
+        layout = realtime.AdsJobLayout(tempfile.mkdtemp(prefix="random-"))
+        deliver(spark, layout, realtime.AdsRules(4, partitions=3), micro_batches)
+        assert {r["user_id"]: r["ban_batch"] for r in realtime.final_bans(spark, layout).collect()} == banned
+        assert realtime.admitted_table(spark, layout).count() == len(admitted)
+        assert {(r["day"], r["user_id"], r["ad_id"]): r["click_count"]
+                for r in realtime.final_counters(spark, layout).collect()} == counters
+
+
+def test_outside_bans_act_from_the_next_micro_batch(spark):
+    listed = []
+    rules = realtime.AdsRules(listed=lambda s: s.createDataFrame(listed, "user_id string"))
+    layout = realtime.AdsJobLayout(tempfile.mkdtemp(prefix="outside-"))
+    for version, batch in enumerate((1, 2, 3)):
+        rows = [(0, batch, batch, 0, D1, "N", "X", "u", "a", None, True)]
+        realtime.process_batch(spark.createDataFrame(rows, realtime.ARRIVAL_SCHEMA), 2 * version, layout, rules)
+        if batch == 2:  # batch 1 is decided by now
+            listed.append(("u",))
+    realtime.end_topic(spark, layout, rules)
+    assert admitted_per_batch(spark, layout) == {1: 1}
+    assert [tuple(r) for r in realtime.final_bans(spark, layout).collect()] == [("u", None)]
+
+
+def test_reading_a_store_does_not_slow_down_with_its_age(spark):
+    root, schema = tempfile.mkdtemp(prefix="age-"), "k bigint, v bigint"
+    read = {}
+    for version in range(13):
+        changed = spark.createDataFrame([(version % 3, version)], schema)
+        publish_changes(changed, root, version, schema, ["k"], full_copy_every=4)
+        now = read_current(spark, root, schema, ["k"])
+        read[version] = len({os.path.dirname(f) for f in now.inputFiles()})
+    assert {r["k"]: r["v"] for r in now.collect()} == {0: 12, 1: 10, 2: 11}
+    assert max(read.values()) <= 4
