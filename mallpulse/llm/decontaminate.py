@@ -12,6 +12,7 @@ different.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
@@ -29,6 +30,8 @@ from mallpulse.session import materialize
 UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles mg g kg lb lbs pound pounds ounce ounces ton tons
     ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years
     km/h mph percent % dollar dollars euro euros cent cents degree degrees watt watts volt volts""".split())
+#: Words of an item in a row that are a benchmark passage, however small a part of the item they are.
+PASSAGE = 20
 #: Benchmark words looked up in one pass over the documents; more take more passes.
 BLOCK_WORDS = 4_000_000
 
@@ -88,15 +91,15 @@ class Templates:
             sieves[size][np.fromiter(keys, np.uint64, len(keys)) >> np.uint64(42)] = True
         return sieves
 
-    def matches(self, words: list[bytes]) -> dict[int, float]:
-        """The share of each item's windows that a document holds, by item number."""
+    def matches(self, words: list[bytes]) -> dict[int, tuple[float, int]]:
+        """By item number, the share of its windows that a document holds and the length of the longest passage."""
         hashes, seen = canonical(words, self.table), defaultdict(list)
         for size, sieve in self.sieves.items():
             keys = window_hashes(hashes, size)
             for at in np.flatnonzero(sieve[keys >> np.uint64(42)]).tolist():
                 for number, place in self.places[size].get(int(keys[at]), ()):
                     seen[number].append((place, at, size))
-        return {number: self._consistent(number, places, words, hashes) for number, places in seen.items()}
+        return {number: (self._consistent(number, places, words, hashes), self._longest_passage(number, places, words, hashes)) for number, places in seen.items()}
 
     def _consistent(self, number: int, places: list[tuple[int, int, int]], words: list[bytes], hashes: np.ndarray) -> float:
         item = self.items[number][1]
@@ -110,9 +113,39 @@ class Templates:
                 held.add(place)
         return len(set().union(*(held for _, _, held in copies.values()))) / max(1, len(item) - self.window + 1)
 
+    def _longest_passage(self, number: int, places: list[tuple[int, int, int]], words: list[bytes], hashes: np.ndarray) -> int:
+        """Words in the longest run of consecutive windows throughout which placeholders stand for the same things.
 
-def find_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.5) -> DataFrame:
-    """(doc_id, item_id, share) for each document and item of which it holds at least ``share`` of all windows.
+        At least half of a passage has to be the same words in both texts: a row
+        of numbers is no passage of any other row of numbers.
+        """
+        item, longest = self.items[number][1], 0
+        copies: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for place, at, size in sorted(places):
+            copies[at - place].append((place, size))
+        for shift, held in copies.items():
+            start = stop = 0
+            same: list[int] = []
+            last: dict[int, tuple[int, int]] = {}
+            for place, size in held:
+                if place > stop:
+                    start = stop = place
+                for k in range(stop, place + size):
+                    theirs, ours = self.table[item[k]] >> 4, self.table[words[k + shift]] >> 4
+                    if hashes[k + shift] in (_NAME_HASH, _NUMBER_HASH, _UNIT_HASH):
+                        value, before = last.get(theirs, (ours, k))
+                        if value != ours:
+                            start = max(start, before + 1)
+                        last[theirs] = ours, k
+                    if theirs == ours:
+                        same.append(k)
+                    longest = max(longest, min(k + 1 - start, 2 * (len(same) - bisect_left(same, start))))
+                stop = place + size
+        return longest
+
+
+def find_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.5, passage: int = PASSAGE) -> DataFrame:
+    """(doc_id, item_id, share) for each document and item of which it holds at least ``share`` of all windows or ``passage`` words in a row.
 
     Each input row is judged by itself; repeated rows give repeated results, rows
     with a null id a null id.  Null or empty texts and items match nothing.
@@ -133,7 +166,7 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, sh
             known = templates.value
             for batch in batches:
                 found = [(row, known.items[number][0], held) for row, text in enumerate(batch["text"].to_pylist())
-                         for number, held in known.matches(text.split()).items() if held >= share]
+                         for number, (held, longest) in known.matches(text.split()).items() if held >= share or longest >= passage]
                 rows, numbers, held = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int64()), pa.array(held, pa.float64())],
                                                  names=["doc_id", "item_id", "share"])
