@@ -5,8 +5,8 @@ sentence) and a unit after a number become typed placeholders, other words lose
 case and punctuation.  Windows of the canonical words of benchmark items are
 looked up by hash in every document.  A match counts only if its placeholders
 stand for the same things throughout: wherever the item repeats a value, the
-document must repeat the value it put there, and different values stay
-different.
+document must repeat the value it put there.  Two values of an item may meet in
+one, as exchanged numbers do by chance.
 """
 
 from __future__ import annotations
@@ -103,15 +103,15 @@ class Templates:
 
     def _consistent(self, number: int, places: list[tuple[int, int, int]], words: list[bytes], hashes: np.ndarray) -> float:
         item = self.items[number][1]
-        copies: dict[int, tuple[dict, dict, set]] = defaultdict(lambda: ({}, {}, set()))
+        copies: dict[int, tuple[dict, set]] = defaultdict(lambda: ({}, set()))
         for place, at, size in sorted(places):
-            there, back, held = copies[at - place]
+            there, held = copies[at - place]
             slots = [(item[place + k], words[at + k]) for k in range(size) if hashes[at + k] in (_NAME_HASH, _NUMBER_HASH, _UNIT_HASH)]
-            if all(there.get(a, b) == b and back.get(b, a) == a for a, b in slots):
-                there.update(slots)
-                back.update((b, a) for a, b in slots)
+            values = dict(slots)
+            if all(there.get(a, b) == b == values[a] for a, b in slots):
+                there.update(values)
                 held.add(place)
-        return len(set().union(*(held for _, _, held in copies.values()))) / max(1, len(item) - self.window + 1)
+        return len(set().union(*(held for _, held in copies.values()))) / max(1, len(item) - self.window + 1)
 
     def _longest_passage(self, number: int, places: list[tuple[int, int, int]], words: list[bytes], hashes: np.ndarray) -> int:
         """Words in the longest run of consecutive windows throughout which placeholders stand for the same things.
