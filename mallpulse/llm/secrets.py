@@ -2,8 +2,9 @@
 
 Patterns find candidates.  Each candidate's value is then counted over the whole
 corpus: in how many repositories it stands and how many owners these have.  A
-value that many owners hold is a widely copied example.  One that only a few
-hold and that looks random is taken for a live credential.
+value that several owners hold in more than a handful of repositories is a
+widely copied example, and so is one in very many repositories, whoever owns
+them.  Any other that looks random is taken for a live credential.
 
 Everything is built from Spark SQL functions.  Those give matches but no
 positions, so a match's place is the summed length of the pieces before it:
@@ -31,6 +32,9 @@ KINDS = [*PATTERNS, "live"]
 #: Kinds that are reported as they stand; an opaque word counts only once it is found to be live.
 BASE = ("assign", "access", "hex")
 
+#: A value in no more repositories than the first is never an example; one in more than the second always is.
+FEW_REPOSITORIES, MANY_REPOSITORIES = 5, 100
+
 _SPAN = "array<struct<start:int,kind:int,stop:int,value:string>>"
 
 
@@ -70,14 +74,17 @@ def add_live_spans(found: DataFrame, repository: str, owner: str, max_owners: in
 
     ``repository`` and ``owner`` name the columns to count.  Each value counts
     once for a repository; a null owner or repository counts as one of its own.
-    A value that a third of all rows share is summed up before it is moved.
+    Up to ``max_owners`` owners may hold a live one in ``MANY_REPOSITORIES``, more
+    owners in ``FEW_REPOSITORIES``.  A value that a third of all rows share is
+    summed up before it is moved.
     """
     rows = materialize(found.withColumn("row_number", F.monotonically_increasing_id()), "candidates")
     each = (rows.select("row_number", F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.explode("spans").alias("span"))
             .where(_looks_random(F.col("span.value"))).withColumn("digest", F.sha2("span.value", 256)))
     owners = (each.groupBy("digest", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    live = (each.join(owners.where(F.col("owners") <= max_owners), "digest").groupBy("row_number")
+    few = (F.col("repositories") <= FEW_REPOSITORIES) | (F.col("owners") <= max_owners) & (F.col("repositories") <= MANY_REPOSITORIES)
+    live = (each.join(owners.where(few), "digest").groupBy("row_number")
             .agg(F.array_sort(F.collect_set(F.struct((F.col("span.stop") - F.length("span.value")).alias("start"), "span.stop"))).alias("live")))
     return (rows.join(live, "row_number", "left").drop("row_number")
             .withColumn("live", F.coalesce("live", F.array().cast("array<struct<start:int,stop:int>>"))))
