@@ -32,6 +32,12 @@ KINDS = [*PATTERNS, "live"]
 #: Kinds that are reported as they stand; an opaque word counts only once it is found to be live.
 BASE = ("assign", "access", "hex")
 
+#: Pairs of letters that make up six sevenths of English text; among random letters they are a fifth.
+USUAL_PAIRS = """ab ac ad ai al am an ar as at au be bj bl bu ca ce ch ci ck cl co ct cu da de di do ea ec ed ee ef ei el em en ep er es et ex fi fo fr
+    ge ha he hi ho hr ht ia ib ic ie if ig il im in io is it iv je la le li ll lo lu ly ma me mo mp na nc nd ne ng no ns nt ob od om on op or os ot ou ov
+    pa pe pl po pr pt qu ra re ri rm ro rr rs rt ry sc se si so sp ss st su ta te th ti to tr ts tt ty ue ul um un ur us ut va ve wh wi wo yo""".split()
+#: Values with a larger share of usual pairs are words.  Of twelve random letters, one value in a hundred has it.
+USUAL_SHARE = 0.55
 #: A value in no more repositories than the first is never an example; one in more than the second always is.
 FEW_REPOSITORIES, MANY_REPOSITORIES = 5, 100
 
@@ -64,9 +70,23 @@ def has_candidates(text: Column) -> Column:
     return F.coalesce(reduce(Column.__or__, (text.rlike(pattern) for pattern, _, _ in PATTERNS.values())), F.lit(False))
 
 
-def _looks_random(value: Column) -> Column:
-    """Letters and digits mixed, with at least eight different characters."""
-    return value.rlike("[A-Za-z]") & value.rlike("[0-9]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
+def _is_varied(value: Column) -> Column:
+    """At least eight different characters."""
+    return F.size(F.array_distinct(F.split(value, ""))) >= 8
+
+
+def _looks_random(span: Column) -> Column:
+    """Whether a span's varied value is no word or name.
+
+    Letters mixed with digits are none, nor is an access id.  Other assigned
+    values are judged by their pairs of letters.  So are opaque words, which also
+    need a capital after a small letter: long words of rarer languages have none.
+    """
+    value, low = span["value"], F.lower(span["value"])
+    usual = F.regexp_count(low, F.lit(f"(?={'|'.join(USUAL_PAIRS)})"))
+    unusual = usual <= USUAL_SHARE * F.regexp_count(low, F.lit("(?=[a-z][a-z])"))
+    return (value.rlike("[A-Za-z]") & value.rlike("[0-9]") | (span["kind"] == KINDS.index("access"))
+            | unusual & ((span["kind"] == KINDS.index("assign")) | (span["kind"] == KINDS.index("opaque")) & value.rlike("[a-z][A-Z]")))
 
 
 def add_live_spans(found: DataFrame, repository: str, owner: str, max_owners: int = 2) -> DataFrame:
@@ -80,11 +100,12 @@ def add_live_spans(found: DataFrame, repository: str, owner: str, max_owners: in
     """
     rows = materialize(found.withColumn("row_number", F.monotonically_increasing_id()), "candidates")
     each = (rows.select("row_number", F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.explode("spans").alias("span"))
-            .where(_looks_random(F.col("span.value"))).withColumn("digest", F.sha2("span.value", 256)))
-    owners = (each.groupBy("digest", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
-              .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+            .where(_is_varied(F.col("span.value"))).withColumn("digest", F.sha2("span.value", 256)).withColumn("random", _looks_random(F.col("span"))))
+    owners = (each.groupBy("digest", "owner", "repository").agg(F.max("random").alias("random"))
+              .groupBy("digest", "owner").agg(F.count("*").alias("repositories"), F.max("random").alias("random"))
+              .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), F.max("random").alias("random")).where("random").drop("random"))
     few = (F.col("repositories") <= FEW_REPOSITORIES) | (F.col("owners") <= max_owners) & (F.col("repositories") <= MANY_REPOSITORIES)
-    live = (each.join(owners.where(few), "digest").groupBy("row_number")
+    live = (each.drop("random").join(owners.where(few), "digest").groupBy("row_number")
             .agg(F.array_sort(F.collect_set(F.struct((F.col("span.stop") - F.length("span.value")).alias("start"), "span.stop"))).alias("live")))
     return (rows.join(live, "row_number", "left").drop("row_number")
             .withColumn("live", F.coalesce("live", F.array().cast("array<struct<start:int,stop:int>>"))))
