@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallpulse.llm import bpe, decontaminate, language, licenses, quality, secrets, simhash, substrings, tokencounts, topk
+from mallpulse.llm import bpe, centroids, decontaminate, filteraudit, language, licenses, mixing, quality, secrets, simhash, substrings, tokencounts, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,19 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
     return topk.top_k(_table(spark, data_dir, "embeddings"), every=20, k=20, factor=64.0)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its source's target in words and the words that the mix takes of it, copies counted."""
+    mixed = mixing.mix_sources(_table(spark, data_dir, "documents"), weights=(1, 2, 3), most=3)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five corpus filters remove from each source, in every order."""
+    return filteraudit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector after ten rounds of k-means with eight centroids."""
+    return centroids.cluster(_table(spark, data_dir, "embeddings"), size=64, factor=1024, k=8, rounds=10, seed=3)
