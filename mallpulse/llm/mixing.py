@@ -85,17 +85,23 @@ def draw_balanced(sizes: np.ndarray, chances: np.ndarray, random: np.random.Gene
 
 
 def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """The open chances rounded; then single documents change sides while that brings the number of words nearer to the expected one."""
-    drawn = np.round(chances)
-    missing = sizes @ (chances - drawn)
-    while len(sizes):
-        after = np.abs(missing - sizes * (1 - 2 * drawn))
-        best = after.argmin()
-        if after[best] >= abs(missing):
-            break
-        missing -= sizes[best] * (1 - 2 * drawn[best])
-        drawn[best] = 1 - drawn[best]
-    return drawn
+    """The open chances rounded.  Then, while that brings the words nearer to their expected number, a document goes in, out, or in for another."""
+    missing = sizes @ (chances - np.round(chances))
+    nobody = len(sizes)  # stands for no document, on both sides
+    sizes, drawn = np.append(sizes, 0), np.append(np.round(chances), 0)
+    while True:
+        outside = np.append(np.flatnonzero(drawn[:nobody] == 0), nobody)
+        inside = np.append(np.flatnonzero(drawn[:nobody] == 1), nobody)
+        outside = outside[np.argsort(sizes[outside], kind="stable")]
+        wanted = missing + sizes[inside]
+        place = np.searchsorted(sizes[outside], wanted)
+        near = outside[np.clip([place - 1, place], 0, len(outside) - 1)]
+        left = np.abs(wanted - sizes[near])
+        side, old = np.unravel_index(left.argmin(), left.shape)
+        if left[side, old] >= abs(missing) - _EPS:
+            return drawn[:nobody]
+        missing = wanted[old] - sizes[near[side, old]]
+        drawn[near[side, old]], drawn[inside[old]] = 1, 0
 
 
 def _draw_group(rows: pa.Table) -> pa.Table:
