@@ -18,12 +18,11 @@ import codecs
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
 from mallpulse.llm.tokencounts import read_vocabulary
@@ -39,12 +38,16 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _INSIDE = -1
 #: Rows that leave a worker together.
 _ROWS = 256
+#: Entries of the tables that a worker learns, each of a few hundred bytes at most.
+_STATES, _PIECES, _LONGEST_PIECE = 100_000, 400_000, 64
+#: Bytes that the decoder takes at once.
+_PART = 2 ** 16
 
 
 class Transducer:
     """Encodes pieces as a rank file's merges do.  Holds at most ``max_states`` states, then starts afresh."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 250_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = _STATES):
         self.ranks, self.max_states = ranks, max_states
         self.bytes_of = {rank: piece for piece, rank in ranks.items()}
         self.starts = {piece[:n] for piece in ranks for n in range(1, len(piece))}
@@ -156,8 +159,9 @@ class RankTable(dict):
 
     @cached_property
     def pieces(self) -> WordTable:
+        """The token ids of a piece of text, as the bytes of 32-bit integers."""
         transducer = Transducer(self)
-        return WordTable(lambda piece: transducer.encode(piece.encode()))
+        return WordTable(lambda piece: np.array(transducer.encode(piece.encode()), np.int32).tobytes(), _PIECES, _LONGEST_PIECE)
 
     @cached_property
     def by_id(self) -> pa.Array:
@@ -186,20 +190,39 @@ def decode_stream(ids: Iterable[int], bytes_of: dict[int, bytes]) -> Iterator[st
     return characters(map(bytes_of.__getitem__, ids))
 
 
-def _ranks(spark: SparkSession, rank_path: str | None):
-    path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return spark.sparkContext.broadcast(RankTable(read_vocabulary(path)))
+def _encode(texts: pa.Array, ranks: RankTable) -> pa.Array:
+    tokens, pieces = ranks.pieces.__getitem__, regex.compile(SPLIT_PATTERN).findall
+    found = [np.frombuffer(b"".join(map(tokens, pieces(t or ""))), np.int32) for t in texts.to_pylist()]
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
+
+
+def _decode(ids: pa.Array, ranks: RankTable) -> pa.Array:
+    pieces = ranks.by_id.take(ids.flatten())  # side by side in one buffer
+    _, ends, data = pieces.buffers()
+    ends, data = np.frombuffer(ends, np.int32), memoryview(data or b"")
+    rows = ends[np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])].tolist()
+    return pa.array(["".join(characters(bytes(data[at:min(at + _PART, b)]) for at in range(a, b, _PART))) for a, b in zip(rows, rows[1:])], pa.string())
+
+
+#: What each step makes: (source column, new column, its type, function).
+_ENCODING = ("text", "ids", "array<int>", _encode)
+_DECODING = ("ids", "decoded", "string", _decode)
 
 
-def _with_column(rows: DataFrame, name: str, kind: str, compute) -> DataFrame:
-    """``rows`` with a column that ``compute`` makes from record batches; few rows at a time, as one may hold a book."""
-    rows = rows.drop(name)
+def _with_columns(rows: DataFrame, rank_path: str | None, *steps: tuple) -> DataFrame:
+    """``rows`` with the columns that ``steps`` make in one worker; few rows at a time, as one may hold a book."""
+    path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks = rows.sparkSession.sparkContext.broadcast(RankTable(read_vocabulary(path)))
+    rows = rows.drop(*[name for _, name, _, _ in steps])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(at, _ROWS) for at in range(0, batch.num_rows, _ROWS)):
-                yield pa.RecordBatch.from_arrays([*part.columns, compute(part)], names=[*part.schema.names, name])
-    return rows.mapInArrow(add, StructType([*rows.schema.fields, StructField(name, DataType.fromDDL(kind))]))
+            for at in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(at, _ROWS)
+                for source, name, _, compute in steps:
+                    part = part.append_column(name, compute(part[source], ranks.value))
+                yield part
+    return rows.mapInArrow(add, StructType([*rows.schema.fields, *(StructField(name, DataType.fromDDL(kind)) for _, name, kind, _ in steps)]))
 
 
 def encode_texts(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
@@ -209,25 +232,17 @@ def encode_texts(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     tokens.  A null or empty text has no ids.  ``rank_path`` defaults to the
     multilingual file in the folder that TOKENIZER_DIR names.
     """
-    ranks = _ranks(docs.sparkSession, rank_path)
-
-    def encode(batch: pa.RecordBatch) -> pa.Array:
-        tokens, pieces = ranks.value.pieces.__getitem__, regex.compile(SPLIT_PATTERN).findall
-        found = [np.fromiter(chain.from_iterable(map(tokens, pieces(t or ""))), np.int32) for t in batch["text"].to_pylist()]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
-
-    return _with_column(docs, "ids", "array<int>", encode)
+    return _with_columns(docs, rank_path, _ENCODING)
 
 
 def decode_ids(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:
     """The input with a column ``decoded`` (string) made from ``ids``; null ids decode to an empty text."""
-    ranks = _ranks(encoded.sparkSession, rank_path)
+    return _with_columns(encoded, rank_path, _DECODING)
 
-    def decode(batch: pa.RecordBatch) -> pa.Array:
-        pieces = ranks.value.by_id.take(batch["ids"].flatten())  # side by side in one buffer
-        _, ends, data = pieces.buffers()
-        ends, data = np.frombuffer(ends, np.int32), memoryview(data or b"")
-        rows = np.cumsum([0, *(n or 0 for n in batch["ids"].value_lengths().to_pylist())])
-        return pa.array(["".join(characters([bytes(data[ends[a]:ends[b]])])) for a, b in zip(rows, rows[1:])], pa.string())
 
-    return _with_column(encoded, "decoded", "string", decode)
+def encode_and_decode(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
+    """The input with both columns: ``ids`` as from :func:`encode_texts`, and ``decoded``, the text that they give again.
+
+    One worker does both, with one copy of the ranks.
+    """
+    return _with_columns(docs, rank_path, _ENCODING, _DECODING)

@@ -35,8 +35,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
-    encoded = bpe.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "ids")
-    return bpe.decode_ids(encoded).select(
+    return bpe.encode_and_decode(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

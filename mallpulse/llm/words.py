@@ -17,16 +17,21 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordTable(dict):
-    """A bounded memo from word to a value computed once per distinct word."""
+    """A bounded memo from word to a value computed once per distinct word.
 
-    def __init__(self, compute, limit: int = TABLE_LIMIT):
+    Words longer than ``longest`` are computed each time, so that the table's bytes are bounded too.
+    """
+
+    def __init__(self, compute, limit: int = TABLE_LIMIT, longest: int | None = None):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.longest = compute, limit, longest
 
     def __missing__(self, word):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = self.compute(word)
+        value = self.compute(word)
+        if self.longest is None or len(word) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = value
         return value
 
 
