@@ -48,7 +48,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, lang, source, ids, intact): every document as byte-level BPE token ids, and whether they decode to its text."""
-    decoded = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "lang", "source", "text")))
+    decoded = bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"))
     return decoded.select("doc_id", "lang", "source", "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
 
 
