@@ -41,7 +41,15 @@ USUAL_SHARE = 0.55
 #: A value in no more repositories than the first is never an example; one in more than the second always is.
 FEW_REPOSITORIES, MANY_REPOSITORIES = 5, 100
 
-_SPAN = "array<struct<start:int,kind:int,stop:int,value:string>>"
+#: Matches whose places are found together.  Each is added to a copy of those before it, so that a long list needs short parts.
+_PART = 128
+#: Code points of text that are masked together, for the same reason.
+_STRETCH = 4096
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used in other lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _spans_of_kind(text: Column, kind: str) -> Column:
@@ -49,6 +57,7 @@ def _spans_of_kind(text: Column, kind: str) -> Column:
     whole, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     pieces = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), value.alias("value"))
+    none = F.array().cast("array<struct<start:int,kind:int,stop:int,value:string>>")
 
     def add(done: Column, piece: Column) -> Column:
         start = done["at"] + F.length(piece["gap"])
@@ -56,9 +65,20 @@ def _spans_of_kind(text: Column, kind: str) -> Column:
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), stop.alias("stop"), piece["value"].alias("value"))
         return F.struct(stop.alias("at"), F.when(F.length(piece["value"]) >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    none = F.array().cast(_SPAN)
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    def move(part: Column, by: Column) -> Column:
+        return F.transform(part["spans"], lambda s: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["stop"] + by).alias("stop"), s["value"].alias("value")))
+
+    def place(pieces: Column) -> Column:
+        """The spans of each part, counted from its start, and the part's length."""
+        return F.transform(F.sequence(F.lit(0), F.size(pieces) - 1, F.lit(_PART)),
+                           lambda at: F.aggregate(F.slice(pieces, at + 1, _PART), F.struct(F.lit(0).alias("at"), none.alias("spans")), add))
+
+    def join(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.array(F.lit(0)), lambda done, part: F.concat(done, F.array(F.element_at(done, -1) + part["at"])),
+                             lambda done: F.slice(done, 1, F.size(done) - 1))
+        return F.flatten(F.zip_with(parts, starts, move))
+
+    return F.when(text.rlike(pattern), _once(_once(pieces, place), join)).otherwise(none)
 
 
 def candidate_spans(text: Column) -> Column:
@@ -89,26 +109,32 @@ def _looks_random(span: Column) -> Column:
             | unusual & ((span["kind"] == KINDS.index("assign")) | (span["kind"] == KINDS.index("opaque")) & value.rlike("[a-z][A-Z]")))
 
 
-def add_live_spans(found: DataFrame, repository: str, owner: str, max_owners: int = 2) -> DataFrame:
-    """``found`` with ``live``, the places (start, stop) of those values in its ``spans`` that are live credentials.
+def live_spans(found: DataFrame, max_owners: int = 2) -> DataFrame:
+    """(row, live) for the rows of ``found`` (row, repository, owner, spans) that hold live credentials.
 
-    ``repository`` and ``owner`` name the columns to count.  Each value counts
-    once for a repository; a null owner or repository counts as one of its own.
-    Up to ``max_owners`` owners may hold a live one in ``MANY_REPOSITORIES``, more
-    owners in ``FEW_REPOSITORIES``.  A value that a third of all rows share is
-    summed up before it is moved.
+    ``live`` maps a stretch of the text, numbered from 0, to the places (start,
+    stop) of the live values in it; one that crosses into the next is in both.  Each
+    value counts once for a repository; a null owner or repository counts as one of
+    its own.  Up to ``max_owners`` owners may hold a live one in
+    ``MANY_REPOSITORIES``, more owners in ``FEW_REPOSITORIES``.  A value that a third
+    of all rows share is summed up before it is moved.
     """
-    rows = materialize(found.withColumn("row_number", F.monotonically_increasing_id()), "candidates")
-    each = (rows.select("row_number", F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.explode("spans").alias("span"))
+    each = (found.select("row", "repository", "owner", F.explode("spans").alias("span"))
             .where(_is_varied(F.col("span.value"))).withColumn("digest", F.sha2("span.value", 256)).withColumn("random", _looks_random(F.col("span"))))
     owners = (each.groupBy("digest", "owner", "repository").agg(F.max("random").alias("random"))
               .groupBy("digest", "owner").agg(F.count("*").alias("repositories"), F.max("random").alias("random"))
               .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), F.max("random").alias("random")).where("random").drop("random"))
     few = (F.col("repositories") <= FEW_REPOSITORIES) | (F.col("owners") <= max_owners) & (F.col("repositories") <= MANY_REPOSITORIES)
-    live = (each.drop("random").join(owners.where(few), "digest").groupBy("row_number")
-            .agg(F.array_sort(F.collect_set(F.struct((F.col("span.stop") - F.length("span.value")).alias("start"), "span.stop"))).alias("live")))
-    return (rows.join(live, "row_number", "left").drop("row_number")
-            .withColumn("live", F.coalesce("live", F.array().cast("array<struct<start:int,stop:int>>"))))
+    place = F.struct((F.col("span.stop") - F.length("span.value")).alias("start"), "span.stop")
+    live = each.join(owners.where(few), "digest").select("row", place.alias("place"))
+    first, last = (F.floor(at / _STRETCH).cast("int") for at in (F.col("place.start"), F.col("place.stop") - 1))
+    return (live.select("row", "place", F.explode(F.sequence(first, last)).alias("stretch"))
+            .groupBy("row", "stretch").agg(F.array_sort(F.collect_set("place")).alias("places"))
+            .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("stretch", "places"))).alias("live")))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), "candidates")
 
 
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
@@ -118,12 +144,15 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     null or empty text has none.  Repeated rows with one repository name count
     once towards ownership.
     """
-    found = docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), candidate_spans(F.coalesce("text", F.lit(""))).alias("spans"))
-    judged = add_live_spans(found, "repository", "owner")
-    base = F.filter("spans", lambda s: s["kind"] < len(BASE))
-    return judged.select("doc_id", F.array_sort(F.concat(
-        F.transform(base, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop"))),
-        F.transform("live", lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index("live")).alias("kind"), s["stop"].alias("stop"))))).alias("spans"))
+    found = _numbered(docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), candidate_spans(F.coalesce("text", F.lit(""))).alias("spans")))
+
+    def as_spans(places: Column, kind) -> Column:
+        return F.transform(places, lambda s: F.struct(s["start"].alias("start"), kind(s).alias("kind"), s["stop"].alias("stop")))
+
+    base = as_spans(F.filter("spans", lambda s: s["kind"] < len(BASE)), lambda s: s["kind"])
+    begun = F.flatten(F.transform(F.map_entries("live"), lambda part: F.filter(part["value"], lambda s: F.floor(s["start"] / _STRETCH) == part["key"])))
+    live = as_spans(begun, lambda s: F.lit(KINDS.index("live")))
+    return found.join(live_spans(found), "row", "left").select("doc_id", F.array_sort(F.when(F.col("live").isNull(), base).otherwise(F.concat(base, live))).alias("spans"))
 
 
 def of_kind(spans: Column, kind: str) -> Column:
@@ -136,18 +165,26 @@ def render_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
 
 
+def _masked(text: Column, live: Column, mark: str) -> Column:
+    """``text`` with one ``mark`` for each run of overlapping ``live`` places; works through short stretches of it."""
+    def cut(stretch: Column, number: Column) -> Column:
+        def add(done: Column, place: Column) -> Column:
+            start, stop = place["start"] - number * _STRETCH, place["stop"] - number * _STRETCH
+            fresh = start >= done["at"]  # not so if it began in the stretch before, where its mark is
+            return F.struct(F.greatest(done["at"], stop).alias("at"),
+                            F.when(fresh, F.concat(done["text"], F.substring(stretch, done["at"] + 1, start - done["at"]), F.lit(mark))).otherwise(done["text"]).alias("text"))
+        places = F.try_element_at(live, number)
+        return F.when(places.isNull(), stretch).otherwise(F.aggregate(
+            places, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add,
+            lambda done: F.concat(done["text"], F.substring(stretch, done["at"] + 1, F.lit(_STRETCH)))))
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRETCH}}}"), F.lit(0)), cut), "")
+
+
 def redact_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every live credential replaced by ``mark``; all rows and columns stay, other texts unchanged."""
     suspect = has_candidates(F.col("text"))
-    found = docs.where(suspect).withColumn("spans", candidate_spans(F.col("text")))
-    text = F.col("text")
-
-    def cut(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"),
-                        F.when(fresh, F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))).otherwise(done["text"]).alias("text"))
-
-    cleaned = F.aggregate("live", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
-                          lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    redacted = add_live_spans(found, repository, owner).withColumn("text", F.when(F.size("live") > 0, cleaned).otherwise(text))
-    return docs.where(~suspect).unionByName(redacted.select(docs.columns))
+    found = _numbered(docs.where(suspect).select(F.struct("*").alias("doc"), F.col(repository).alias("repository"), F.col(owner).alias("owner"),
+                                                 candidate_spans(F.col("text")).alias("spans")))
+    text = F.when(F.col("live").isNull(), F.col("doc.text")).otherwise(_masked(F.col("doc.text"), F.col("live"), mark))
+    redacted = found.join(live_spans(found), "row", "left").select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    return docs.where(~suspect).unionByName(redacted)
