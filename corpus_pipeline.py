@@ -20,25 +20,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return quality.keep_good(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), least=0.3)
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_key``, written once so that it stays the same: ids may be missing or repeated."""
-    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """(row_key, doc): each row of ``docs`` under a unique key, written once so that it stays the same: ids may be missing or repeated."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("doc")), "keyed")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """From each near-duplicate group, one row with the smallest id, or any one where no row has an id."""
-    keyed = with_row_keys(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    groups = simhash.near_duplicates(keyed.select(order.alias("doc_id"), "text"), shingle=4, distance=4)
+    keyed = keyed_rows(docs)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row_key")
+    groups = simhash.near_duplicates(keyed.select(order.alias("doc_id"), "doc.text"), shingle=4, distance=4)
     copies = groups.where("doc_id.row_key <> component_id.row_key").select("doc_id.row_key")
-    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(copies, "row_key", "left_anti").select("doc.*")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    keyed = with_row_keys(docs)
-    found = decontaminate.find_contaminated(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return keyed.join(found.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
+    keyed = keyed_rows(docs)
+    found = decontaminate.find_contaminated(keyed.select(F.col("row_key").alias("doc_id"), "doc.text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return keyed.join(found.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
