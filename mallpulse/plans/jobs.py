@@ -17,7 +17,7 @@ from ..operators import blacklist, categories, regions
 from ..operators.conditions import bounds_from_conditions, parse_conditions
 from ..session import materialize, new_work_dir
 from ..sources import adlog
-from ..sources.kvstore import latest_by_key, publish_next, read_versions
+from ..sources.editions import Edition, Folder, Store, next_version, read_store
 from ..sources.results import RESULTS_DATABASE, append_result, ensure_database, stage
 from ..sources.tables import read_table, replace_table, table_path
 from . import ads
@@ -43,16 +43,17 @@ def offline_category_job(spark: SparkSession, data_dir: str, task_id: str | None
 
     The conditions document gives the cohort; one task id stamps the rows of
     both tables.  The stored top categories (at most n rows) then select the
-    sessions, so the session step reads a small fixed table.
+    sessions, so the session step reads a small fixed table.  Run again with the
+    same ``task_id``, it only stores what is missing.
     """
     task_id = task_id or str(uuid.uuid4())
     bounds = bounds_from_conditions(parse_conditions(conditions))
     acts, users = _cohort_inputs(spark, data_dir)
     counts = materialize(categories.session_category_counts(acts, bounds), "session-category-counts")
     top = append_result(_stamp(categories.top_categories_from_counts(counts, users, bounds, n), task_id),
-                        "category_top10", jdbc_url, jdbc_properties, database)
+                        "category_top10", jdbc_url, jdbc_properties, database, task_id)
     sessions = categories.top_sessions_from_counts(counts, users, top.select("category_id"), bounds, n)
-    append_result(_stamp(sessions, task_id), "category_top10_session_top10", jdbc_url, jdbc_properties, database)
+    append_result(_stamp(sessions, task_id), "category_top10_session_top10", jdbc_url, jdbc_properties, database, task_id)
     return top
 
 
@@ -65,7 +66,7 @@ def store_category_top10(spark: SparkSession, data_dir: str, task_id: str | None
     acts, users = _cohort_inputs(spark, data_dir)
     bounds = categories.CohortBounds(start_date, end_date, min_age, max_age)
     rows = _stamp(categories.top_categories(acts, users, bounds, n), task_id)
-    return append_result(rows, "category_top10", jdbc_url, jdbc_properties)
+    return append_result(rows, "category_top10", jdbc_url, jdbc_properties, task_id=task_id)
 
 
 def store_category_session_top10(spark: SparkSession, data_dir: str, task_id: str | None = None,
@@ -79,7 +80,7 @@ def store_category_session_top10(spark: SparkSession, data_dir: str, task_id: st
     counts = materialize(categories.session_category_counts(acts, bounds), "session-category-counts")
     top = categories.top_categories_from_counts(counts, users, bounds, n)
     rows = _stamp(categories.top_sessions_from_counts(counts, users, top, bounds, n), task_id)
-    return append_result(rows, "category_top10_session_top10", jdbc_url, jdbc_properties)
+    return append_result(rows, "category_top10_session_top10", jdbc_url, jdbc_properties, task_id=task_id)
 
 
 def _area_report(spark, data_dir, n):
@@ -200,8 +201,12 @@ def render_blacklist(users: DataFrame) -> DataFrame:
     return users.select(F.lit("blacklist").alias("set_key"), F.col("user_id").alias("member")).distinct()
 
 
-def _publish(rows: DataFrame, name: str, schema: str, keys: list[str], values: list[str],
-             store: str | None) -> DataFrame:
+FIELDS_LONG = Store("fields", HASH_SCHEMA_LONG, ("hash_key", "field"), "field", by_day=False)
+FIELDS_TEXT = Store("fields", HASH_SCHEMA_TEXT, ("hash_key", "field"), "field", by_day=False)
+MEMBERS = Store("members", "set_key string, member string", ("set_key", "member"), "member", by_day=False)
+
+
+def _publish(rows: DataFrame, name: str, table: Store, store: str | None) -> DataFrame:
     """Upsert rows into the store and read back the newest value of every field.
 
     ``store`` is a lasting folder that successive runs share; without it the
@@ -209,26 +214,28 @@ def _publish(rows: DataFrame, name: str, schema: str, keys: list[str], values: l
     """
     spark = rows.sparkSession
     root = f"{store.rstrip('/')}/{name}" if store else new_work_dir(spark, f"kv-{name}")
-    publish_next(rows, root)
-    return latest_by_key(read_versions(spark, root, schema), keys, values)
+    edition = Edition(spark, root, next_version(Folder(spark, root)))
+    edition.change(table, rows)
+    edition.commit()
+    return read_store(spark, root, table)
 
 
 def publish_user_ad_counters(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Per-day user/ad counters as hash entries ``user_ads_click:<day>``."""
     rows = render_user_ad_counters(ads.user_ad_counters(spark, data_dir))
-    return _publish(rows, "counters", HASH_SCHEMA_LONG, ["hash_key", "field"], ["value"], store)
+    return _publish(rows, "counters", FIELDS_LONG, store)
 
 
 def publish_click_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Running totals as fields of the hash ``date:area:city:ads``."""
     rows = render_click_totals(ads.ad_click_totals(spark, data_dir))
-    return _publish(rows, "totals", HASH_SCHEMA_LONG, ["hash_key", "field"], ["value"], store)
+    return _publish(rows, "totals", FIELDS_LONG, store)
 
 
 def publish_top_ads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each day's top ads per area as JSON values of ``area_top3_ads:<day>``."""
     rows = render_top_ads(ads.area_top_ads_json(spark, data_dir))
-    return _publish(rows, "top-ads", HASH_SCHEMA_TEXT, ["hash_key", "field"], ["value"], store)
+    return _publish(rows, "top-ads", FIELDS_TEXT, store)
 
 
 def publish_blacklist_set(spark: SparkSession, data_dir: str, threshold: int = 100, store: str | None = None) -> DataFrame:
@@ -236,10 +243,7 @@ def publish_blacklist_set(spark: SparkSession, data_dir: str, threshold: int = 1
     stored = read_table(spark, data_dir, "banned_users")
     offenders = blacklist.ban_batches(ads.clicks(spark, data_dir), threshold, listed=stored)
     members = render_blacklist(blacklist.merge_blacklist(stored, offenders))
-    root = f"{store.rstrip('/')}/blacklist" if store else new_work_dir(spark, "kv-blacklist")
-    publish_next(members, root)
-    return (read_versions(spark, root, "set_key string, member string")
-            .select("set_key", "member").distinct())
+    return _publish(members, "blacklist", MEMBERS, store)
 
 
 def read_published_totals(spark: SparkSession, data_dir: str) -> DataFrame:

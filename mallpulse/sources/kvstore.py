@@ -1,39 +1,11 @@
-"""Key-value rendering for the serving store, and versioned publication.
-
-Hashes are rows (hash_key, field, value); a set is rows (set_key, member).
-Published values are absolute, so writing a row twice changes nothing.
-``publish_version`` stores each write as a new attempt folder below the
-micro-batch's version and never replaces anything: a replayed batch adds an
-attempt with the same values, and readers take the newest value of each key,
-which is the same whichever attempt it comes from.  Spark's commit protocol
-makes an attempt's files visible only once its write has committed.
-"""
+"""Reading Parquet folders and keyed rows, and handing rows to an outside store."""
 
 from __future__ import annotations
 
-import uuid
 from typing import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Row
-from pyspark.sql.types import StructType
-
-
-def publish_version(df: DataFrame, root: str, version: int,
-                    partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a new attempt of version ``version`` below ``root``.
-
-    With ``partition_by`` (such as ``["day"]``) the layout is
-    ``day=<d>/version=<v>/attempt=<a>``, so readers of some days list only
-    those days' folders; rows are appended, nothing is replaced.
-    """
-    attempt = uuid.uuid4().hex
-    if partition_by:
-        (df.withColumn("version", F.lit(version).cast("long")).withColumn("attempt", F.lit(attempt))
-         .write.mode("append").partitionBy(*partition_by, "version", "attempt").parquet(root))
-    else:
-        df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/version={version}/attempt={attempt}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -42,86 +14,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def publish_next(df: DataFrame, root: str) -> None:
-    """Write ``df`` below ``root`` as a version newer than all that are there."""
-    spark = df.sparkSession
-    newest = spark.read.option("basePath", root).parquet(root).agg(F.max("version")).first()[0] if path_exists(spark, root) else None
-    publish_version(df, root, 0 if newest is None else newest + 1)
-
-
-def read_versions(spark: SparkSession, root: str, schema: str, partition: str | None = None,
-                  values: list | None = None) -> DataFrame:
-    """All published rows, with ``version`` and ``attempt`` columns.
-
-    ``schema`` (DDL) names the stored columns; partition folders such as
-    ``day=2026-03-01`` keep the declared type instead of an inferred one.
-    Given a ``partition`` column and its ``values``, only those folders are
-    listed and read.  A store that doesn't exist yet has no rows; any other
-    failure to read it is an error.
-    """
-    columns = f"{schema}, version bigint, attempt string"
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], columns)
-    reader = spark.read.schema(columns).option("basePath", root)
-    if partition is None:
-        return reader.parquet(root)
-    paths = [f"{root.rstrip('/')}/{partition}={v}" for v in values if v is not None]
-    paths = [p for p in paths if path_exists(spark, p)]
-    if not paths or any(v is None for v in values):
-        return reader.parquet(root).where(F.col(partition).isin([v for v in values if v is not None])
-                                          | (F.col(partition).isNull() if None in values else F.lit(False)))
-    return reader.parquet(*paths)
-
-
-def committed_versions(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
-    """One complete attempt folder for every version below ``root`` (and below version ``below``).
-
-    Attempts of one version hold the same rows, so any complete one will do.
-    """
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/version=*/attempt=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    paths = sorted(status.getPath().getParent().toString() for status in found or [])
-    versions = {int(path.split("/version=")[1].split("/")[0]): path for path in paths}
-    return {v: path for v, path in versions.items() if below is None or v < below}
-
-
 def read_paths(spark: SparkSession, paths: Iterable[str], schema: str) -> DataFrame:
     """The rows of some Parquet folders; no folders, no rows."""
     paths = list(paths)
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def read_current(spark: SparkSession, root: str, schema: str, keys: list[str], below: int | None = None) -> DataFrame:
-    """The newest row of every key in a store kept by :func:`publish_changes`.
-
-    Reads the newest full copy and the changes after it, so the number of folders
-    read doesn't grow with the number of versions.
-    """
-    copies = committed_versions(spark, f"{root}/kind=full", below)
-    newest = max(copies, default=-1)
-    changes = committed_versions(spark, f"{root}/kind=changes", below)
-    paths = [path for v, path in changes.items() if v > newest] + [copies[newest] for _ in copies][:1]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, version bigint").option("basePath", root).parquet(*paths)
-    columns = StructType.fromDDL(schema).names
-    return latest_by_key(rows, keys, [c for c in columns if c not in keys]).select(*columns)
-
-
-def publish_changes(changed: DataFrame, root: str, version: int, schema: str, keys: list[str],
-                    full_copy_every: int = 20) -> None:
-    """Store the changed rows of a version, and now and then a full copy of the newest rows."""
-    spark = changed.sparkSession
-    publish_version(changed, f"{root}/kind=changes", version)
-    last_copy = max(committed_versions(spark, f"{root}/kind=full", version), default=-1)
-    since = [v for v in committed_versions(spark, f"{root}/kind=changes", version + 1) if v > last_copy]
-    if len(since) >= full_copy_every:
-        publish_version(read_current(spark, root, schema, keys, version + 1), f"{root}/kind=full", version)
-
-
 def latest_by_key(versions: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest version's values for every key."""
+    """The newest version's values for every key; without ``values``, the keys."""
+    if not values:
+        return versions.select(*keys).distinct()
     newest = F.max_by(F.struct(*values), F.col("version")).alias("_v")
     return versions.groupBy(*keys).agg(newest).select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 

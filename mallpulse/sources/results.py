@@ -10,6 +10,7 @@ what was appended.  Store errors propagate and fail the run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from . import jdbc
@@ -48,18 +49,27 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 def append_result(df: DataFrame, table: str, jdbc_url: str | None = None,
                   jdbc_properties: dict | None = None,
-                  database: str = RESULTS_DATABASE) -> DataFrame:
+                  database: str = RESULTS_DATABASE, task_id: str | None = None) -> DataFrame:
     """Append one run's rows to ``table`` as one commit; returns the rows.
 
     A catalog table receives them in one write job, whose files appear
-    together when the job commits.  A JDBC table receives them through one
-    partition, which the JDBC writer commits as one transaction; report
-    results are top-n lists, so that partition stays small.
+    together when the job commits.  If it already holds rows of ``task_id``, an
+    earlier try of the run has stored them: they are returned and nothing is added,
+    so a run that failed between two tables can be repeated.  A JDBC table receives
+    rows through one partition, which the JDBC writer commits as one transaction;
+    report results are top-n lists, so that partition stays small.  There, a unique
+    key has to keep a repeated run out.
     """
-    staged = stage(df, table)
+    spark = df.sparkSession
     if jdbc_url:
+        staged = stage(df, table)
         jdbc.append_rows(staged, jdbc_url, table, jdbc_properties, single_transaction=True)
-    else:
-        path = ensure_known(df.sparkSession, database, table)
-        append_by_position(staged, f"{database}.{table}", path)
+        return staged
+    path = ensure_known(spark, database, table)
+    if task_id is not None and spark.catalog.tableExists(f"{database}.{table}"):
+        stored = spark.table(f"{database}.{table}").where(F.col("task_id") == task_id)
+        if not stored.isEmpty():
+            return stage(stored, table)
+    staged = stage(df, table)
+    append_by_position(staged, f"{database}.{table}", path)
     return staged

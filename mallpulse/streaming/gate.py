@@ -3,7 +3,8 @@
 The rule needs each 5-second batch whole: a ban starts after the batch in
 which a counter reaches the threshold.  The partitions of a topic can lag
 behind each other, so a batch is finished only once every partition has
-delivered a record of a later one; until then its clicks are held back.
+delivered a record of a later one or has been idle for long; until then its clicks
+are held back.
 Finished batches are decided together from counts per (day, user, ad, batch),
 which are small however often one user clicks.
 """
@@ -27,18 +28,18 @@ def same_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return condition
 
 
-def split_finished(clicks: DataFrame, progress: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Clicks of finished batches, and those still to be held back.
+def finished_below(newest: dict[str, int], partitions: int | None, idle_batches: int) -> int | None:
+    """The batch that partitions haven't finished yet; all earlier ones are finished.  None if there is none.
 
-    ``progress`` has one row per topic partition with the ``newest`` batch it has
-    delivered.  Given the number of ``partitions``, nothing is finished before
-    all of them have delivered something.
+    ``newest`` has the newest batch that each topic partition has delivered.  A
+    partition that falls ``idle_batches`` behind the fastest counts as idle and holds
+    nobody back.  Unless all ``partitions`` have been seen, one may still turn up, so
+    every batch waits as long as for an idle one.
     """
-    seen = progress.agg(F.min("newest").alias("slowest"), F.count(F.lit(1)).alias("n")).first()
-    if seen["slowest"] is None or (partitions and seen["n"] < partitions):
-        return clicks.where(F.lit(False)), clicks
-    finished = F.col("batch") < F.lit(seen["slowest"])
-    return clicks.where(finished), clicks.where(~finished)
+    if not newest:
+        return None
+    waited = max(newest.values()) - idle_batches
+    return max(waited, min(newest.values())) if partitions and len(newest) >= partitions else waited
 
 
 def decide(clicks: DataFrame, counters: DataFrame, bans: DataFrame, threshold: int = 100) -> DataFrame:

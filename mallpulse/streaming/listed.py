@@ -2,9 +2,8 @@
 
 A stream-static join reads the list once, when the query starts, so bans
 added later would go unseen.  Here the list is read again inside every
-micro-batch before the anti join.  Each batch's surviving clicks are stored
-as that batch's version; a replayed batch stores the same rows again, and
-the reader keeps one copy.
+micro-batch before the anti join.  Each batch's surviving clicks are one
+edition of the output, so a batch that is done again adds nothing.
 """
 
 from __future__ import annotations
@@ -12,13 +11,15 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.blacklist import exclude_listed
 from ..sources import adlog
-from ..sources.kvstore import publish_version
+from ..sources.editions import Edition, read_appended
 
 KEPT_SCHEMA = ("topic_partition int, log_offset bigint, ts bigint, area string, city string, "
-               "user_id string, ad_id string")
+               "user_id string, ad_id string, version bigint")
 
 
 def start_drop_listed(records: DataFrame, read_list: Callable[[SparkSession], DataFrame],
@@ -28,16 +29,16 @@ def start_drop_listed(records: DataFrame, read_list: Callable[[SparkSession], Da
     clicks = adlog.parse_clicks(adlog.distinct_stream_records(records))
 
     def filter_batch(batch: DataFrame, batch_id: int) -> None:
-        listed = read_list(batch.sparkSession)
-        kept = exclude_listed(batch, listed).select(*[c.split()[0] for c in KEPT_SCHEMA.split(", ")])
-        publish_version(kept, out_root, batch_id)
+        edition = Edition(batch.sparkSession, out_root, 2 * batch_id)
+        if not edition.done:
+            kept = exclude_listed(batch, read_list(batch.sparkSession)).withColumn("version", F.lit(batch_id).cast("long"))
+            edition.append("kept", kept.select(*StructType.fromDDL(KEPT_SCHEMA).names))
+            edition.commit()
 
     return (clicks.writeStream.foreachBatch(filter_batch)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def read_kept(spark: SparkSession, out_root: str) -> DataFrame:
-    """The kept clicks with their micro-batch ``version``; a replayed batch's copy counts once."""
-    rows = (spark.read.schema(f"{KEPT_SCHEMA}, version bigint, attempt string")
-            .option("basePath", out_root).parquet(out_root))
-    return rows.drop("attempt").distinct()
+    """The kept clicks with the number of their micro-batch, ``version``."""
+    return read_appended(spark, out_root, "kept", KEPT_SCHEMA)

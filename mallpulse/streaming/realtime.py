@@ -1,52 +1,50 @@
 """The ad-click stream job.
 
-Two streaming queries, each with its own checkpoint below one job folder:
-
-``records``  topic -> distinct records, parsed -> a table of arrivals (file sink,
-             exactly once), split into clicks and records that do not parse
-``gate``     arrivals -> for every rule batch that all topic partitions have
-             finished: admit or drop its clicks, then publish the changed
-             user/ad counters, bans, running totals and top ads
-
-What the gate publishes for a micro-batch follows from its input and from
-what earlier micro-batches published.  All values are absolute and carry the
-micro-batch's version, so a replay writes the same rows again and readers take
-one attempt of each version.
+One streaming query drops redelivered topic records by position and hands each
+micro-batch to :func:`process_batch`, which
+
+* stores the records, parsed, or with their raw text where they are no click;
+* admits or drops the clicks of every rule batch that is finished by now;
+* publishes the changed user and ad counters, bans, running totals and top ads.
+
+All stores belong to one edition per micro-batch (:mod:`mallpulse.sources.editions`).
+It is committed last, so a stop at any point is made good by doing the micro-batch
+again.  Values are absolute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.adlog import is_valid_line, parsed_columns
 from ..operators import adclicks
 from ..operators.blacklist import COUNTER_KEY, with_batch
 from ..sources import adlog
-from ..sources.kvstore import committed_versions, publish_changes, publish_version, read_current, read_paths
-from .gate import BEFORE_ALL, decide, flag_clicks, same_key, split_finished
-
-TOTAL_KEY = adclicks.TOTAL_KEY
+from ..sources.editions import Edition, Folder, Run, Store, day_of, newest_edition, read_appended, read_store
+from .gate import BEFORE_ALL, decide, finished_below, flag_clicks, same_key
 
 CLICK_SCHEMA = ("topic_partition int, log_offset bigint, batch bigint, ts bigint, day string, area string, "
                 "city string, user_id string, ad_id string")
 ARRIVAL_SCHEMA = f"{CLICK_SCHEMA}, value string, valid boolean"
-DECISION_SCHEMA = ("day string, user_id string, ad_id string, batch bigint, admitted boolean, counter bigint, "
-                   "ban_batch bigint")
 FLAGGED_SCHEMA = f"{CLICK_SCHEMA}, admitted boolean, counter bigint, ban_batch bigint"
-PROGRESS_SCHEMA = "topic_partition int, newest bigint"
-TOTALS_SCHEMA = "day string, area string, city string, ad_id string, click_count bigint"
-TOP_ADS_SCHEMA = "day string, area string, top_ads string"
-COUNTERS_SCHEMA = "day string, user_id string, ad_id string, click_count bigint"
-BANS_SCHEMA = "user_id string, ban_batch bigint"
+
+COUNTERS = Store("counters", "day string, user_id string, ad_id string, click_count bigint", tuple(COUNTER_KEY), "user_id")
+BANS = Store("bans", "user_id string, ban_batch bigint", ("user_id",), "user_id", by_day=False)
+TOTALS = Store("totals", "day string, area string, city string, ad_id string, click_count bigint", tuple(adclicks.TOTAL_KEY), "area")
+AREA_ADS = Store("area_ads", "day string, area string, ad_id string, click_count bigint", ("day", "area", "ad_id"), "area")
+TOP_ADS = Store("top_ads", "day string, area string, top_ads string", ("day", "area"), "area")
+DAILY = (COUNTERS, TOTALS, AREA_ADS, TOP_ADS)
 
 
 @dataclass(frozen=True)
 class AdsJobLayout:
-    """Folders of one ad-click job below ``root``."""
+    """The folder of one ad-click job: its tables, editions and the query's checkpoint."""
 
     root: str
 
@@ -54,43 +52,8 @@ class AdsJobLayout:
         return f"{self.root.rstrip('/')}/{name}"
 
     @property
-    def arrivals(self) -> str:
-        return self.path("arrivals")
-
-    @property
-    def progress(self) -> str:
-        return self.path("progress")
-
-    @property
-    def held(self) -> str:
-        return self.path("held")
-
-    @property
-    def decisions(self) -> str:
-        return self.path("decisions")
-
-    @property
-    def clicks(self) -> str:
-        return self.path("clicks")
-
-    @property
-    def totals(self) -> str:
-        return self.path("published/totals")
-
-    @property
-    def top_ads(self) -> str:
-        return self.path("published/top_ads")
-
-    @property
-    def counters(self) -> str:
-        return self.path("published/counters")
-
-    @property
-    def bans(self) -> str:
-        return self.path("published/bans")
-
-    def checkpoint(self, query: str) -> str:
-        return self.path(f"checkpoints/{query}")
+    def checkpoint(self) -> str:
+        return self.path("checkpoint")
 
 
 @dataclass(frozen=True)
@@ -100,19 +63,26 @@ class AdsRules:
     ``listed`` gives the bans kept outside the stream and is asked again for every
     micro-batch, so new entries act without a restart.  Its rows have a ``user_id``
     and may have a ``ban_batch``, the last batch in which the user still counts.
-    ``partitions`` is the topic's number of partitions; without it, those seen so
-    far count.  A partition without any traffic holds the others back, so
-    producers should send it a heartbeat record (any text that is no click).
-    ``also`` are further publishers, called with the flagged clicks and version of
-    each micro-batch.
+
+    Given the topic's number of ``partitions``, a rule batch is decided as soon as all
+    of them have passed it.  None waits longer than ``idle_ms`` of ingest time for
+    another, and without the number every batch waits that long.
+
+    A day is archived ``archive_after_ms`` of ingest time after its end, if given;
+    late clicks then still correct it.  ``shares`` is the number of slots that a
+    day's counters are dealt to.  ``also`` are further publishers, called with the
+    decided clicks of each micro-batch and its edition.
     """
 
     threshold: int = 100
     batch_ms: int = 5000
     top: int = 3
     partitions: int | None = None
+    idle_ms: int = 600_000
+    archive_after_ms: int | None = None
+    shares: int = 4
     listed: Callable[[SparkSession], DataFrame] | None = None
-    also: tuple[Callable[[DataFrame, int], None], ...] = ()
+    also: tuple[Callable[[DataFrame, Edition], None], ...] = ()
 
 
 def parse_arrivals(records: DataFrame, batch_ms: int) -> DataFrame:
@@ -123,105 +93,121 @@ def parse_arrivals(records: DataFrame, batch_ms: int) -> DataFrame:
                          *parsed_columns(fields), F.when(~F.col("valid"), F.col("value")).alias("value"), "valid")
 
 
-def start_records(records: DataFrame, layout: AdsJobLayout, rules: AdsRules, trigger: dict,
-                  dedup_horizon: str | None = None):
-    """Start the query that stores every distinct topic record once."""
-    if dedup_horizon:
-        distinct = (records.withWatermark("ingest_time", dedup_horizon)
-                    .dropDuplicatesWithinWatermark(adlog.RECORD_KEY))
-    else:
-        distinct = adlog.distinct_stream_records(records)
-    return (parse_arrivals(distinct, rules.batch_ms).writeStream.format("parquet").partitionBy("valid")
-            .option("path", layout.arrivals).option("checkpointLocation", layout.checkpoint("records"))
-            .trigger(**trigger).start())
-
-
-def read_newest(spark: SparkSession, root: str, schema: str, below: int) -> DataFrame:
-    """The rows of the newest version older than ``below``."""
-    versions = committed_versions(spark, root, below)
-    return read_paths(spark, [versions[max(versions)]] if versions else [], schema)
-
-
-def known_bans(spark: SparkSession, layout: AdsJobLayout, rules: AdsRules, version: int) -> DataFrame:
+def known_bans(edition: Edition, rules: AdsRules, slots: list[str]) -> DataFrame:
     """(user_id, ban_batch) of bans that earlier micro-batches found or that are kept outside."""
-    stored = read_current(spark, layout.bans, BANS_SCHEMA, ["user_id"], version)
     if rules.listed is None:
-        return stored
-    listed = rules.listed(spark)
+        return edition.read(BANS, slots)
+    listed = rules.listed(edition.spark)
     since = F.coalesce("ban_batch", F.lit(BEFORE_ALL)) if "ban_batch" in listed.columns else F.lit(BEFORE_ALL)
-    return (stored.unionByName(listed.select("user_id", since.alias("ban_batch")))
+    return (edition.read(BANS).unionByName(listed.select("user_id", since.alias("ban_batch")))
             .groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch")))
 
 
+def finished_clicks(arrived: DataFrame, edition: Edition, rules: AdsRules, ended: bool) -> DataFrame:
+    """The clicks that can be decided now: of those that ``arrived`` and those held back so far.
+
+    Clicks held back stay where earlier editions stored them; the edition's state
+    names these and the batch up to which theirs are decided.
+    """
+    state = edition.state
+    newest, waiting, decided = state.setdefault("newest", {}), state.setdefault("waiting", {}), state.get("decided")
+    arrivals = edition.append("arrivals", arrived)
+    last = None
+    for partition, batch, click_batch in arrivals.groupBy("topic_partition").agg(F.max("batch"), F.max(F.when(F.col("valid"), F.col("batch")))).collect():
+        newest[str(partition)] = max(batch, newest.get(str(partition), batch))
+        last = max((b for b in (last, click_batch) if b is not None), default=None)
+    below = max(newest.values(), default=-1) + 1 if ended else finished_below(newest, rules.partitions, rules.idle_ms // rules.batch_ms)
+    if below is None:
+        return arrivals.where(F.lit(False)).drop("value", "valid")
+    clicks = arrivals.where(F.col("valid") & (F.col("batch") < below))
+    for stamp in waiting:
+        held = edition.appended("arrivals", stamp, ARRIVAL_SCHEMA).where(F.col("valid") & (F.col("batch") < below))
+        clicks = clicks.unionByName(held if decided is None else held.where(F.col("batch") >= decided))
+    state["waiting"] = {stamp: b for stamp, b in {**waiting, edition.stamp: last}.items() if b is not None and b >= below}
+    state["decided"] = max(below, decided or below)
+    return clicks.drop("value", "valid")
+
+
 def process_batch(arrived: DataFrame, version: int, layout: AdsJobLayout, rules: AdsRules,
-                  ended: bool = False) -> None:
+                  ended: bool = False, run: Run | None = None) -> None:
     """Decide all rule batches that ``arrived`` finishes, and publish what they change.
 
-    With ``ended``, every batch counts as finished.
+    With ``ended``, every batch counts as finished.  A version whose edition exists
+    is over and isn't done again.
     """
-    spark = arrived.sparkSession
-    progress = (read_newest(spark, layout.progress, PROGRESS_SCHEMA, version)
-                .unionByName(arrived.select("topic_partition", F.col("batch").alias("newest")))
-                .groupBy("topic_partition").agg(F.max("newest").alias("newest")))
-    publish_version(progress, layout.progress, version)
-    waiting = (read_newest(spark, layout.held, CLICK_SCHEMA, version)
-               .unionByName(arrived.where("valid").drop("value", "valid")))
-    if ended:
-        finished, held = waiting, waiting.where(F.lit(False))
-    else:
-        progress = read_newest(spark, layout.progress, PROGRESS_SCHEMA, version + 1)
-        finished, held = split_finished(waiting, progress, rules.partitions)
-    publish_version(held, layout.held, version)
-    if finished.isEmpty():
+    edition = Edition(arrived.sparkSession, layout.root, version, rules.shares, run)
+    if edition.done:
         return
+    finished = finished_clicks(arrived, edition, rules, ended)
+    touched = edition.touched(finished, COUNTERS, BANS, TOTALS)
+    if touched["bans"]:
+        edition.reopen(map(day_of, touched["counters"]))
+        bans = known_bans(edition, rules, touched["bans"])
+        decisions = edition.append("decisions", decide(finished, edition.read(COUNTERS, touched["counters"]), bans, rules.threshold))
+        clicks = edition.append("clicks", flag_clicks(finished, decisions))
+        admitted = adclicks.click_totals(clicks.where("admitted"))
+
+        def publish_areas() -> None:
+            changed = add_counts(adclicks.area_ad_clicks(admitted), AREA_ADS, edition, touched["totals"])
+            publish_top_ads(changed, edition, touched["totals"], rules.top)
+
+        run_together(
+            publish_areas,
+            lambda: add_counts(admitted, TOTALS, edition, touched["totals"]),
+            lambda: publish_bans(decisions, bans if rules.listed else None, edition, touched["bans"]),
+            lambda: edition.change(COUNTERS, decisions.where("admitted").groupBy(*COUNTER_KEY).agg(F.max("counter").alias("click_count"))))
+        for publish in rules.also:
+            publish(clicks, edition)
+    if rules.archive_after_ms is not None and edition.state["newest"]:
+        edition.archive(DAILY, days_before(max(edition.state["newest"].values()) * rules.batch_ms - rules.archive_after_ms))
+    edition.commit()
+
+
+def run_together(*steps: Callable[[], object]) -> None:
+    """Run steps that write to different stores side by side: each is small and leaves most of the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for step in [pool.submit(step) for step in steps]:
+            step.result()
+
+
+def days_before(ms: int) -> Callable[[str], bool]:
+    """Whether a day, as text, had ended by some epoch milliseconds.  Days of five-digit years start with a sign and have not."""
+    today = str((datetime(1970, 1, 1) + timedelta(milliseconds=ms)).date())
+    return lambda day: "0" <= day[:1] <= "9" and day < today
+
+
+def publish_bans(decisions: DataFrame, listed: DataFrame | None, edition: Edition, slots: list[str]) -> None:
+    """Store the bans that ``decisions`` hold and those that came from outside, unless they are known."""
+    found = decisions.where("ban_batch IS NOT NULL").select("user_id", "ban_batch")
+    if listed is not None:
+        found = found.unionByName(listed)
+    stored = edition.read(BANS, None if listed is not None else slots)
+    edition.change(BANS, found.groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch")).join(stored, ["user_id", "ban_batch"], "left_anti"))
 
-    bans = known_bans(spark, layout, rules, version)
-    counters = read_current(spark, layout.counters, COUNTERS_SCHEMA, COUNTER_KEY, version)
-    publish_version(decide(finished, counters, bans, rules.threshold), layout.decisions, version)
-    decisions = read_newest(spark, layout.decisions, DECISION_SCHEMA, version + 1)
-    publish_version(flag_clicks(finished, decisions), layout.clicks, version)
-    clicks = read_newest(spark, layout.clicks, FLAGGED_SCHEMA, version + 1)
 
-    found = decisions.where("ban_batch IS NOT NULL").select("user_id", "ban_batch")
-    if rules.listed is not None:
-        found = found.unionByName(bans)
-    stored = read_current(spark, layout.bans, BANS_SCHEMA, ["user_id"], version)
-    new_bans = (found.groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch"))
-                .join(stored, ["user_id", "ban_batch"], "left_anti"))
-    publish_changes(new_bans, layout.bans, version, BANS_SCHEMA, ["user_id"])
-    publish_changes(decisions.where("admitted").groupBy(*COUNTER_KEY).agg(F.max("counter").alias("click_count")),
-                    layout.counters, version, COUNTERS_SCHEMA, COUNTER_KEY)
-    publish_totals(clicks.where("admitted"), layout.totals, version)
-    publish_top_ads(spark, layout, version, rules.top)
-    for publish in rules.also:
-        publish(clicks, version)
-
-
-def publish_totals(clicks: DataFrame, root: str, version: int) -> None:
-    """Add ``clicks`` to the running totals below ``root``; stores the totals that change."""
-    added = adclicks.click_totals(clicks)
-    before = read_current(clicks.sparkSession, root, TOTALS_SCHEMA, TOTAL_KEY, version)
-    before = before.join(added, same_key(before, added, TOTAL_KEY), "left_semi")
-    totals = added.unionByName(before).groupBy(*TOTAL_KEY).agg(F.sum("click_count").alias("click_count"))
-    publish_changes(totals, root, version, TOTALS_SCHEMA, TOTAL_KEY)
-
-
-def publish_top_ads(spark: SparkSession, layout: AdsJobLayout, version: int, n: int) -> None:
-    """Rank the ads of every day and area whose totals this version changed."""
-    changed = read_paths(spark, [p for v, p in committed_versions(spark, f"{layout.totals}/kind=changes").items()
-                                 if v == version], TOTALS_SCHEMA)
-    totals = read_current(spark, layout.totals, TOTALS_SCHEMA, TOTAL_KEY, version + 1)
-    touched = totals.join(changed, same_key(totals, changed, ["day", "area"]), "left_semi")
-    ranked = adclicks.area_top_ads(adclicks.area_ad_clicks(touched), n)
-    publish_changes(adclicks.top_ads_json(ranked), layout.top_ads, version, TOP_ADS_SCHEMA, ["day", "area"])
-
-
-def start_gate(spark: SparkSession, layout: AdsJobLayout, rules: AdsRules, trigger: dict):
-    """Start the query that decides arrivals; even versions belong to its micro-batches."""
-    arrivals = spark.readStream.schema(ARRIVAL_SCHEMA).parquet(layout.arrivals)
-    return (arrivals.writeStream
-            .foreachBatch(lambda arrived, batch_id: process_batch(arrived, 2 * batch_id, layout, rules))
-            .option("checkpointLocation", layout.checkpoint("gate")).trigger(**trigger).start())
+def add_counts(added: DataFrame, store: Store, edition: Edition, slots: list[str]) -> DataFrame:
+    """Add to a store's ``click_count``; returns the changed rows."""
+    keys = list(store.keys)
+    before = edition.read(store, slots)
+    before = before.join(added, same_key(before, added, keys), "left_semi")
+    return edition.change(store, added.unionByName(before).groupBy(*keys).agg(F.sum("click_count").alias("click_count")))
+
+
+def publish_top_ads(changed: DataFrame, edition: Edition, slots: list[str], n: int) -> None:
+    """Rank the ads of every day and area in which sums ``changed``."""
+    sums = edition.read(AREA_ADS, slots)
+    sums = sums.join(changed, same_key(sums, changed, ["day", "area"]), "left_semi")
+    edition.change(TOP_ADS, adclicks.top_ads_json(adclicks.area_top_ads(sums, n)))
+
+
+def start_job(records: DataFrame, layout: AdsJobLayout, rules: AdsRules, trigger: dict, dedup_horizon: str | None = None):
+    """Start the query over a stream of topic records; even versions belong to its micro-batches."""
+    distinct = (records.withWatermark("ingest_time", dedup_horizon).dropDuplicatesWithinWatermark(adlog.RECORD_KEY) if dedup_horizon
+                else adlog.distinct_stream_records(records))
+    run = Run()
+    return (parse_arrivals(distinct, rules.batch_ms).writeStream
+            .foreachBatch(lambda arrived, number: process_batch(arrived, 2 * number, layout, rules, run=run))
+            .option("checkpointLocation", layout.checkpoint).trigger(**trigger).start())
 
 
 def end_topic(spark: SparkSession, layout: AdsJobLayout, rules: AdsRules) -> None:
@@ -230,9 +216,8 @@ def end_topic(spark: SparkSession, layout: AdsJobLayout, rules: AdsRules) -> Non
     Takes the odd version after the newest micro-batch.  Records of a later rule
     batch may still follow; the job can then go on.
     """
-    newest = max(committed_versions(spark, layout.progress), default=0)
-    nothing = spark.createDataFrame([], ARRIVAL_SCHEMA)
-    process_batch(nothing, newest | 1, layout, rules, ended=True)
+    newest = newest_edition(Folder(spark, layout.root))
+    process_batch(spark.createDataFrame([], ARRIVAL_SCHEMA), (newest or 0) | 1, layout, rules, ended=True)
 
 
 def run_ads_job(spark: SparkSession, records: DataFrame, layout: AdsJobLayout, rules: AdsRules | None = None,
@@ -240,51 +225,69 @@ def run_ads_job(spark: SparkSession, records: DataFrame, layout: AdsJobLayout, r
                 wait: bool = True):
     """Run the ad-click job over a stream of topic records, from its saved progress.
 
-    With the default ``availableNow`` trigger both queries drain what is there and
-    stop.  ``ended`` then says that no record of a rule batch seen so far will
+    With the default ``availableNow`` trigger the query drains what is there and
+    stops.  ``ended`` then says that no record of a rule batch seen so far will
     follow; otherwise clicks of unfinished batches wait for the next run.  With
-    ``wait=False`` and a processing-time trigger the queries are started together
-    and returned.
+    ``wait=False`` and a processing-time trigger the query is started and returned.
     """
     rules = rules or AdsRules()
-    trigger = trigger or {"availableNow": True}
-    arriving = start_records(records, layout, rules, trigger, dedup_horizon)
-    if not wait:
-        return [arriving, start_gate(spark, layout, rules, trigger)]
-    arriving.awaitTermination()
-    gate = start_gate(spark, layout, rules, trigger)
-    gate.awaitTermination()
-    if ended:
-        end_topic(spark, layout, rules)
-    return [arriving, gate]
+    query = start_job(records, layout, rules, trigger or {"availableNow": True}, dedup_horizon)
+    if wait:
+        query.awaitTermination()
+        if ended:
+            end_topic(spark, layout, rules)
+    return query
+
+
+def replay_topic(spark: SparkSession, records: DataFrame, cuts: list[Column], layout: AdsJobLayout,
+                 rules: AdsRules | None = None, ended: bool = True) -> None:
+    """Run the job over a bounded table of topic records, one micro-batch to each of ``cuts``.
+
+    A cut is a condition on ``ingest_time``, which reaches the table's scan, so
+    each micro-batch reads its part and nothing is copied.  Together the cuts take
+    every record once, redeliveries with their originals.  A later call with the same
+    cuts and some more goes on after those that are done.  With ``ended``, the last
+    micro-batch also decides what has been held back.
+    """
+    rules, run = rules or AdsRules(), Run()
+    ticks = layout.path("ticks")
+    offered = len(Folder(spark, ticks).names(""))
+    for number in range(offered, len(cuts)):  # each makes the query take one more micro-batch
+        spark.range(1).coalesce(1).write.parquet(f"{ticks}/{number}")
+
+    def take(_: DataFrame, number: int) -> None:
+        process_batch(parse_arrivals(adlog.distinct_records(records.where(cuts[number])), rules.batch_ms), 2 * number, layout, rules,
+                      ended and number == len(cuts) - 1, run)
+
+    (spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(f"{ticks}/*/*.parquet").writeStream.foreachBatch(take)
+     .option("checkpointLocation", layout.checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
 # --- Reading the job's published state -----------------------------------
 
-def final_totals(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
-    """The newest published running total of every (day, area, city, ad)."""
-    return read_current(spark, layout.totals, TOTALS_SCHEMA, TOTAL_KEY)
+def final_totals(spark: SparkSession, layout: AdsJobLayout, archived: bool | None = None) -> DataFrame:
+    """The newest published running total of every (day, area, city, ad), or only those of days that are or aren't archived."""
+    return read_store(spark, layout.root, TOTALS, archived)
 
 
 def final_top_ads(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
     """The newest published top-ads JSON of every (day, area)."""
-    return read_current(spark, layout.top_ads, TOP_ADS_SCHEMA, ["day", "area"])
+    return read_store(spark, layout.root, TOP_ADS)
 
 
 def final_counters(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
     """The newest published counter of every (day, user, ad)."""
-    return read_current(spark, layout.counters, COUNTERS_SCHEMA, COUNTER_KEY)
+    return read_store(spark, layout.root, COUNTERS)
 
 
 def final_bans(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
     """Every banned user with the batch after which the ban began (NULL if banned from the start)."""
-    bans = read_current(spark, layout.bans, BANS_SCHEMA, ["user_id"])
-    return bans.select("user_id", F.nullif("ban_batch", F.lit(BEFORE_ALL)).alias("ban_batch"))
+    return read_store(spark, layout.root, BANS).select("user_id", F.nullif("ban_batch", F.lit(BEFORE_ALL)).alias("ban_batch"))
 
 
 def flagged_clicks(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
     """Every decided click once, with its ``admitted`` flag, counter and ban."""
-    return read_paths(spark, committed_versions(spark, layout.clicks).values(), FLAGGED_SCHEMA)
+    return read_appended(spark, layout.root, "clicks", FLAGGED_SCHEMA)
 
 
 def admitted_table(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
@@ -294,5 +297,4 @@ def admitted_table(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
 
 def rejects_table(spark: SparkSession, layout: AdsJobLayout) -> DataFrame:
     """The quarantined records with their raw value."""
-    return (spark.read.schema(ARRIVAL_SCHEMA).parquet(layout.arrivals).where("NOT valid")
-            .select("topic_partition", "log_offset", "value"))
+    return read_appended(spark, layout.root, "arrivals", ARRIVAL_SCHEMA).where("NOT valid").select("topic_partition", "log_offset", "value")

@@ -8,21 +8,23 @@ day is closed and its totals are final.  Bans still count such clicks.
 The watermark is a property of rule batches, which a micro-batch may hold
 many of, so it is computed here from per-batch maxima rather than taken
 from the engine's per-micro-batch watermark.  The clock (the newest rule
-batch and the largest click time so far) is stored per micro-batch like
-every other published value.
+batch and the largest click time so far) is part of the edition's state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import MS_PER_DAY, floor_div_long
-from ..operators.adclicks import TOTAL_KEY
-from ..sources.kvstore import committed_versions, publish_version, read_current, read_paths
-from .realtime import TOTALS_SCHEMA, publish_totals
+from ..operators.adclicks import TOTAL_KEY, click_totals
+from ..sources.editions import Edition, day_of, read_store
+from .realtime import TOTALS, days_before, add_counts
 
-CLOCK_SCHEMA = "batch bigint, max_ts bigint"
+WATERMARKED = replace(TOTALS, name="watermarked_totals")
 
 
 def batch_watermarks(per_batch_max: DataFrame, delay_ms: int) -> DataFrame:
@@ -53,22 +55,22 @@ def watermarked_totals(gated: DataFrame, delay_ms: int = 2 * 3600 * 1000) -> Dat
     return kept.groupBy(*TOTAL_KEY).agg(F.count(F.lit(1)).alias("click_count"))
 
 
-def publish_watermarked(root: str, delay_ms: int = 2 * 3600 * 1000):
-    """A publisher for the stream job that keeps watermarked totals below ``root``."""
-    def publish(rows: DataFrame, version: int) -> None:
-        spark = rows.sparkSession
+def publish_watermarked(delay_ms: int = 2 * 3600 * 1000) -> Callable[[DataFrame, Edition], None]:
+    """A publisher for the stream job that keeps watermarked totals and archives closed days."""
+    def publish(clicks: DataFrame, edition: Edition) -> None:
         # Earlier micro-batches enter as the newest of their rule batches, with the
         # largest click time so far.  Batches are decided in order, so it comes first.
-        clocks = committed_versions(spark, f"{root}/clock", version)
-        prior = read_paths(spark, [clocks[max(clocks)]] if clocks else [], CLOCK_SCHEMA)
-        per_batch = prior.unionByName(rows.groupBy("batch").agg(F.max("ts").alias("max_ts")))
-        publish_version(per_batch.agg(F.max("batch").alias("batch"), F.max("max_ts").alias("max_ts"))
-                        .where("batch IS NOT NULL"), f"{root}/clock", version)
-        kept = keep_open_days(rows.where("admitted"), batch_watermarks(per_batch, delay_ms))
-        publish_totals(kept, f"{root}/totals", version)
+        prior = edition.spark.createDataFrame([edition.state["clock"]] if "clock" in edition.state else [], "batch bigint, max_ts bigint")
+        per_batch = prior.unionByName(clicks.groupBy("batch").agg(F.max("ts").alias("max_ts")))
+        edition.state["clock"] = list(per_batch.agg(F.max("batch"), F.max("max_ts")).first())
+        kept = keep_open_days(clicks.where("admitted"), batch_watermarks(per_batch, delay_ms))
+        slots = edition.touched(kept, WATERMARKED)["watermarked_totals"]
+        edition.reopen(map(day_of, slots))
+        add_counts(click_totals(kept), WATERMARKED, edition, slots)
+        edition.archive([WATERMARKED], days_before(edition.state["clock"][1] - delay_ms))
     return publish
 
 
 def final_watermarked_totals(spark: SparkSession, root: str) -> DataFrame:
     """The newest published watermarked total of every key."""
-    return read_current(spark, f"{root}/totals", TOTALS_SCHEMA, TOTAL_KEY)
+    return read_store(spark, root, WATERMARKED)

@@ -11,7 +11,8 @@ import pytest
 
 from mallpulse import schemas
 from mallpulse.plans import ads, jobs
-from mallpulse.sources.kvstore import publish_next, push_partitions, read_versions
+from mallpulse.sources.editions import Edition, read_store
+from mallpulse.sources.kvstore import push_partitions
 
 
 def test_push_partitions_delivers_every_row_once(spark, test_data_dir):
@@ -57,7 +58,9 @@ def test_serving_store_is_updated_by_later_runs(spark, test_data_dir):
     store = tempfile.mkdtemp(prefix="store-")
     old = spark.createDataFrame([("date:area:city:ads", "2026-03-01:N:X:1", -5), ("date:area:city:ads", "gone:N:X:1", 7)],
                                 jobs.HASH_SCHEMA_LONG)
-    publish_next(old, f"{store}/totals")
+    edition = Edition(spark, f"{store}/totals", 0)
+    edition.change(jobs.FIELDS_LONG, old)
+    edition.commit()
     data = os.path.join(test_data_dir, "odd")
     first = {r["field"]: r["value"] for r in jobs.publish_click_totals(spark, data, store=store).collect()}
     again = {r["field"]: r["value"] for r in jobs.publish_click_totals(spark, data, store=store).collect()}
@@ -67,12 +70,22 @@ def test_serving_store_is_updated_by_later_runs(spark, test_data_dir):
 
 def test_unreadable_store_is_an_error(spark):
     store = tempfile.mkdtemp(prefix="broken-")
-    os.makedirs(f"{store}/version=0")
-    with open(f"{store}/version=0/part-0.parquet", "w", encoding="utf-8") as f:
-        f.write("not parquet")  # deliberately corrupted
-    with pytest.raises(Exception):
-        read_versions(spark, store, "a long").collect()
-    assert read_versions(spark, f"{store}/none", "a long").count() == 0
+    assert read_store(spark, store, jobs.MEMBERS).count() == 0
+    os.makedirs(f"{store}/editions/0")
+    with open(f"{store}/editions/0/0", "w", encoding="utf-8") as f:
+        f.write("no manifest")  # deliberately corrupted
+    with pytest.raises(ValueError):
+        read_store(spark, store, jobs.MEMBERS)
+
+
+def test_a_repeated_task_stores_each_row_once(spark, test_data_dir):
+    data = os.path.join(test_data_dir, "odd")
+    top = jobs.store_category_top10(spark, data, task_id="stopped")  # as if the job had failed before the second table
+    again = [jobs.offline_category_job(spark, data, task_id="stopped") for _ in range(2)]
+    assert sorted(top.collect()) == sorted(again[0].collect()) == sorted(again[1].collect())
+    for table, key in (("category_top10", ["category_id"]), ("category_top10_session_top10", ["category_id", "session_id"])):
+        rows = spark.table(f"mallpulse_results.{table}").where("task_id = 'stopped'")
+        assert 0 < rows.count() == rows.select(key).distinct().count()
 
 
 def test_a_click_with_line_breaks_is_one_message(spark):

@@ -8,8 +8,8 @@ from random import Random
 
 from mallpulse import schemas
 from mallpulse.sources import adlog
-from mallpulse.sources.kvstore import publish_changes, read_current
-from mallpulse.streaming import listed, realtime, watermark
+from mallpulse.sources.editions import Edition, Run, Store, newest_edition, Folder, read_store
+from mallpulse.streaming import listed, realtime, trend, watermark
 
 from .test_edge_cases import BAN_BATCHES, sequential_replay
 
@@ -95,11 +95,12 @@ def test_replayed_batch_changes_nothing(spark):
         write_batch(spark, src, b)
     layout = realtime.AdsJobLayout(os.path.join(work, "job"))
     run(spark, src, layout)
-    for query in ("records", "gate"):
-        commits = os.path.join(layout.checkpoint(query), "commits")
-        last = max(int(f) for f in os.listdir(commits) if f.isdigit())
-        os.remove(os.path.join(commits, str(last)))
-        crc = os.path.join(commits, f".{last}.crc")
+    # As if the job had died after writing everything but before either record of it: the edition and Spark's own.
+    newest = newest_edition(Folder(spark, layout.root))
+    assert newest == 9
+    for path in (f"{layout.root}/editions/0/9", f"{layout.root}/editions/0/8", f"{layout.checkpoint}/commits/4"):
+        os.remove(path)
+        crc = os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc")
         if os.path.exists(crc):
             os.remove(crc)
     run(spark, src, layout)
@@ -139,32 +140,30 @@ def test_watermark_closes_days(spark):
     recs = spark.createDataFrame(rows, schemas.ADS_LOG)
     recs.coalesce(1).write.parquet(f"{work}/topic/b000")
     layout = realtime.AdsJobLayout(os.path.join(work, "job"))
-    rules = realtime.AdsRules(also=(watermark.publish_watermarked(layout.path("wm"), 2 * 3600 * 1000),))
+    rules = realtime.AdsRules(also=(watermark.publish_watermarked(2 * 3600 * 1000),))
     realtime.run_ads_job(spark, adlog.read_records_stream(spark, f"{work}/topic/b*/*.parquet"), layout, rules)
-    got = {(r["day"], r["click_count"]) for r in watermark.final_watermarked_totals(spark, layout.path("wm")).collect()}
+    got = {(r["day"], r["click_count"]) for r in watermark.final_watermarked_totals(spark, layout.root).collect()}
     assert got == {(D1, 1), (D2, 2)}
     # Without the watermark the late click counts.
     plain = {(r["day"], r["click_count"]) for r in realtime.final_totals(spark, layout).collect()}
     assert plain == {(D1, 2), (D2, 2)}
 
 
-def test_continuous_queries_run_together(spark):
-    """With a processing-time trigger both queries run side by side on a growing topic."""
+def test_continuous_query_follows_the_topic(spark):
+    """With a processing-time trigger the query keeps up with a growing topic."""
     work = tempfile.mkdtemp(prefix="continuous-")
     src = os.path.join(work, "topic")
     layout = realtime.AdsJobLayout(os.path.join(work, "job"))
     write_batch(spark, src, 0)
     records = adlog.read_records_stream(spark, f"{src}/b*/*.parquet", max_files_per_trigger=1)
     rules = realtime.AdsRules(3)
-    queries = realtime.run_ads_job(spark, records, layout, rules, trigger={"processingTime": "1 second"}, wait=False)
+    query = realtime.run_ads_job(spark, records, layout, rules, trigger={"processingTime": "1 second"}, wait=False)
     try:
         for b in range(1, 5):
             write_batch(spark, src, b)
-            for q in queries:
-                q.processAllAvailable()
+            query.processAllAvailable()
     finally:
-        for q in queries:
-            q.stop()
+        query.stop()
     realtime.end_topic(spark, layout, rules)
     check_outputs(spark, layout)
 
@@ -217,7 +216,7 @@ def test_random_deliveries_equal_the_replay(spark):
 
 def test_outside_bans_act_from_the_next_micro_batch(spark):
     listed = []
-    rules = realtime.AdsRules(listed=lambda s: s.createDataFrame(listed, "user_id string"))
+    rules = realtime.AdsRules(partitions=1, listed=lambda s: s.createDataFrame(listed, "user_id string"))
     layout = realtime.AdsJobLayout(tempfile.mkdtemp(prefix="outside-"))
     for version, batch in enumerate((1, 2, 3)):
         rows = [(0, batch, batch, 0, D1, "N", "X", "u", "a", None, True)]
@@ -229,13 +228,62 @@ def test_outside_bans_act_from_the_next_micro_batch(spark):
     assert [tuple(r) for r in realtime.final_bans(spark, layout).collect()] == [("u", None)]
 
 
-def test_reading_a_store_does_not_slow_down_with_its_age(spark):
-    root, schema = tempfile.mkdtemp(prefix="age-"), "k bigint, v bigint"
-    read = {}
-    for version in range(13):
-        changed = spark.createDataFrame([(version % 3, version)], schema)
-        publish_changes(changed, root, version, schema, ["k"], full_copy_every=4)
-        now = read_current(spark, root, schema, ["k"])
-        read[version] = len({os.path.dirname(f) for f in now.inputFiles()})
-    assert {r["k"]: r["v"] for r in now.collect()} == {0: 12, 1: 10, 2: 11}
-    assert max(read.values()) <= 4
+def test_a_partition_that_turns_up_late_does_not_change_bans(spark):
+    """Without the number of partitions, batches wait for one that may still turn up, but not for ever."""
+    layout = realtime.AdsJobLayout(tempfile.mkdtemp(prefix="late-"))
+    micro_batches = [[(p, b, D1, "u", "a")] for p in (0, 1) for b in (1, 2, 3)]
+    deliver(spark, layout, realtime.AdsRules(4, idle_ms=50_000), micro_batches)
+    assert admitted_per_batch(spark, layout) == {1: 2, 2: 2}
+    layout = realtime.AdsJobLayout(tempfile.mkdtemp(prefix="idle-"))
+    rows = [(0, 1, 1, 0, D1, "N", "X", "u", "a", None, True), (0, 2, 11, 0, D1, "N", "X", "u", "a", None, True), (1, 1, 1, 0, D1, "N", "X", "u", "a", None, True)]
+    realtime.process_batch(spark.createDataFrame(rows, realtime.ARRIVAL_SCHEMA), 0, layout, realtime.AdsRules(partitions=2, idle_ms=45_000))
+    assert admitted_per_batch(spark, layout) == {1: 2}  # partition 1 has been silent for nine batches
+
+
+def test_late_clicks_correct_archived_days(spark):
+    layout = realtime.AdsJobLayout(tempfile.mkdtemp(prefix="archive-"))
+    rules = realtime.AdsRules(threshold=3, partitions=1, archive_after_ms=86_400_000)
+    first = int(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp()) // 5
+    for version, (batch, day) in enumerate([(first, D1), (first + 17_280, D2), (first + 2 * 17_280, D2), (first + 2 * 17_280 + 1, D1), (first + 2 * 17_280 + 2, D1), (first + 3 * 17_280, "2026-01-04")]):
+        rows = [(0, version, batch, 0, day, "N", "X", "u", "a", None, True)]
+        realtime.process_batch(spark.createDataFrame(rows, realtime.ARRIVAL_SCHEMA), 2 * version, layout, rules)
+        archived = {r["day"]: r["click_count"] for r in realtime.final_totals(spark, layout, True).collect()}
+        live = {r["day"]: r["click_count"] for r in realtime.final_totals(spark, layout, False).collect()}
+        # each click is decided when the next one arrives
+        assert (archived, live) == [({}, {}), ({}, {D1: 1}), ({D1: 1}, {D2: 1}), ({D1: 1}, {D2: 2}), ({D1: 2}, {D2: 2}), ({D1: 3, D2: 2}, {})][version]
+    assert [tuple(r) for r in realtime.final_bans(spark, layout).collect()] == [("u", first + 2 * 17_280 + 2)]
+
+
+def test_trend_counts_the_hour_up_to_each_minute(spark):
+    layout = realtime.AdsJobLayout(tempfile.mkdtemp(prefix="trend-"))
+    rules = realtime.AdsRules(1000, partitions=1, also=(trend.publish_trend,))
+    midnight, random = 20_454 * 1440, Random(4)
+    minutes = [midnight + random.randrange(-90, 90) for _ in range(60)] + [midnight - 3000]
+    for version in range(3):
+        rows = [(0, i, version, m * 60_000 + i, "d", "N", "X", "u", "ab"[i % 2], None, True) for i, m in enumerate(minutes) if i % 3 == version]
+        realtime.process_batch(spark.createDataFrame(rows, realtime.ARRIVAL_SCHEMA), 2 * version, layout, rules, ended=version == 2)
+    counts = Counter(("ab"[i % 2], m) for i, m in enumerate(minutes))
+    expected = {(ad, m, n, sum(counts[ad, m - back] for back in range(60))) for (ad, m), n in counts.items()}
+    assert {tuple(r) for r in trend.final_trend(spark, layout.root).collect()} == expected
+
+
+def test_a_long_life_does_not_slow_a_store_down(spark, monkeypatch):
+    """Micro-batches for one day read no files of other days, and neither reads, files nor look-ups grow with their number."""
+    root, store = tempfile.mkdtemp(prefix="age-"), Store("s", "day string, k bigint, v bigint", ("day", "k"), "k")
+    looked, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda self, name: looked.append(name) or exists(self, name))
+    job, used = Run(keep=2), {}
+    for number in range(60):
+        looked.clear()
+        edition = Edition(spark, root, 2 * number, shares=1, run=job, merge_after=3)
+        day = f"2026-01-{1 + number // 20:02d}"
+        read = edition.read(store, edition.touched(spark.createDataFrame([(day, 0, 0)], store.columns), store)["s"]).inputFiles()
+        assert all(f"slot={day}." in f for f in read)
+        edition.change(store, spark.createDataFrame([(day, number % 3, number)], store.columns))
+        edition.commit()
+        used[number] = len(read), len(looked), sum(name.endswith(".parquet") for _, _, names in os.walk(f"{root}/s") for name in names)
+    assert max(used[n][0] for n in used) <= 4 and max(used[n][1] for n in used) <= 6
+    assert used[59][2] <= used[19][2] + 2 * 4  # each past day keeps the layers that it has not merged
+    assert {(r["day"], r["k"]): r["v"] for r in read_store(spark, root, store).collect()} == {(f"2026-01-{1 + n // 20:02d}", n % 3): n for n in range(60)}
+    looked.clear()
+    assert newest_edition(Folder(spark, root)) == 118 and len(looked) < 16
