@@ -1,9 +1,10 @@
 """Documents that contain benchmark passages, also with numbers, names or units exchanged.
 
-Texts are canonicalised word by word: a number, a name (a capital inside a
-sentence) and a unit after a number become typed placeholders, other words lose
-case and punctuation.  Windows of the canonical words of benchmark items are
-looked up by hash in every document.  A match counts only if its placeholders
+Texts are canonicalised: numbers, also in words, become a typed placeholder, and so
+does whatever follows a number, which may be its unit.  Capitalised words in a row
+become one more, as names do and the first words of sentences, which can't be told
+from them.  Other words lose case and punctuation.  Windows of the canonical words
+of benchmark items are looked up by hash in every document.  A match counts only if its placeholders
 stand for the same things throughout: wherever the item repeats a value, the
 document must repeat the value it put there.  Two values of an item may meet in
 one, as exchanged numbers do by chance.
@@ -26,59 +27,65 @@ from pyspark.sql import functions as F
 from mallpulse.llm.words import WordTable, window_hashes, word_hashes
 from mallpulse.session import materialize
 
-#: Words that count as a unit when they follow a number.
-UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles mg g kg lb lbs pound pounds ounce ounces ton tons
-    ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years
-    km/h mph percent % dollar dollars euro euros cent cents degree degrees watt watts volt volts""".split())
+#: Numbers in words, whole or joined by hyphens.
+NUMBER_WORDS = frozenset("""zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
+    nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion half dozen""".split())
 #: Words of an item in a row that are a benchmark passage, however small a part of the item they are.
 PASSAGE = 20
 #: Benchmark words looked up in one pass over the documents; more take more passes.
 BLOCK_WORDS = 4_000_000
 
-_CAPITAL, _ENDS, _NUMBER, _UNIT = (np.uint64(1 << i) for i in range(4))
-_FLAGS = np.uint64(15)
-_NAME_HASH, _NUMBER_HASH, _UNIT_HASH = (np.uint64(xxhash.xxh64_intdigest(t) & ~15) for t in ("<name>", "<number>", "<unit>"))
+_CAPITAL, _NUMBER, _FLAGS = np.uint64(1), np.uint64(2), np.uint64(3)
+_NAME_HASH, _NUMBER_HASH, _UNIT_HASH = _PLACEHOLDERS = tuple(np.uint64(xxhash.xxh64_intdigest(t) & ~3) for t in ("<name>", "<number>", "<unit>"))
 
 
 def _describe(word: bytes) -> int:
-    """60 bits of hash over the bare word in lower case, then what kind of word it may be."""
+    """62 bits of hash over the bare word in lower case, then whether it may be a name and whether it is a number."""
     text = word.decode("utf-8", "replace")
     bare = text if text.isalnum() else "".join(c for c in text if c.isalnum()) or text
     low = bare.lower()
-    flags = (bare[0].isupper() and bare[1:] == low[1:]) | (text[-1] in ".!?:") << 1 | any(map(str.isdigit, bare)) << 2 | (low in UNITS or text in UNITS) << 3
-    return xxhash.xxh64_intdigest(low) & ~15 | flags
+    number = low in NUMBER_WORDS or any(map(str.isdigit, bare)) or "-" in text and all(part in NUMBER_WORDS for part in text.lower().strip(".,;:!?()").split("-"))
+    return xxhash.xxh64_intdigest(low) & ~3 | (bare[0].isupper() and bare[1:] == low[1:]) | number << 1
 
 
-def canonical(words: list[bytes], table: WordTable) -> np.ndarray:
-    """A hash for each word, equal for all words that one placeholder stands for."""
+def canonical(words: list[bytes], table: WordTable) -> tuple[np.ndarray, np.ndarray]:
+    """For each canonical word a hash, equal for all that one placeholder stands for, and a hash of what stands there."""
     found = word_hashes(words, table)
-    hashes = found & ~_FLAGS
-    if len(found):
-        previous = np.concatenate((np.array([_ENDS]), found[:-1]))
-        number = found & _NUMBER != 0
-        hashes[(found & _CAPITAL != 0) & (previous & _ENDS == 0)] = _NAME_HASH
-        hashes[(found & _UNIT != 0) & (previous & _NUMBER != 0)] = _UNIT_HASH
-        hashes[number] = _NUMBER_HASH
-    return hashes
+    if not len(found):
+        return found, found
+    number = found & _NUMBER != 0
+    name = (found & _CAPITAL != 0) & ~number
+    starts = np.flatnonzero(~name | ~np.concatenate(([False], name[:-1])))
+    values = np.add.reduceat(found & ~_FLAGS, starts)
+    number, name = number[starts], name[starts]
+    hashes = values.copy()
+    hashes[np.concatenate(([False], number[:-1]))] = _UNIT_HASH
+    hashes[name] = _NAME_HASH
+    hashes[number] = _NUMBER_HASH
+    return hashes, values
 
 
 class Templates:
     """The windows of some benchmark items, by hash."""
 
     def __init__(self, items: list[tuple[int, bytes]], window: int):
-        self.items, self.window = [(i, text.split()) for i, text in items], window
+        self.items, self.window = items, window
 
     @cached_property
     def table(self) -> WordTable:
         return WordTable(_describe)
 
+    @cached_property
+    def canonical(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [canonical(text.split(), self.table) for _, text in self.items]
+
     @cached_property
     def places(self) -> dict[int, dict[int, list[tuple[int, int]]]]:
         """By window length and hash, (item number, position); items shorter than a window are one window."""
         found: dict = defaultdict(lambda: defaultdict(list))
-        for number, (_, words) in enumerate(self.items):
-            size = min(self.window, len(words))
-            for at, key in enumerate(window_hashes(canonical(words, self.table), size).tolist() if size else ()):
+        for number, (hashes, _) in enumerate(self.canonical):
+            size = min(self.window, len(hashes))
+            for at, key in enumerate(window_hashes(hashes, size).tolist() if size else ()):
                 found[size][key].append((number, at))
         return {size: dict(keys) for size, keys in found.items()}
 
@@ -93,33 +100,33 @@ class Templates:
 
     def matches(self, words: list[bytes]) -> dict[int, tuple[float, int]]:
         """By item number, the share of its windows that a document holds and the length of the longest passage."""
-        hashes, seen = canonical(words, self.table), defaultdict(list)
+        (hashes, values), seen = canonical(words, self.table), defaultdict(list)
         for size, sieve in self.sieves.items():
             keys = window_hashes(hashes, size)
             for at in np.flatnonzero(sieve[keys >> np.uint64(42)]).tolist():
                 for number, place in self.places[size].get(int(keys[at]), ()):
                     seen[number].append((place, at, size))
-        return {number: (self._consistent(number, places, words, hashes), self._longest_passage(number, places, words, hashes)) for number, places in seen.items()}
+        return {number: (self._consistent(number, places, values), self._longest_passage(number, places, values)) for number, places in seen.items()}
 
-    def _consistent(self, number: int, places: list[tuple[int, int, int]], words: list[bytes], hashes: np.ndarray) -> float:
-        item = self.items[number][1]
+    def _consistent(self, number: int, places: list[tuple[int, int, int]], ours: np.ndarray) -> float:
+        hashes, theirs = self.canonical[number]
         copies: dict[int, tuple[dict, set]] = defaultdict(lambda: ({}, set()))
         for place, at, size in sorted(places):
             there, held = copies[at - place]
-            slots = [(item[place + k], words[at + k]) for k in range(size) if hashes[at + k] in (_NAME_HASH, _NUMBER_HASH, _UNIT_HASH)]
+            slots = [(theirs[place + k], ours[at + k]) for k in range(size) if hashes[place + k] in _PLACEHOLDERS]
             values = dict(slots)
             if all(there.get(a, b) == b == values[a] for a, b in slots):
                 there.update(values)
                 held.add(place)
-        return len(set().union(*(held for _, held in copies.values()))) / max(1, len(item) - self.window + 1)
+        return len(set().union(*(held for _, held in copies.values()))) / max(1, len(theirs) - self.window + 1)
 
-    def _longest_passage(self, number: int, places: list[tuple[int, int, int]], words: list[bytes], hashes: np.ndarray) -> int:
+    def _longest_passage(self, number: int, places: list[tuple[int, int, int]], values: np.ndarray) -> int:
         """Words in the longest run of consecutive windows throughout which placeholders stand for the same things.
 
         At least half of a passage has to be the same words in both texts: a row
         of numbers is no passage of any other row of numbers.
         """
-        item, longest = self.items[number][1], 0
+        (hashes, item), longest = self.canonical[number], 0
         copies: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for place, at, size in sorted(places):
             copies[at - place].append((place, size))
@@ -131,8 +138,8 @@ class Templates:
                 if place > stop:
                     start = stop = place
                 for k in range(stop, place + size):
-                    theirs, ours = self.table[item[k]] >> 4, self.table[words[k + shift]] >> 4
-                    if hashes[k + shift] in (_NAME_HASH, _NUMBER_HASH, _UNIT_HASH):
+                    theirs, ours = item[k], values[k + shift]
+                    if hashes[k] in _PLACEHOLDERS:
                         value, before = last.get(theirs, (ours, k))
                         if value != ours:
                             start = max(start, before + 1)
