@@ -35,20 +35,19 @@ class LongestMatch:
 
     def __init__(self, pieces):
         self.edges: dict[int, int] = {}  # node * 256 + byte -> node
-        depth_order, ends = [(0, 0, 0)], {0: False}
+        made, ends = [], {0: False}  # depth, node, its parent and last byte
         for piece in sorted(pieces, key=len):
             node = 0
-            for byte in piece:
+            for depth, byte in enumerate(piece):
                 step = node * 256 + byte
                 if step not in self.edges:
                     self.edges[step] = len(ends)
                     ends[len(ends)] = False
-                    depth_order.append((self.edges[step], node, byte))
+                    made.append((depth, self.edges[step], node, byte))
                 node = self.edges[step]
             ends[node] = node != 0
         self.fail, self.popped = [-1] * len(ends), [0] * len(ends)
-        # A node is made after its parent and never deeper than a later piece's, so this order is by depth per branch.
-        for node, parent, byte in depth_order[1:]:
+        for _, node, parent, byte in sorted(made):  # a link leads to a node that is less deep
             if ends[node]:
                 self.fail[node], self.popped[node] = 0, 1
                 continue
