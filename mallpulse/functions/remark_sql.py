@@ -7,6 +7,8 @@ where a group holds one row per city.  ``city_remark_of(array)`` is a SQL
 function over such a histogram collected into an array of
 struct(city_name, clicks); it runs in the JVM with no Python at all:
 ``city_remark_of(collect_list(named_struct('city_name', c, 'clicks', n)))``.
+Over raw click rows, :data:`CITY_REMARK_OF_ROWS` counts the names in a sketch that
+merges partial counts, so that neither Python nor a gathered group is needed.
 All give the text of :func:`mallpulse.functions.shares.city_remark`.
 """
 
@@ -91,9 +93,27 @@ RETURN transform(
 """
 
 
+#: City names that a group may have in :data:`CITY_REMARK_OF_ROWS`.  The sketch counts exactly while it has room for all.
+MAX_CITIES = 10_000
+
+CITY_REMARK_OF_COUNTS_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION city_remark_of_counts(counts ARRAY<STRUCT<item: STRING, count: BIGINT>>, total BIGINT)
+RETURNS STRING
+RETURN CASE
+  WHEN aggregate(counts, 0L, (sum, c) -> sum + c.count) <> total THEN CAST(raise_error('too many city names') AS STRING)
+  WHEN total > 0 THEN city_remark_of(transform(counts, c -> named_struct('city_name', c.item, 'clicks', c.count)))
+END
+"""
+
+#: The remark of a group of rows with a ``city_name``, as a SQL aggregate expression; more names than there is room for are an error.
+CITY_REMARK_OF_ROWS = (f"city_remark_of_counts(approx_top_k(city_name, {MAX_CITIES}, {4 * MAX_CITIES}) FILTER (WHERE city_name IS NOT NULL), "
+                       "count(city_name))")
+
+
 def register_city_remark(spark: SparkSession) -> None:
-    """Register ``city_remark``, ``city_remark_counted`` and ``city_remark_of`` for SQL."""
+    """Register the functions above for SQL."""
     ship_code()
     spark.udf.register("city_remark", city_remark)
     spark.udf.register("city_remark_counted", city_remark_counted)
     spark.sql(CITY_REMARK_OF_SQL)
+    spark.sql(CITY_REMARK_OF_COUNTS_SQL)

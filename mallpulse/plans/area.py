@@ -166,16 +166,13 @@ def register_area_views(spark: SparkSession, data_dir: str, n: int = 3) -> None:
 
 
 def city_remark_sql_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The remark through its SQL aggregate, per area and product.
-
-    Counting per city first keeps each aggregate group to one row per city.
-    """
-    from ..functions.remark_sql import register_city_remark
+    """The remark as a SQL aggregate over the located clicks, per area and product."""
+    from ..functions.remark_sql import CITY_REMARK_OF_ROWS, register_city_remark
     register_city_remark(spark)
     register_area_views(spark, data_dir)
-    return spark.sql("""
-        SELECT area, click_product_id, city_remark_counted(city_name, city_clicks) AS city_remark
-        FROM area_product_city_counts
+    return spark.sql(f"""
+        SELECT area, click_product_id, {CITY_REMARK_OF_ROWS} AS city_remark
+        FROM area_clicks_with_city
         GROUP BY area, click_product_id""")
 
 

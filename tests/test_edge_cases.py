@@ -228,7 +228,7 @@ def test_encode_round_trip(spark):
 
 
 def test_sql_remark_functions_agree(spark):
-    from mallpulse.functions.remark_sql import register_city_remark
+    from mallpulse.functions.remark_sql import CITY_REMARK_OF_ROWS, register_city_remark
     register_city_remark(spark)
     rows = [(i, city, n) for i, (hist, _) in enumerate(REMARKS) for city, n in hist.items()]
     spark.createDataFrame(rows, "g long, city_name string, clicks long").createOrReplaceTempView("remark_cases")
@@ -245,3 +245,5 @@ def test_sql_remark_functions_agree(spark):
     plain = {r["g"]: r["r"] for r in spark.sql(
         "SELECT g, city_remark(city_name) AS r FROM remark_raw GROUP BY g").collect()}
     assert plain == {0: "A:100.0%", 1: "A:66.7%,B:33.3%"}
+    merged = spark.sql(f"SELECT g, {CITY_REMARK_OF_ROWS} AS r FROM (SELECT * FROM remark_raw UNION ALL SELECT 2, NULL) GROUP BY g")
+    assert {r["g"]: r["r"] for r in merged.collect()} == plain | {2: None}
