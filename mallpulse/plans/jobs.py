@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.render import make_key, split_key
-from ..operators import blacklist, categories, regions
+from ..operators import audit, blacklist, categories, regions
 from ..operators.conditions import bounds_from_conditions, parse_conditions
 from ..session import materialize, new_work_dir
 from ..sources import adlog
@@ -154,6 +154,15 @@ def visit_action_load_job(spark: SparkSession, data_dir: str, target: str | None
     return load_visit_actions(raw, f"{root}/actions", f"{root}/quarantine")
 
 
+def visit_log_audit_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Set faulty actions apart, with the names of their faults, and count each day's faults."""
+    actions = read_table(spark, data_dir, "user_visit_action")
+    path = target or new_work_dir(spark, "faulty-actions")
+    dimensions = (read_table(spark, data_dir, name) for name in ("user_info", "product_info", "city_info"))
+    audit.faulty_actions(actions, *dimensions).write.parquet(path)
+    return audit.daily_faults(spark.read.parquet(path), actions)
+
+
 def ad_log_publish_job(spark: SparkSession, data_dir: str, target: str | None = None,
                        kafka_brokers: str | None = None, topic: str = "ads_log") -> DataFrame:
     """Encode the topic's valid clicks back into lines and publish them.
@@ -303,6 +312,22 @@ WHERE user_id IS NOT NULL AND session_id IS NOT NULL
   AND TRY_STRPTIME(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 """
 
+VISIT_LOG_AUDIT_JOB_SQL = """
+WITH groups AS (SELECT date, count(*) AS n FROM user_visit_action
+                GROUP BY date, user_id, session_id, page_id, action_time, search_keyword, click_category_id, click_product_id,
+                         order_category_ids, order_product_ids, pay_category_ids, pay_product_ids, city_id)
+, faults AS (
+  SELECT date, 'unknown_user' AS fault FROM user_visit_action WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM user_info)
+  UNION ALL SELECT date, 'unknown_city' FROM user_visit_action WHERE city_id IS NULL OR city_id NOT IN (SELECT city_id FROM city_info)
+  UNION ALL SELECT date, 'unknown_product' FROM user_visit_action
+            WHERE click_product_id > 0 AND click_product_id NOT IN (SELECT product_id FROM product_info)
+  UNION ALL SELECT date, 'wrong_day' FROM user_visit_action WHERE date IS DISTINCT FROM substr(action_time, 1, 10)
+  UNION ALL SELECT date, 'repeated' FROM (SELECT date, unnest(range(n - 1)) FROM groups))
+, days AS (SELECT date, count(*) AS day_rows FROM user_visit_action GROUP BY date)
+SELECT f.date, fault, count(*) AS row_count, day_rows, count(*) / day_rows AS share
+FROM faults f JOIN days d ON f.date IS NOT DISTINCT FROM d.date GROUP BY f.date, fault, day_rows
+"""
+
 SAVE_VISIT_ACTION_TABLE_SQL = "SELECT * FROM user_visit_action"
 
 STORE_AREA_COUNT_INFO_SQL = ("SELECT area, product_name, clickcount, city_remark FROM ("

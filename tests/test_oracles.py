@@ -84,6 +84,23 @@ def test_matches_duckdb(spark, test_data_dir, sample, name):
     assert not spark_only and not duck_only, (list(spark_only.items())[:3], list(duck_only.items())[:3])
 
 
+LONG_JOBS = {
+    "ads_archive_job": (realtime.ads_archive_job, realtime.ADS_ARCHIVE_JOB_SQL),
+    "ads_serving_store_job": (realtime.ads_serving_store_job, realtime.ADS_SERVING_STORE_JOB_SQL),
+    "realtime_ads_restart": (realtime.realtime_ads_restart, realtime.REALTIME_ADS_JOB_SQL),
+    "stream_ad_click_trend": (realtime.stream_ad_click_trend, realtime.STREAM_AD_CLICK_TREND_SQL),
+    "visit_log_audit_job": (jobs.visit_log_audit_job, jobs.VISIT_LOG_AUDIT_JOB_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LONG_JOBS))
+def test_long_jobs_match_duckdb(spark, test_data_dir, name):
+    data = os.path.join(test_data_dir, "odd")
+    query, sql = LONG_JOBS[name]
+    spark_only, duck_only = diff(query(spark, data), duck(data), sql)
+    assert not spark_only and not duck_only, (list(spark_only.items())[:3], list(duck_only.items())[:3])
+
+
 @pytest.mark.parametrize("name", ["offline_category_job", "store_category_top10"])
 def test_category_tables(spark, test_data_dir, name):
     data = os.path.join(test_data_dir, "odd")
