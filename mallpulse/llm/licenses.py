@@ -30,10 +30,13 @@ CC = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Att
 _TERMS, _FOUNDATION = "under the terms of the GNU", "as published by the Free Software Foundation"
 #: Common notices by SPDX identifier.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
+    *(("MIT", f"{verb} under the MIT License.") for verb in ("Released", "Licensed", "Distributed", "Available")),
+    ("MIT", "under the terms of the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    # a notice without a version allows any
+    ("GPL-1.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("Zlib", "In no event will the authors be held liable for any damages arising from the use of this software."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"),
@@ -51,6 +54,7 @@ NOTICES = [
     *((f"{key}-only", f"This work is licensed under the GNU {name} Public License, version {v}.") for key, name, v in GNU),
     *((f"{key}-only", f"{_TERMS} {name} Public License {_FOUNDATION}, version {v}") for key, name, v in GNU),
     *((f"{key}-only", f"{_TERMS} {name} Public License version {v} {_FOUNDATION}") for key, name, v in GNU),
+    *((f"{key}-only", f"under the terms of version {v} of the GNU {name} Public License") for key, name, v in GNU),
     *((f"{key}-or-later", f"{_TERMS} {name} Public License {_FOUNDATION}, either version {v}") for key, name, v in GNU),
     *((f"CC-{key}-{v}", f"This work is licensed under a Creative Commons {name} {v} {scope} License.")
       for key, name in CC for v, scope in (("4.0", "International"), ("3.0", "Unported"))),
