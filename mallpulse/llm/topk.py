@@ -8,8 +8,13 @@ Each vector is keyed by its nearest pivot and its distance from it, sorted, and
 cut into annuli: blocks of vectors at similar distances from one pivot.  Queries
 first search the annulus they lie in, which gives each a k-th best score to
 beat.  By the triangle inequality, no vector is nearer to a query than the
-difference between their distances from a pivot.  The search expands to the
-other annuli only as far as this bound leaves room for a better score.
+difference between their distances from a pivot.  So the annuli are sorted by
+this bound, and the search expands from near to far ones in waves.  Each wave
+raises the scores to beat, and a query stops where the bound leaves no room for
+a better one.
+
+Only the annuli's bounds are paired with blocks of queries.  The queries then
+travel to the annuli, each of which goes to a worker once for many blocks.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mallpulse.session import materialize
 
@@ -27,8 +33,17 @@ from mallpulse.session import materialize
 PIVOTS = 32
 ANNULUS = 4_096
 
-_ANNULI = "pivot int, low double, high double, ids binary, vectors binary"
-_QUERIES = "query_ids binary, query_vectors binary, bars binary, least double, longest double, nearest array<double>, farthest array<double>"
+#: Annuli that a block of queries searches in the first wave, and the factor by which each wave expands the search.
+WAVE = 8
+
+#: Blocks of queries that one copy of an annulus serves.
+SHARE = 256
+
+_ANNULI = pa.schema([("pivot", pa.int32()), ("low", pa.float64()), ("high", pa.float64()), ("ids", pa.binary()), ("vectors", pa.binary()), ("asking", pa.list_(pa.int32()))])
+_HIT = [("spot", pa.int32()), ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]
+_HITS = pa.schema([("block", pa.int64()), *_HIT])
+_QUERIES = pa.schema([("block", pa.int64()), ("ids", pa.binary()), ("vectors", pa.binary()), ("longest", pa.float64()),
+                      ("nearest", pa.list_(pa.float64())), ("farthest", pa.list_(pa.float64())), ("hits", pa.list_(pa.struct(_HIT)))])
 
 
 def usable_vectors(table: DataFrame, factor: float) -> DataFrame:
@@ -70,23 +85,37 @@ def _key(pivots: Pivots, width: int):
     return key
 
 
-def _cut_annuli(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by pivot and distance, as blocks of one pivot each."""
-    held: list[tuple] = []
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, as each may hold megabytes."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
 
-    def annulus():
+def _cut_annuli(every: int):
+    """Rows sorted by pivot, distance and id, as blocks of one pivot each.  ``asking`` holds the places of the queries, repeated rows once."""
+    def annulus(held: list[tuple], asking: list[int]) -> pa.RecordBatch:
         ids, pivots, away, packed = zip(*held)
-        held.clear()
-        return pa.RecordBatch.from_arrays([pa.array([pivots[0]], pa.int32()), pa.array([away[0]]), pa.array([away[-1]]),
-                                           pa.array([np.array(ids, np.int64).tobytes()], pa.binary()), pa.array([b"".join(packed)], pa.binary())],
-                                          names=["pivot", "low", "high", "ids", "vectors"])
-    for batch in batches:
-        for row in zip(*(batch[name].to_pylist() for name in ("vec_id", "pivot", "away", "packed"))):
-            if held and (len(held) == ANNULUS or row[1] != held[0][1]):
-                yield annulus()
-            held.append(row)
-    if held:
-        yield annulus()
+        return pa.RecordBatch.from_pylist([{"pivot": pivots[0], "low": away[0], "high": away[-1], "ids": np.array(ids, np.int64).tobytes(),
+                                            "vectors": b"".join(packed), "asking": asking}], _ANNULI)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, asking, seen = [], [], set()
+        last = None
+        for batch in batches:
+            for row in zip(*(batch[name].to_pylist() for name in ("vec_id", "pivot", "away", "packed"))):
+                if held and (len(held) == ANNULUS or row[1] != held[0][1]):
+                    yield annulus(held, asking)
+                    held, asking = [], []
+                if row[:3] != last:
+                    last, seen = row[:3], set()
+                if row[0] % every == 0 and row[3] not in seen:
+                    seen.add(row[3])
+                    asking.append(len(held))
+                held.append(row)
+        if held:
+            yield annulus(held, asking)
+    return cut
 
 
 def _unpack(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -94,29 +123,34 @@ def _unpack(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.frombuffer(vectors).reshape(len(numbers), -1)
 
 
-def _scores(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+def _best_hits(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, bars: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(place of the query, id, score) of each query's k best vectors that reach its bar; ties go to smaller ids, in whose order the vectors come."""
     scores = queries @ vectors.T
     scores[query_ids[:, None] == ids] = -np.inf  # a query is no candidate of its own
-    return scores
+    found = []
+    for spot, (line, bar) in enumerate(zip(scores, bars)):
+        good = np.flatnonzero((line >= bar) & (line > -np.inf))
+        good = good[np.argsort(-line[good], kind="stable")[:k]]
+        found.append((np.full(len(good), spot), ids[good], line[good].astype(np.int64)))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
 
+def _by_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(ids, kind="stable")
+    return ids[order], vectors[order]
 
-def _first_search(pivots: Pivots, every: int, k: int):
-    """The queries of each annulus with the k-th best score found there, and their distances from all pivots."""
+
+def _search_home(pivots: Pivots, k: int):
+    """The queries of each annulus as a block, with their best hits in it and their range of distances from each pivot."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, vectors = _unpack(row["ids"], row["vectors"])
-                chosen = ids % every == 0
-                if not chosen.any():
-                    continue
-                scores = _scores(ids[chosen], vectors[chosen], ids, vectors)
-                bars = np.partition(scores, -k, axis=1)[:, -k] if len(ids) >= k else np.full(chosen.sum(), -np.inf)
-                away = pivots.distances(vectors[chosen], False)
-                yield pa.RecordBatch.from_pylist([{
-                    "query_ids": ids[chosen].tobytes(), "query_vectors": vectors[chosen].tobytes(), "bars": bars.tobytes(), "least": bars.min(),
-                    "longest": (vectors[chosen] ** 2).sum(1).max(), "nearest": away.min(0), "farthest": away.max(0)}],
-                    pa.schema([("query_ids", pa.binary()), ("query_vectors", pa.binary()), ("bars", pa.binary()), ("least", pa.float64()),
-                               ("longest", pa.float64()), ("nearest", pa.list_(pa.float64())), ("farthest", pa.list_(pa.float64()))]))
+        for row in _lines(batches):
+            ids, vectors = _unpack(row["ids"], row["vectors"])
+            query_ids, queries = ids[row["asking"]], vectors[row["asking"]]
+            spots, found, scores = _best_hits(query_ids, queries, *_by_id(ids, vectors), np.full(len(queries), -np.inf), k)
+            away = pivots.distances(queries, False)
+            hits = [{"spot": s, "query_id": q, "vec_id": i, "score": n} for s, q, i, n in zip(*(c.tolist() for c in (spots, query_ids[spots], found, scores)))]
+            yield pa.RecordBatch.from_pylist([{"block": row["annulus"], "ids": query_ids.tobytes(), "vectors": queries.tobytes(), "longest": (queries ** 2).sum(1).max(),
+                                               "nearest": away.min(0).tolist(), "farthest": away.max(0).tolist(), "hits": hits}], _QUERIES)
     return search
 
 
@@ -126,30 +160,61 @@ def _best_scores(gap, norm, reach: float):
 
 
 def _search(pivots: Pivots, k: int):
-    """For queries that an annulus may still help, its best scores that reach the query's bar; ties go to smaller ids."""
+    """Hits of the blocks of queries that follow each annulus, for the queries that it may still help."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                query_ids, queries = _unpack(row["query_ids"], row["query_vectors"])
-                away = pivots.distances(queries, False)[:, row["pivot"]]
-                gap = np.maximum(np.maximum(row["low"] - away, away - row["high"]), 0)
-                bars = np.frombuffer(row["bars"])
-                open_ = _best_scores(gap, (queries ** 2).sum(1), pivots.reach) >= bars
-                if not open_.any():
-                    continue
-                ids, vectors = _unpack(row["ids"], row["vectors"])
-                order = np.argsort(ids)
-                ids, bars, query_ids = ids[order], bars[open_], query_ids[open_]
-                scores = _scores(query_ids, queries[open_], ids, vectors[order])
-                found = []
-                for query, bar, line in zip(query_ids, bars, scores):
-                    good = np.flatnonzero((line >= bar) & (line > -np.inf))
-                    good = good[np.argsort(-line[good], kind="stable")[:k]]
-                    found.append((np.full(len(good), query), ids[good], line[good].astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["query_id", "vec_id", "score"])
+        for row in _lines(batches):
+            if row["block"] is None:
+                annulus, (ids, vectors) = row, _by_id(*_unpack(row["ids"], row["vectors"]))
+                continue
+            query_ids, queries = _unpack(row["ids"], row["vectors"])
+            bars = np.full(len(query_ids), -np.inf)
+            bars[row["spots"] or []] = row["bars"] or []
+            away = pivots.distances(queries, False)[:, annulus["pivot"]]
+            gap = np.maximum(np.maximum(annulus["low"] - away, away - annulus["high"]), 0)
+            open_ = np.flatnonzero(_best_scores(gap, (queries ** 2).sum(1), pivots.reach) >= bars)
+            if len(open_):
+                spots, found, scores = _best_hits(query_ids[open_], queries[open_], ids, vectors, bars[open_], k)
+                spots = open_[spots]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(spots), row["block"])), pa.array(spots, pa.int32()), pa.array(query_ids[spots]),
+                                                  pa.array(found), pa.array(scores)], schema=_HITS)
     return search
 
 
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("block", "spot").orderBy(F.desc("score"), "vec_id")
+    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def _bars(best: DataFrame, k: int) -> DataFrame:
+    """(block, spots, bars): the k-th best scores of a block's queries, of which there are at most ``ANNULUS``."""
+    bars = best.where(F.col("rank") == k).groupBy("block").agg(F.collect_list(F.struct("spot", "score")).alias("bars"))
+    return bars.select("block", F.col("bars.spot").alias("spots"), F.col("bars.score").alias("bars"))
+
+
+def _may_help(reach: float):
+    """Whether an annulus at ``gap`` can hold a hit for any query of a block; queries with fewer than k hits take all."""
+    known = F.size("spots") == F.col("n_queries")
+    return F.when(known, _best_scores(F.col("gap"), F.col("longest"), reach) >= F.array_min("bars")).otherwise(True)
+
+
+def _pair_bounds(annuli: DataFrame, blocks: DataFrame, reach: float) -> DataFrame:
+    """(block, annulus, gap, turn, share): for each block of queries the annuli that may help it, numbered from near to far."""
+    near = blocks.select("block", "n_queries", "longest", "spots", "bars", F.posexplode(F.arrays_zip("nearest", "farthest")).alias("pivot", "away"))
+    gap = F.greatest(F.col("low") - F.col("away.farthest"), F.col("away.nearest") - F.col("high"), F.lit(0.0))
+    pairs = near.join(annuli.select("annulus", "pivot", "low", "high"), "pivot").where("annulus <> block").withColumn("gap", gap).where(_may_help(reach))
+    turn = F.row_number().over(Window.partitionBy("block").orderBy("gap", "annulus"))
+    place = F.row_number().over(Window.partitionBy("annulus").orderBy("turn", "block"))
+    return pairs.select("block", "annulus", "gap", turn.alias("turn")).withColumn("share", F.floor((place - 1) / SHARE))
+
+
+def _search_wave(annuli: DataFrame, blocks: DataFrame, pairs: DataFrame, pivots: Pivots, k: int) -> DataFrame:
+    """The hits of all ``pairs`` that may still help."""
+    asked = pairs.join(blocks, "block").where(_may_help(pivots.reach)).select("annulus", "share", "block", "ids", "vectors", "spots", "bars")
+    served = annuli.join(pairs.select("annulus", "share").distinct(), "annulus").select("annulus", "share", "pivot", "low", "high", "ids", "vectors")
+    rows = served.unionByName(asked, allowMissingColumns=True).repartition("annulus", "share")
+    return rows.sortWithinPartitions("annulus", "share", F.asc_nulls_first("block")).mapInArrow(_search(pivots, k), from_arrow_schema(_HITS))
+
+
 def top_k(table: DataFrame, every: int = 20, k: int = 20, factor: float = 64.0) -> DataFrame:
     """(query_id, rank, vec_id, score): the k rows with the highest integer inner product for each query.
 
@@ -158,7 +223,9 @@ def top_k(table: DataFrame, every: int = 20, k: int = 20, factor: float = 64.0)
     ``vec_id``.  Components are floor(factor * x).  Vectors that are null, or
     hold a null or non-finite component, and rows without an id take no part;
     shorter vectors count as filled up with zeros.  Repeated rows are candidates
-    each.  Squared lengths have to stay below 2**53, where doubles are exact.
+    each, but ask once; rows with one id and different vectors are queries each,
+    with ranks of their own.  Squared lengths have to stay below 2**53, where
+    doubles are exact.
     """
     vectors = usable_vectors(table, factor)
     norm = F.aggregate("v", F.lit(0).cast("long"), lambda total, x: total + x * x)
@@ -168,11 +235,17 @@ def top_k(table: DataFrame, every: int = 20, k: int = 20, factor: float = 64.0)
     drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("v").toArrow()["v"].combine_chunks()
     pivots = Pivots(_rows(drawn, width), float(reach))
     keyed = vectors.mapInArrow(_key(pivots, width), "vec_id long, pivot int, away double, packed binary")
-    annuli = materialize(keyed.repartitionByRange("pivot", "away", "vec_id").sortWithinPartitions("pivot", "away", "vec_id").mapInArrow(_cut_annuli, _ANNULI), "annuli")
-    queries = materialize(annuli.mapInArrow(_first_search(pivots, every, k), _QUERIES), "queries")
-    near, far = F.get("nearest", F.col("pivot")), F.get("farthest", F.col("pivot"))
-    gap = F.greatest(F.col("low") - far, near - F.col("high"), F.lit(0.0))
-    pairs = queries.join(annuli, _best_scores(gap, F.col("longest"), float(reach)) >= F.col("least"))
-    hits = pairs.mapInArrow(_search(pivots, k), "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    cut = keyed.repartitionByRange("pivot", "away", "vec_id").sortWithinPartitions("pivot", "away", "vec_id").mapInArrow(_cut_annuli(every), from_arrow_schema(_ANNULI))
+    annuli = materialize(cut.withColumn("annulus", F.monotonically_increasing_id()), "annuli")
+    queries = materialize(annuli.where(F.size("asking") > 0).mapInArrow(_search_home(pivots, k), from_arrow_schema(_QUERIES)), "queries")
+    best = _ranked(queries.select("block", F.inline("hits")), k)
+    queries = queries.drop("hits").withColumn("n_queries", F.octet_length("ids") / 8)
+    blocks = queries.join(_bars(best, k), "block", "left")
+    pairs = materialize(_pair_bounds(annuli, blocks, pivots.reach), "pairs")
+    turns, done, upto = pairs.agg(F.max("turn")).first()[0] or 0, 0, WAVE
+    while done < turns:
+        found = _search_wave(annuli, blocks, pairs.where(F.col("turn").between(done + 1, upto)), pivots, k)
+        best = materialize(_ranked(best.drop("rank").unionByName(found), k), "best")
+        blocks = queries.join(_bars(best, k), "block", "left")
+        done, upto = upto, upto * WAVE
+    return best.select("query_id", "rank", "vec_id", "score")
