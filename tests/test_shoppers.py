@@ -1,9 +1,11 @@
 """Shopper reports against DuckDB statements and the reports that they repeat by day or week."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from mallpulse.operators import regions
+from mallpulse.operators import recommend, regions
 from mallpulse.plans import offline, shoppers
 from mallpulse.sources.tables import read_table
 
@@ -39,3 +41,35 @@ def test_weekly_history_holds_every_run(spark):
     week = offline.top_categories(spark, data, "2026-03-08", "2026-03-14", 20, 50).collect()
     assert {r["task_id"] for r in rows} == {f"week-2026-03-{d:02}" for d in (1, 8, 15, 22, 29)}
     assert sorted(tuple(r)[1:] for r in rows if r["task_id"] == "week-2026-03-08") == sorted(map(tuple, week))
+
+
+def test_recommendations_follow_a_users_taste(spark):
+    """Made-up users like the products whose ids are odd or even as their own; one popular product belongs to neither."""
+    draw = random.Random(4)
+    rows = []
+    for user in range(1, 81):
+        liked = draw.sample(range(2 + user % 2, 62, 2), 12)
+        rows += [(user, p, None, None) for p in liked[:8]] + [(user, -1, ",".join(map(str, liked[8:])) + ",", None), (user, None, None, f"{liked[8]}, {liked[9]}")]
+        rows += [(user, 1000, None, None)] * (user % 3 == 0)
+    rows += [(7, 2 + 2 * (i % 3), None, None) for i in range(500)] + [(None, 3, None, None), (5, None, "x,,", ""), (5, 99, None, None), (1 << 40, 4, "6,8", None)]
+    actions = spark.createDataFrame(rows, "user_id long, click_product_id long, order_product_ids string, pay_product_ids string")
+    users = spark.createDataFrame([(u,) for u in [*range(1, 81), 200, 200, None]], "user_id long")
+    products = spark.createDataFrame([(p,) for p in [*range(2, 62), 1000, 1000]], "product_id long")
+    found = recommend.recommend_products(actions, users, products, n=5).collect()
+    lists = {}
+    for r in sorted(found):
+        lists.setdefault(r["user_id"], []).append(r)
+    assert set(lists) == {*range(1, 81), 200, 1 << 40}
+    assert all([r["rank"] for r in rows] == [1, 2, 3, 4, 5] and len({r["product_id"] for r in rows}) == 5 for rows in lists.values())
+    own = [r["product_id"] % 2 == u % 2 for u, rows in lists.items() for r in rows if u not in (7, 200)]
+    assert sum(own) > 0.9 * len(own)
+    assert [r["score"] for r in lists[200]] == [None] * 5
+    ordered = {(u, int(p)) for u, _, order, _ in rows if order for p in order.split(",") if p.strip().isdigit()}
+    assert all(r["ordered_before"] == ((r["user_id"], r["product_id"]) in ordered) for r in found)
+    assert recommend.recommend_products(actions.limit(0), users, products).isEmpty()
+
+
+def test_numbers_have_no_gaps(spark):
+    ids = spark.range(0, 1000, 7, 9).union(spark.range(5)).toDF("user_id")
+    numbers = recommend.numbered(ids, "user").collect()
+    assert sorted(r["user"] for r in numbers) == list(range(len(numbers))) and len(numbers) == ids.distinct().count()
