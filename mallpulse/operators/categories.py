@@ -84,40 +84,6 @@ def top_categories(actions: DataFrame, users: DataFrame, bounds: CohortBounds, n
     return top_n(counts, rank_order(), n).select("category_id", "click_count", "order_count", "pay_count")
 
 
-def session_category_counts(actions: DataFrame, bounds: CohortBounds) -> DataFrame:
-    """(user_id, session_id, category_id, click/order/pay counts) in the date range.
-
-    One scan of the actions serves both the top categories and their top
-    sessions: categories sum these rows, sessions keep the click counts.
-    """
-    acts = filter_dates(actions, bounds.start_date, bounds.end_date).where(F.col("user_id").isNotNull())
-    return (category_items(acts, "user_id", "session_id")
-            .groupBy("user_id", "session_id", "category_id").agg(*count_columns()))
-
-
-def top_categories_from_counts(counts: DataFrame, users: DataFrame, bounds: CohortBounds,
-                               n: int = 10) -> DataFrame:
-    """Top n categories from :func:`session_category_counts` rows."""
-    joined = counts.join(user_multiplicity(users, bounds), "user_id")
-    totals = joined.groupBy("category_id").agg(*[
-        F.sum(F.col(c) * F.col("mult")).cast("long").alias(c)
-        for c in ("click_count", "order_count", "pay_count")])
-    return top_n(totals, rank_order(), n).select("category_id", "click_count", "order_count", "pay_count")
-
-
-def top_sessions_from_counts(counts: DataFrame, users: DataFrame, top: DataFrame, bounds: CohortBounds,
-                             n: int = 10) -> DataFrame:
-    """Per top category, its n sessions with most clicks, from :func:`session_category_counts` rows."""
-    clicks = (counts.where(F.col("click_count") > 0)
-              .join(F.broadcast(top.select("category_id")), "category_id", "left_semi"))
-    per_session = (clicks.join(user_multiplicity(users, bounds), "user_id")
-                   .groupBy("category_id", "session_id")
-                   .agg(F.sum(F.col("click_count") * F.col("mult")).cast("long").alias("click_count")))
-    ranked = top_n(per_session, [F.col("click_count").desc(), F.col("session_id").asc()], n,
-                   partition_by=["category_id"])
-    return ranked.select("category_id", "session_id", "click_count")
-
-
 def cohort_clicks_in(actions: DataFrame, categories: DataFrame, bounds: CohortBounds) -> DataFrame:
     """Click actions in the date range whose category id, as text, is in ``categories``.
 
@@ -132,8 +98,19 @@ def cohort_clicks_in(actions: DataFrame, categories: DataFrame, bounds: CohortBo
 
 def top_category_sessions(actions: DataFrame, users: DataFrame, top: DataFrame,
                           bounds: CohortBounds, n: int = 10) -> DataFrame:
-    """Per top category, the n cohort sessions with most clicks, ties by session_id."""
-    return top_sessions_from_counts(session_category_counts(actions, bounds), users, top, bounds, n)
+    """Per top category, the n cohort sessions with most clicks, ties by session_id.
+
+    Only clicks in the categories of ``top`` are grouped; they are counted per
+    session before the users are joined, so a hot user collapses map-side.
+    """
+    counts = (cohort_clicks_in(actions, top, bounds).groupBy("user_id", "session_id", "category_id")
+              .agg(F.count(F.lit(1)).alias("click_count")))
+    per_session = (counts.join(user_multiplicity(users, bounds), "user_id")
+                   .groupBy("category_id", "session_id")
+                   .agg(F.sum(F.col("click_count") * F.col("mult")).cast("long").alias("click_count")))
+    ranked = top_n(per_session, [F.col("click_count").desc(), F.col("session_id").asc()], n,
+                   partition_by=["category_id"])
+    return ranked.select("category_id", "session_id", "click_count")
 
 
 def actions_in_top_categories(actions: DataFrame, users: DataFrame, top: DataFrame,

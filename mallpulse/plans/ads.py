@@ -20,14 +20,18 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return adlog.distinct_records(read_table(spark, data_dir, "ads_log"))
 
 
+def clicks_by_batch(spark: SparkSession, data_dir: str, batch_ms: int = BATCH_MS) -> DataFrame:
+    """Valid distinct clicks with their micro-batch number."""
+    return blacklist.with_batch(adlog.parse_clicks(records(spark, data_dir)), batch_ms)
+
+
 def clicks(spark: SparkSession, data_dir: str, batch_ms: int = BATCH_MS) -> DataFrame:
-    """Valid distinct clicks with their micro-batch number, written once.
+    """:func:`clicks_by_batch`, written once.
 
-    The blacklist reads them twice (for the bans, then for the admitted
+    Splitting clicks by the blacklist reads them twice (for the bans, then for the admitted
     rows), so the scan and de-duplication of the log happen only once.
     """
-    parsed = blacklist.with_batch(adlog.parse_clicks(records(spark, data_dir)), batch_ms)
-    return materialize(parsed, "ad-clicks")
+    return materialize(clicks_by_batch(spark, data_dir, batch_ms), "ad-clicks")
 
 
 def parse_ads_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def user_ad_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_blacklist(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD,
                  batch_ms: int = BATCH_MS) -> DataFrame:
     """(user_id, ban_batch) of users the click threshold bans."""
-    return blacklist.ban_batches(clicks(spark, data_dir, batch_ms), threshold)
+    return blacklist.ban_batches(clicks_by_batch(spark, data_dir, batch_ms), threshold)
 
 
 def admitted(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD,

@@ -15,7 +15,7 @@ from .. import schemas
 from ..functions.render import make_key, split_key
 from ..operators import audit, blacklist, categories, regions
 from ..operators.conditions import bounds_from_conditions, parse_conditions
-from ..session import materialize, new_work_dir
+from ..session import new_work_dir
 from ..sources import adlog
 from ..sources.editions import Edition, Folder, Store, next_version, read_store
 from ..sources.results import RESULTS_DATABASE, append_result, ensure_database, stage
@@ -49,10 +49,9 @@ def offline_category_job(spark: SparkSession, data_dir: str, task_id: str | None
     task_id = task_id or str(uuid.uuid4())
     bounds = bounds_from_conditions(parse_conditions(conditions))
     acts, users = _cohort_inputs(spark, data_dir)
-    counts = materialize(categories.session_category_counts(acts, bounds), "session-category-counts")
-    top = append_result(_stamp(categories.top_categories_from_counts(counts, users, bounds, n), task_id),
+    top = append_result(_stamp(categories.top_categories(acts, users, bounds, n), task_id),
                         "category_top10", jdbc_url, jdbc_properties, database, task_id)
-    sessions = categories.top_sessions_from_counts(counts, users, top.select("category_id"), bounds, n)
+    sessions = categories.top_category_sessions(acts, users, top, bounds, n)
     append_result(_stamp(sessions, task_id), "category_top10_session_top10", jdbc_url, jdbc_properties, database, task_id)
     return top
 
@@ -77,9 +76,8 @@ def store_category_session_top10(spark: SparkSession, data_dir: str, task_id: st
     task_id = task_id or str(uuid.uuid4())
     acts, users = _cohort_inputs(spark, data_dir)
     bounds = categories.CohortBounds(start_date, end_date, min_age, max_age)
-    counts = materialize(categories.session_category_counts(acts, bounds), "session-category-counts")
-    top = categories.top_categories_from_counts(counts, users, bounds, n)
-    rows = _stamp(categories.top_sessions_from_counts(counts, users, top, bounds, n), task_id)
+    top = categories.top_categories(acts, users, bounds, n)
+    rows = _stamp(categories.top_category_sessions(acts, users, top, bounds, n), task_id)
     return append_result(rows, "category_top10_session_top10", jdbc_url, jdbc_properties, task_id=task_id)
 
 
@@ -250,7 +248,7 @@ def publish_top_ads(spark: SparkSession, data_dir: str, store: str | None = None
 def publish_blacklist_set(spark: SparkSession, data_dir: str, threshold: int = 100, store: str | None = None) -> DataFrame:
     """Stored and threshold bans as members of the set ``blacklist``; members are only added."""
     stored = read_table(spark, data_dir, "banned_users")
-    offenders = blacklist.ban_batches(ads.clicks(spark, data_dir), threshold, listed=stored)
+    offenders = blacklist.ban_batches(ads.clicks_by_batch(spark, data_dir), threshold, listed=stored)
     members = render_blacklist(blacklist.merge_blacklist(stored, offenders))
     return _publish(members, "blacklist", MEMBERS, store)
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..operators import categories, cohort, pageflow
 from ..operators.cohort import CohortBounds
-from ..session import materialize
 from ..sources.tables import read_table
 
 START_DATE, END_DATE, MIN_AGE, MAX_AGE = "2026-03-05", "2026-03-25", 20, 50
@@ -94,11 +93,8 @@ def top_category_sessions(spark: SparkSession, data_dir: str, start_date=START_D
                           min_age=MIN_AGE, max_age=MAX_AGE, n: int = 10) -> DataFrame:
     """Per top category of the cohort, its n sessions with most clicks."""
     bounds = _bounds(start_date, end_date, min_age, max_age)
-    usrs = users(spark, data_dir)
-    counts = materialize(categories.session_category_counts(actions(spark, data_dir), bounds),
-                         "session-category-counts")
-    top = categories.top_categories_from_counts(counts, usrs, bounds, n)
-    return categories.top_sessions_from_counts(counts, usrs, top, bounds, n)
+    acts, usrs = actions(spark, data_dir), users(spark, data_dir)
+    return categories.top_category_sessions(acts, usrs, categories.top_categories(acts, usrs, bounds, n), bounds, n)
 
 
 def actions_in_top_categories(spark: SparkSession, data_dir: str, start_date=START_DATE,
