@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,17 @@ def test_numbers_have_no_gaps(spark):
     ids = spark.range(0, 1000, 7, 9).union(spark.range(5)).toDF("user_id")
     numbers = recommend.numbered(ids, "user").collect()
     assert sorted(r["user"] for r in numbers) == list(range(len(numbers))) and len(numbers) == ids.distinct().count()
+
+
+def test_best_products_equal_scoring_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "SEARCH_PRODUCTS", 4000)
+    draw = np.random.default_rng(3)
+    users, items = draw.normal(size=(300, 4)), draw.normal(size=(9000, 4)) * draw.exponential(size=(9000, 1))
+    def table(factors):
+        return spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(factors)], "id int, features array<float>")
+    lists = {}
+    for r in recommend.best_products(table(users), table(items), 7, 4, 3).orderBy("user", "rank").collect():
+        lists.setdefault(r["user"], []).append(r["item"])
+    assert [lists[u] for u in range(300)] == np.argsort(-(users @ items.T), axis=1)[:, :7].tolist()
+    few = recommend.best_products(table(users), table(items[:3]), 7, 4, 3)
+    assert few.count() == 900
