@@ -40,16 +40,24 @@ def filter_ages(users: DataFrame, min_age: int | None = None,
     return users
 
 
+def with_users(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """Each action paired with every row of its user.
+
+    A busy user can have a large share of all actions.  So a task holds only its
+    users in memory, and the actions pass by them unsorted.
+    """
+    return actions.join(users.hint("shuffle_hash"), "user_id", "inner")
+
+
 def cohort_actions(actions: DataFrame, users: DataFrame, bounds: CohortBounds) -> DataFrame:
     """Each action paired with every matching user row, with that row's age.
 
     Inner join on user_id: unknown and NULL users drop out, a user listed
-    twice doubles the action.  Adaptive execution broadcasts the users when
-    they turn out small and splits the hot user's partition otherwise.
+    twice doubles the action.
     """
     acts = filter_dates(actions, bounds.start_date, bounds.end_date)
     ages = filter_ages(users, bounds.min_age, bounds.max_age).select("user_id", "age")
-    return acts.join(ages, "user_id", "inner").select(*schemas.ACTION_COLUMNS, "age")
+    return with_users(acts, ages).select(*schemas.ACTION_COLUMNS, "age")
 
 
 def user_multiplicity(users: DataFrame, bounds: CohortBounds) -> DataFrame:

@@ -137,7 +137,7 @@ def cohort_by_declared_conditions(spark: SparkSession, data_dir: str,
     profile = cohort.filter_ages(users(spark, data_dir), bounds.min_age, bounds.max_age).select(
         "user_id", "age", "professional", "gender")
     cities = F.broadcast(read_table(spark, data_dir, "city_info").select("city_id", "city_name"))
-    rows = acts.join(profile, "user_id").join(cities, "city_id", "left")
+    rows = cohort.with_users(acts, profile).join(cities, "city_id", "left")
     return apply_declared(rows, DeclaredConditions.from_document(doc)).select(
         "date", "user_id", "session_id", "page_id", "action_time", "search_keyword",
         "click_category_id", "click_product_id", "order_category_ids", "pay_category_ids",

@@ -82,4 +82,15 @@ def test_hot_user_partition_is_split(spark, test_data_dir):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-    assert "SortMergeJoin(skew=true)" in text
+    assert "ShuffledHashJoin(skew=true)" in text
+
+
+def test_cohort_join_does_not_sort_actions(spark, test_data_dir):
+    """A busy user's actions would all lie in one task's sort buffer."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(offline.cohort_by_declared_conditions(spark, os.path.join(test_data_dir, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in text and "Sort " not in text and "SortMergeJoin" not in text
