@@ -159,7 +159,8 @@ class Edition:
 
     def touched(self, rows: DataFrame, *stores: Store) -> dict[str, list[str]]:
         """For each store the slots that ``rows`` belong to: at most one to a day and share."""
-        return rows.select(*[F.collect_set(store.slot(self.shares)).alias(store.name) for store in stores]).first().asDict()
+        found = rows.select(*[store.slot(self.shares).alias(store.name) for store in stores]).distinct().collect()
+        return {store.name: sorted({row[store.name] for row in found}) for store in stores}
 
     def read(self, store: Store, slots: Iterable[str] | None = None) -> DataFrame:
         """The rows in some slots of a store, or in all that aren't archived."""

@@ -50,19 +50,16 @@ def decide(clicks: DataFrame, counters: DataFrame, bans: DataFrame, threshold: i
     ``counter`` (the key's admitted clicks at the end of the batch; NULL if not
     admitted) and ``ban_batch`` (the batch after which the user is banned, or NULL).
     """
-    fresh = (per_batch_counts(clicks)
-             .join(bans.select("user_id", F.col("ban_batch").alias("known_ban")), "user_id", "left"))
-    stored = (counters.join(fresh, same_key(counters, fresh, COUNTER_KEY), "left_semi")
-              .select(*COUNTER_KEY, F.lit(BEFORE_ALL).alias("batch"), F.col("click_count").alias("n"),
-                      F.lit(None).cast("long").alias("known_ban")))
+    stored = counters.select(*COUNTER_KEY, F.lit(BEFORE_ALL).alias("batch"), F.col("click_count").alias("n"))
     to_here = (Window.partitionBy(*COUNTER_KEY).orderBy("batch")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = (fresh.unionByName(stored).withColumn("counter", F.sum("n").over(to_here))
-               .where(F.col("batch") > BEFORE_ALL))
+    # Dealt by user once, the counts serve the running sums, the known bans and the new ones.
+    counted = (per_batch_counts(clicks).unionByName(stored).repartition("user_id")
+               .withColumn("counter", F.sum("n").over(to_here)).where(F.col("batch") > BEFORE_ALL)
+               .join(bans.select("user_id", F.col("ban_batch").alias("known_ban")), "user_id", "left"))
     in_time = F.col("known_ban").isNull() | (F.col("batch") <= F.col("known_ban"))
-    offenders = (counted.where(in_time & (F.col("counter") >= threshold))
-                 .groupBy("user_id").agg(F.min("batch").alias("new_ban")))
-    decided = counted.join(offenders, "user_id", "left").withColumn("ban_batch", F.least("known_ban", "new_ban"))
+    new_ban = F.min(F.when(in_time & (F.col("counter") >= threshold), F.col("batch"))).over(Window.partitionBy("user_id"))
+    decided = counted.withColumn("ban_batch", F.least("known_ban", new_ban))
     admitted = F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))
     return decided.select(*COUNTER_KEY, "batch", admitted.alias("admitted"),
                           F.when(admitted, F.col("counter")).alias("counter"), "ban_batch")
