@@ -187,10 +187,9 @@ def publish_bans(decisions: DataFrame, listed: DataFrame | None, edition: Editio
 
 def add_counts(added: DataFrame, store: Store, edition: Edition, slots: list[str]) -> DataFrame:
     """Add to a store's ``click_count``; returns the changed rows."""
-    keys = list(store.keys)
-    before = edition.read(store, slots)
-    before = before.join(added, same_key(before, added, keys), "left_semi")
-    return edition.change(store, added.unionByName(before).groupBy(*keys).agg(F.sum("click_count").alias("click_count")))
+    rows = added.withColumn("fresh", F.lit(True)).unionByName(edition.read(store, slots).withColumn("fresh", F.lit(False)))
+    sums = rows.groupBy(*store.keys).agg(F.sum("click_count").alias("click_count"), F.bool_or("fresh").alias("fresh"))
+    return edition.change(store, sums.where("fresh").drop("fresh"))
 
 
 def publish_top_ads(changed: DataFrame, edition: Edition, slots: list[str], n: int) -> None:

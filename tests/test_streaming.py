@@ -6,10 +6,12 @@ import tempfile
 from collections import Counter
 from random import Random
 
+from pyspark.sql import functions as F
+
 from mallpulse import schemas
 from mallpulse.sources import adlog
 from mallpulse.sources.editions import Edition, Run, Store, newest_edition, Folder, read_store
-from mallpulse.streaming import listed, realtime, trend, watermark
+from mallpulse.streaming import gate, listed, realtime, trend, watermark
 
 from .test_edge_cases import BAN_BATCHES, sequential_replay
 
@@ -287,3 +289,30 @@ def test_a_long_life_does_not_slow_a_store_down(spark, monkeypatch):
     assert {(r["day"], r["k"]): r["v"] for r in read_store(spark, root, store).collect()} == {(f"2026-01-{1 + n // 20:02d}", n % 3): n for n in range(60)}
     looked.clear()
     assert newest_edition(Folder(spark, root)) == 118 and len(looked) < 16
+
+
+def scans(df):
+    """How often the plan of ``df`` reads files."""
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet")
+
+
+def test_clicks_are_read_once_to_decide_and_once_to_count(spark, tmp_path):
+    clicks = [("2026-03-01", "u", "1", b) for b in (1, 1, 2, 3)] + [("2026-03-01", "v", "1", 2)]
+    spark.createDataFrame(clicks, "day string, user_id string, ad_id string, batch long").write.parquet(f"{tmp_path}/clicks")
+    stored = spark.createDataFrame([("2026-03-01", "u", "1", 2), ("2026-03-01", "w", "1", 9)], "day string, user_id string, ad_id string, click_count long")
+    decided = gate.decide(spark.read.parquet(f"{tmp_path}/clicks"), stored, spark.createDataFrame([("v", 1)], "user_id string, ban_batch long"), threshold=5)
+    assert scans(decided) == 1
+    assert sorted((r["user_id"], r["batch"], r["admitted"], r["counter"], r["ban_batch"]) for r in decided.collect()) == [
+        ("u", 1, True, 4, 2), ("u", 2, True, 5, 2), ("u", 3, False, None, 2), ("v", 2, False, None, 1)]
+
+    class OneStore:
+        def read(self, store, slots):
+            return stored
+
+        def change(self, store, changed):
+            return changed
+
+    added = spark.read.parquet(f"{tmp_path}/clicks").groupBy("day", "user_id", "ad_id").agg(F.count("batch").alias("click_count"))
+    sums = realtime.add_counts(added, realtime.COUNTERS, OneStore(), [])
+    assert scans(sums) == 1
+    assert sorted(map(tuple, sums.collect())) == [("2026-03-01", "u", "1", 6), ("2026-03-01", "v", "1", 1)]
