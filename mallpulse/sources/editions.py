@@ -43,8 +43,13 @@ class Store:
 
     def slot(self, shares: int, day: Column | None = None) -> Column:
         """The slot of a row; ``day`` replaces its own day."""
-        day = F.coalesce(F.col("day") if day is None else day, F.lit("none")) if self.by_day else F.lit("all")
-        return F.concat_ws(".", day, F.pmod(F.xxhash64(self.spread), F.lit(shares)))
+        return self.slot_of(F.col("day") if day is None else day, self.share(shares))
+
+    def share(self, shares: int) -> Column:
+        return F.pmod(F.xxhash64(self.spread), F.lit(shares))
+
+    def slot_of(self, day: Column, share: Column) -> Column:
+        return F.concat_ws(".", F.coalesce(day, F.lit("none")) if self.by_day else F.lit("all"), share)
 
 
 def day_of(slot: str) -> str:
@@ -159,7 +164,10 @@ class Edition:
 
     def touched(self, rows: DataFrame, *stores: Store) -> dict[str, list[str]]:
         """For each store the slots that ``rows`` belong to: at most one to a day and share."""
-        found = rows.select(*[store.slot(self.shares).alias(store.name) for store in stores]).distinct().collect()
+        days = F.col("day") if any(store.by_day for store in stores) else F.lit(None)
+        shares = {store.spread: store.share(self.shares).alias(f"share of {store.spread}") for store in stores}
+        met = rows.select(days.alias("day"), *shares.values()).distinct()  # slots are named once their days and shares are few
+        found = met.select(*[store.slot_of(F.col("day"), F.col(f"share of {store.spread}")).alias(store.name) for store in stores]).collect()
         return {store.name: sorted({row[store.name] for row in found}) for store in stores}
 
     def read(self, store: Store, slots: Iterable[str] | None = None) -> DataFrame:
@@ -222,8 +230,14 @@ class Edition:
 def read_layers(spark: SparkSession, root: str, store: Store, layers: dict[str, list[str]]) -> DataFrame:
     """The newest row of every key in the given slots."""
     columns = StructType.fromDDL(store.columns).names
-    rows = read_paths(spark, [f"{root}/{name}/slot={slot}" for slot, names in layers.items() for name in names], f"{store.columns}, version bigint")
-    return latest_by_key(rows, list(store.keys), [c for c in columns if c not in store.keys]).select(*columns)
+    single, several = [], []
+    for slot, names in layers.items():
+        (single if len(names) == 1 else several).extend(f"{root}/{name}/slot={slot}" for name in names)
+    rows = read_paths(spark, single, store.columns)  # one layer holds a key once
+    if several:
+        newest = latest_by_key(read_paths(spark, several, f"{store.columns}, version bigint"), list(store.keys), [c for c in columns if c not in store.keys]).select(*columns)
+        rows = rows.unionByName(newest) if single else newest
+    return rows
 
 
 def read_store(spark: SparkSession, root: str, store: Store, archived: bool | None = None) -> DataFrame:

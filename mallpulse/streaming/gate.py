@@ -5,12 +5,15 @@ which a counter reaches the threshold.  The partitions of a topic can lag
 behind each other, so a batch is finished only once every partition has
 delivered a record of a later one or has been idle for long; until then its clicks
 are held back.
-Finished batches are decided together from counts per (day, user, ad, batch),
-which are small however often one user clicks.
+Finished batches are decided together, in one pass over their clicks.  Very busy
+users are decided from counts per (day, user, ad, batch), which are small however
+often one user clicks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from ..operators.blacklist import COUNTER_KEY, per_batch_counts
 
 # Sorts before every batch: marks stored counters, and users banned from the start.
 BEFORE_ALL = -(2 ** 63)
+USER_SHARES = 10_000
 
 
 def same_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -42,31 +46,56 @@ def finished_below(newest: dict[str, int], partitions: int | None, idle_batches:
     return max(waited, min(newest.values())) if partitions and len(newest) >= partitions else waited
 
 
-def decide(clicks: DataFrame, counters: DataFrame, bans: DataFrame, threshold: int = 100) -> DataFrame:
-    """One row per (day, user_id, ad_id, batch) of ``clicks``, saying what becomes of its clicks.
+def flag_rows(rows: DataFrame, counters: DataFrame, bans: DataFrame, threshold: int) -> DataFrame:
+    """Add ``admitted``, ``counter`` and ``ban_batch`` to rows that each stand for ``n`` clicks of a (day, user_id, ad_id, batch).
 
     ``counters`` (day, user_id, ad_id, click_count) and ``bans`` (user_id,
-    ban_batch) hold what earlier batches left.  Result columns: ``admitted``,
-    ``counter`` (the key's admitted clicks at the end of the batch; NULL if not
-    admitted) and ``ban_batch`` (the batch after which the user is banned, or NULL).
+    ban_batch) hold what earlier batches left.  ``counter`` is the key's admitted
+    clicks at the end of the batch (NULL if not admitted) and ``ban_batch`` the
+    batch after which the user is banned, or NULL.
     """
     stored = counters.select(*COUNTER_KEY, F.lit(BEFORE_ALL).alias("batch"), F.col("click_count").alias("n"))
-    to_here = (Window.partitionBy(*COUNTER_KEY).orderBy("batch")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # Dealt by user once, the counts serve the running sums, the known bans and the new ones.
-    counted = (per_batch_counts(clicks).unionByName(stored).repartition("user_id")
+    # A frame by range ends with the batch.  Dealt and sorted by user first, the rows serve the running sums and the bans.
+    to_here = (Window.partitionBy("user_id", "day", "ad_id").orderBy("batch")
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = (rows.unionByName(stored, allowMissingColumns=True).repartition("user_id")
                .withColumn("counter", F.sum("n").over(to_here)).where(F.col("batch") > BEFORE_ALL)
                .join(bans.select("user_id", F.col("ban_batch").alias("known_ban")), "user_id", "left"))
-    in_time = F.col("known_ban").isNull() | (F.col("batch") <= F.col("known_ban"))
-    new_ban = F.min(F.when(in_time & (F.col("counter") >= threshold), F.col("batch"))).over(Window.partitionBy("user_id"))
+    new_ban = F.min(F.when(F.col("counter") >= threshold, F.col("batch"))).over(Window.partitionBy("user_id"))
     decided = counted.withColumn("ban_batch", F.least("known_ban", new_ban))
     admitted = F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))
-    return decided.select(*COUNTER_KEY, "batch", admitted.alias("admitted"),
+    return decided.select(*[c for c in rows.columns if c != "n"], admitted.alias("admitted"),
                           F.when(admitted, F.col("counter")).alias("counter"), "ban_batch")
 
 
-def flag_clicks(clicks: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Every click with the ``admitted``, ``counter`` and ``ban_batch`` decided for it."""
+def decide(clicks: DataFrame, counters: DataFrame, bans: DataFrame, threshold: int = 100) -> DataFrame:
+    """One row per (day, user_id, ad_id, batch) of ``clicks``, saying what becomes of its clicks as :func:`flag_rows` does."""
+    return flag_rows(per_batch_counts(clicks), counters, bans, threshold)
+
+
+def user_share() -> Column:
+    """One of ``USER_SHARES`` shares that users are dealt to."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARES))
+
+
+def crowded_shares(clicks: DataFrame, limit: int) -> list[int]:
+    """The user shares with more than ``limit`` clicks."""
+    counts = clicks.groupBy(user_share().alias("share")).count()
+    return [row["share"] for row in counts.where(F.col("count") > limit).collect()]
+
+
+def flag_clicks(clicks: DataFrame, counters: DataFrame, bans: DataFrame, threshold: int = 100, crowded: Collection[int] = ()) -> DataFrame:
+    """Every click with the ``admitted``, ``counter`` and ``ban_batch`` that :func:`flag_rows` finds for it.
+
+    A user's clicks meet in one task.  In ``crowded`` shares some user may have too
+    many for that, so theirs are decided by counts per batch and stay spread.
+    """
+    if not crowded:
+        return flag_rows(clicks.withColumn("n", F.lit(1)), counters, bans, threshold)
+    is_crowded = user_share().isin(list(crowded))
+    many, few = clicks.where(is_crowded), clicks.where(~is_crowded)
     keys = [*COUNTER_KEY, "batch"]
-    return (clicks.join(decisions, same_key(clicks, decisions, keys))
-            .select(*[clicks[c] for c in clicks.columns], "admitted", "counter", "ban_batch"))
+    decisions = decide(many, counters.where(is_crowded), bans, threshold).withColumnsRenamed({key: f"decided_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"decided_{key}")) for key in keys]
+    flagged = many.join(decisions, same).drop(*[f"decided_{key}" for key in keys])
+    return flag_clicks(few, counters.where(~is_crowded), bans, threshold).unionByName(flagged)

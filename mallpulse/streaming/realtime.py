@@ -27,7 +27,7 @@ from ..operators import adclicks
 from ..operators.blacklist import COUNTER_KEY, with_batch
 from ..sources import adlog
 from ..sources.editions import Edition, Folder, Run, Store, day_of, newest_edition, read_appended, read_store
-from .gate import BEFORE_ALL, decide, finished_below, flag_clicks, same_key
+from .gate import BEFORE_ALL, crowded_shares, finished_below, flag_clicks, same_key
 
 CLICK_SCHEMA = ("topic_partition int, log_offset bigint, batch bigint, ts bigint, day string, area string, "
                 "city string, user_id string, ad_id string")
@@ -70,8 +70,10 @@ class AdsRules:
 
     A day is archived ``archive_after_ms`` of ingest time after its end, if given;
     late clicks then still correct it.  ``shares`` is the number of slots that a
-    day's counters are dealt to.  ``also`` are further publishers, called with the
-    decided clicks of each micro-batch and its edition.
+    day's counters are dealt to.  Where a small share of the users has more than
+    ``busy_above`` clicks in a micro-batch, these are decided from counts, so that no
+    task holds all clicks of a very busy user.  ``also`` are further publishers,
+    called with the decided clicks of each micro-batch and its edition.
     """
 
     threshold: int = 100
@@ -81,6 +83,7 @@ class AdsRules:
     idle_ms: int = 600_000
     archive_after_ms: int | None = None
     shares: int = 4
+    busy_above: int = 500_000
     listed: Callable[[SparkSession], DataFrame] | None = None
     also: tuple[Callable[[DataFrame, Edition], None], ...] = ()
 
@@ -111,7 +114,7 @@ def finished_clicks(arrived: DataFrame, edition: Edition, rules: AdsRules, ended
     """
     state = edition.state
     newest, waiting, decided = state.setdefault("newest", {}), state.setdefault("waiting", {}), state.get("decided")
-    arrivals = edition.append("arrivals", arrived)
+    arrivals = edition.append("arrivals", arrived.sortWithinPartitions("batch"))  # so that later reads skip to what was held back
     last = None
     for partition, batch, click_batch in arrivals.groupBy("topic_partition").agg(F.max("batch"), F.max(F.when(F.col("valid"), F.col("batch")))).collect():
         newest[str(partition)] = max(batch, newest.get(str(partition), batch))
@@ -143,8 +146,8 @@ def process_batch(arrived: DataFrame, version: int, layout: AdsJobLayout, rules:
     if touched["bans"]:
         edition.reopen(map(day_of, touched["counters"]))
         bans = known_bans(edition, rules, touched["bans"])
-        decisions = edition.append("decisions", decide(finished, edition.read(COUNTERS, touched["counters"]), bans, rules.threshold))
-        clicks = edition.append("clicks", flag_clicks(finished, decisions))
+        clicks = edition.append("clicks", flag_clicks(finished, edition.read(COUNTERS, touched["counters"]), bans, rules.threshold,
+                                                      crowded_shares(finished, rules.busy_above)))
         admitted = adclicks.click_totals(clicks.where("admitted"))
 
         def publish_areas() -> None:
@@ -154,8 +157,8 @@ def process_batch(arrived: DataFrame, version: int, layout: AdsJobLayout, rules:
         run_together(
             publish_areas,
             lambda: add_counts(admitted, TOTALS, edition, touched["totals"]),
-            lambda: publish_bans(decisions, bans if rules.listed else None, edition, touched["bans"]),
-            lambda: edition.change(COUNTERS, decisions.where("admitted").groupBy(*COUNTER_KEY).agg(F.max("counter").alias("click_count"))))
+            lambda: publish_bans(clicks, bans if rules.listed else None, edition, touched["bans"]),
+            lambda: edition.change(COUNTERS, clicks.where("admitted").groupBy(*COUNTER_KEY).agg(F.max("counter").alias("click_count"))))
         for publish in rules.also:
             publish(clicks, edition)
     if rules.archive_after_ms is not None and edition.state["newest"]:
@@ -176,9 +179,9 @@ def days_before(ms: int) -> Callable[[str], bool]:
     return lambda day: "0" <= day[:1] <= "9" and day < today
 
 
-def publish_bans(decisions: DataFrame, listed: DataFrame | None, edition: Edition, slots: list[str]) -> None:
-    """Store the bans that ``decisions`` hold and those that came from outside, unless they are known."""
-    found = decisions.where("ban_batch IS NOT NULL").select("user_id", "ban_batch")
+def publish_bans(clicks: DataFrame, listed: DataFrame | None, edition: Edition, slots: list[str]) -> None:
+    """Store the bans that decided ``clicks`` hold and those that came from outside, unless they are known."""
+    found = clicks.where("ban_batch IS NOT NULL").select("user_id", "ban_batch")
     if listed is not None:
         found = found.unionByName(listed)
     stored = edition.read(BANS, None if listed is not None else slots)

@@ -316,3 +316,38 @@ def test_clicks_are_read_once_to_decide_and_once_to_count(spark, tmp_path):
     sums = realtime.add_counts(added, realtime.COUNTERS, OneStore(), [])
     assert scans(sums) == 1
     assert sorted(map(tuple, sums.collect())) == [("2026-03-01", "u", "1", 6), ("2026-03-01", "v", "1", 1)]
+
+
+def test_clicks_are_flagged_in_one_pass(spark, tmp_path):
+    """Each click gets its counter and ban without a second look at the clicks; those of crowded shares get the same by counts."""
+    clicks = [("2026-03-01", "u", "1", b, b) for b in (1, 1, 2, 3)] + [("2026-03-01", "v", "1", 2, 0), (None, "w", "2", 1, 0), (None, "w", "2", 1, 1)]
+    spark.createDataFrame(clicks, "day string, user_id string, ad_id string, batch long, ts long").write.parquet(f"{tmp_path}/clicks")
+    stored = spark.createDataFrame([("2026-03-01", "u", "1", 2), (None, "w", "2", 1)], "day string, user_id string, ad_id string, click_count long")
+    bans = spark.createDataFrame([("v", 1)], "user_id string, ban_batch long")
+    read = spark.read.parquet(f"{tmp_path}/clicks")
+    flagged = gate.flag_clicks(read, stored, bans, 5)
+    assert scans(flagged) == 1
+    expected = Counter({("u", 1, True, 4, 2): 2, ("u", 2, True, 5, 2): 1, ("u", 3, False, None, 2): 1, ("v", 2, False, None, 1): 1, ("w", 1, True, 3, None): 2})
+    assert len(gate.crowded_shares(read, 1)) == 2 and gate.crowded_shares(read, 4) == []
+    for crowded in ([], gate.crowded_shares(read, 3), gate.crowded_shares(read, 0)):
+        rows = gate.flag_clicks(read, stored, bans, 5, crowded).collect()
+        assert Counter((r["user_id"], r["batch"], r["admitted"], r["counter"], r["ban_batch"]) for r in rows) == expected
+
+
+def test_busy_users_are_banned_like_others(spark):
+    """A user too busy for one task gets the same bans and counters over several micro-batches."""
+    micro_batches = [[(0, b, D1, user, "a") for user in "uuv" for _ in range(2)] for b in (1, 2, 3)]
+    outputs = []
+    for busy_above in (3, 500_000):
+        layout = realtime.AdsJobLayout(tempfile.mkdtemp(prefix="busy-"))
+        deliver(spark, layout, realtime.AdsRules(5, partitions=1, busy_above=busy_above), micro_batches)
+        outputs.append([sorted(map(tuple, df.collect())) for df in (realtime.final_bans(spark, layout), realtime.final_counters(spark, layout), realtime.admitted_table(spark, layout))])
+    assert outputs[0] == outputs[1] and outputs[0][0] == [("u", 2), ("v", 3)]
+
+
+def test_held_back_clicks_are_stored_in_order(spark):
+    """A file's clicks are sorted by batch, so that reading those held back can skip the others."""
+    layout = realtime.AdsJobLayout(tempfile.mkdtemp(prefix="order-"))
+    rows = [(0, i, batch, 0, D1, "N", "X", "u", "a", None, True) for i, batch in enumerate((5, 1, 4, 2, 3))]
+    realtime.process_batch(spark.createDataFrame(rows, realtime.ARRIVAL_SCHEMA).coalesce(1), 0, layout, realtime.AdsRules(partitions=1))
+    assert [r["batch"] for r in spark.read.parquet(f"{layout.root}/arrivals/*").collect()] == [1, 2, 3, 4, 5]
