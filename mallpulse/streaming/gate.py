@@ -47,25 +47,29 @@ def finished_below(newest: dict[str, int], partitions: int | None, idle_batches:
 
 
 def flag_rows(rows: DataFrame, counters: DataFrame, bans: DataFrame, threshold: int) -> DataFrame:
-    """Add ``admitted``, ``counter`` and ``ban_batch`` to rows that each stand for ``n`` clicks of a (day, user_id, ad_id, batch).
+    """Add ``admitted``, ``counter``, ``ban_batch`` and ``closes`` to rows that each stand for ``n`` clicks of a (day, user_id, ad_id, batch).
 
     ``counters`` (day, user_id, ad_id, click_count) and ``bans`` (user_id,
     ban_batch) hold what earlier batches left.  ``counter`` is the key's admitted
     clicks at the end of the batch (NULL if not admitted) and ``ban_batch`` the
-    batch after which the user is banned, or NULL.
+    batch after which the user is banned, or NULL.  One row of each key that has
+    admitted clicks ``closes`` it: its ``counter`` is what the key ends with.
     """
     stored = counters.select(*COUNTER_KEY, F.lit(BEFORE_ALL).alias("batch"), F.col("click_count").alias("n"))
+    known = bans.select("user_id", F.lit(BEFORE_ALL).alias("batch"), F.lit(0).alias("n"), F.col("ban_batch").alias("known_ban"))
     # A frame by range ends with the batch.  Dealt and sorted by user first, the rows serve the running sums and the bans.
-    to_here = (Window.partitionBy("user_id", "day", "ad_id").orderBy("batch")
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = (rows.unionByName(stored, allowMissingColumns=True).repartition("user_id")
-               .withColumn("counter", F.sum("n").over(to_here)).where(F.col("batch") > BEFORE_ALL)
-               .join(bans.select("user_id", F.col("ban_batch").alias("known_ban")), "user_id", "left"))
-    new_ban = F.min(F.when(F.col("counter") >= threshold, F.col("batch"))).over(Window.partitionBy("user_id"))
-    decided = counted.withColumn("ban_batch", F.least("known_ban", new_ban))
+    in_order = Window.partitionBy("user_id", "day", "ad_id").orderBy("batch")
+    to_here = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    is_click = F.col("batch") > BEFORE_ALL
+    counted = (rows.unionByName(stored, allowMissingColumns=True).unionByName(known, allowMissingColumns=True).repartition("user_id")
+               .withColumns({"counter": F.sum("n").over(to_here), "next_batch": F.lead("batch").over(in_order)})
+               .where(is_click | F.col("known_ban").isNotNull()))
+    ban = F.least("known_ban", F.when(is_click & (F.col("counter") >= threshold), F.col("batch")))
+    decided = counted.withColumn("ban_batch", F.min(ban).over(Window.partitionBy("user_id"))).where(is_click)
     admitted = F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))
+    is_last = F.col("next_batch").isNull() | F.coalesce(F.col("next_batch") > F.col("ban_batch"), F.lit(False))
     return decided.select(*[c for c in rows.columns if c != "n"], admitted.alias("admitted"),
-                          F.when(admitted, F.col("counter")).alias("counter"), "ban_batch")
+                          F.when(admitted, F.col("counter")).alias("counter"), "ban_batch", (admitted & is_last).alias("closes"))
 
 
 def decide(clicks: DataFrame, counters: DataFrame, bans: DataFrame, threshold: int = 100) -> DataFrame:
@@ -85,10 +89,11 @@ def crowded_shares(clicks: DataFrame, limit: int) -> list[int]:
 
 
 def flag_clicks(clicks: DataFrame, counters: DataFrame, bans: DataFrame, threshold: int = 100, crowded: Collection[int] = ()) -> DataFrame:
-    """Every click with the ``admitted``, ``counter`` and ``ban_batch`` that :func:`flag_rows` finds for it.
+    """Every click with the ``admitted``, ``counter``, ``ban_batch`` and ``closes`` that :func:`flag_rows` finds for it.
 
     A user's clicks meet in one task.  In ``crowded`` shares some user may have too
-    many for that, so theirs are decided by counts per batch and stay spread.
+    many for that, so theirs are decided by counts per batch and stay spread; all
+    clicks of such a user's last batch close their key.
     """
     if not crowded:
         return flag_rows(clicks.withColumn("n", F.lit(1)), counters, bans, threshold)

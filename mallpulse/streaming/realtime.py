@@ -146,19 +146,18 @@ def process_batch(arrived: DataFrame, version: int, layout: AdsJobLayout, rules:
     if touched["bans"]:
         edition.reopen(map(day_of, touched["counters"]))
         bans = known_bans(edition, rules, touched["bans"])
-        clicks = edition.append("clicks", flag_clicks(finished, edition.read(COUNTERS, touched["counters"]), bans, rules.threshold,
-                                                      crowded_shares(finished, rules.busy_above)))
+        crowded = crowded_shares(finished, rules.busy_above)
+        clicks = edition.append("clicks", flag_clicks(finished, edition.read(COUNTERS, touched["counters"]), bans, rules.threshold, crowded))
         admitted = adclicks.click_totals(clicks.where("admitted"))
 
-        def publish_areas() -> None:
-            changed = add_counts(adclicks.area_ad_clicks(admitted), AREA_ADS, edition, touched["totals"])
-            publish_top_ads(changed, edition, touched["totals"], rules.top)
+        def publish_totals() -> None:
+            changed = add_counts(admitted, TOTALS, edition, touched["totals"])
+            publish_top_ads(sum_areas(changed, edition, touched["totals"]), edition, touched["totals"], rules.top)
 
         run_together(
-            publish_areas,
-            lambda: add_counts(admitted, TOTALS, edition, touched["totals"]),
+            publish_totals,
             lambda: publish_bans(clicks, bans if rules.listed else None, edition, touched["bans"]),
-            lambda: edition.change(COUNTERS, clicks.where("admitted").groupBy(*COUNTER_KEY).agg(F.max("counter").alias("click_count"))))
+            lambda: edition.change(COUNTERS, closing_counters(clicks, bool(crowded))))
         for publish in rules.also:
             publish(clicks, edition)
     if rules.archive_after_ms is not None and edition.state["newest"]:
@@ -195,6 +194,21 @@ def add_counts(added: DataFrame, store: Store, edition: Edition, slots: list[str
     return edition.change(store, sums.where("fresh").drop("fresh"))
 
 
+def closing_counters(clicks: DataFrame, repeated: bool) -> DataFrame:
+    """The counters that flagged ``clicks`` leave; ``repeated`` says that several clicks may close one."""
+    counters = clicks.where("closes").select(*COUNTER_KEY, F.col("counter").alias("click_count"))
+    return counters.distinct() if repeated else counters
+
+
+def sum_areas(changed: DataFrame, edition: Edition, slots: list[str]) -> DataFrame:
+    """Sum over cities the totals of every day, area and ad in which some ``changed``; returns the stored sums.
+
+    A slot holds all cities of its areas, so the clicks need not be counted again.
+    """
+    totals = edition.read(TOTALS, slots)
+    return edition.change(AREA_ADS, adclicks.area_ad_clicks(totals.join(changed, same_key(totals, changed, ["day", "area", "ad_id"]), "left_semi")))
+
+
 def publish_top_ads(changed: DataFrame, edition: Edition, slots: list[str], n: int) -> None:
     """Rank the ads of every day and area in which sums ``changed``."""
     sums = edition.read(AREA_ADS, slots)

@@ -334,6 +334,19 @@ def test_clicks_are_flagged_in_one_pass(spark, tmp_path):
         assert Counter((r["user_id"], r["batch"], r["admitted"], r["counter"], r["ban_batch"]) for r in rows) == expected
 
 
+def test_flagged_clicks_tell_counters_without_grouping(spark, tmp_path):
+    """The click that closes a key holds its counter, so flagged clicks are neither grouped nor shuffled for it."""
+    clicks = [("2026-03-01", "u", "1", b) for b in (1, 1, 2, 3)] + [("2026-03-01", "v", "1", 2), (None, "w", "2", 1), (None, "w", "2", 1), ("2026-03-01", "u", "2", 3)]
+    read = spark.createDataFrame(clicks, "day string, user_id string, ad_id string, batch long")
+    stored = spark.createDataFrame([("2026-03-01", "u", "1", 2), (None, "w", "2", 1)], "day string, user_id string, ad_id string, click_count long")
+    bans = spark.createDataFrame([("v", 1)], "user_id string, ban_batch long")
+    for name, crowded in (("few", []), ("many", gate.crowded_shares(read, 0))):
+        gate.flag_clicks(read, stored, bans, 5, crowded).write.parquet(f"{tmp_path}/{name}")
+        counters = realtime.closing_counters(spark.read.parquet(f"{tmp_path}/{name}"), bool(crowded))
+        assert Counter(map(tuple, counters.collect())) == Counter([("2026-03-01", "u", "1", 5), (None, "w", "2", 3)])
+        assert crowded or "Exchange" not in counters._jdf.queryExecution().executedPlan().toString()
+
+
 def test_busy_users_are_banned_like_others(spark):
     """A user too busy for one task gets the same bans and counters over several micro-batches."""
     micro_batches = [[(0, b, D1, user, "a") for user in "uuv" for _ in range(2)] for b in (1, 2, 3)]
