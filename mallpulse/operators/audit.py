@@ -2,39 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 REPEATED = "repeated"
 
 
 def _mark_known(actions: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
-    """Add ``known_<key>``: true where the table has the id, else NULL.  Ids are few and small, so the join moves little besides the log."""
-    ids = table.select(F.col(table_key).alias(key)).where(F.col(key).isNotNull()).distinct().withColumn(f"known_{key}", F.lit(True))
-    return actions.join(ids, key, "left")
+    """Add ``known_<key>``: whether the table has the action's id.
+
+    Only distinct ids are compared with the table.  Those it lacks are written
+    down, so that Spark knows how many they are: few reach the actions where
+    these lie, and the log needn't be sorted by an id that many rows share.
+    """
+    ids = actions.select(key).where(F.col(key).isNotNull()).distinct()
+    missing = materialize(ids.join(table.select(F.col(table_key).alias(key)), key, "left_anti"), f"missing-{key}")
+    marked = actions.join(missing.withColumn("missing", F.lit(True)), key, "left")
+    return marked.withColumn(f"known_{key}", F.col(key).isNotNull() & F.col("missing").isNull()).drop("missing")
 
 
 def faulty_actions(actions: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame) -> DataFrame:
     """The actions that have faults, unchanged, with the names of these in ``faults``.
 
-    Equal rows are counted first and checked once.  All but one of them are
-    ``repeated``; the other faults hold for each.
+    Equal rows are numbered, and all but the first are ``repeated``.  Nearly all
+    rows differ, so they are sorted, which takes less memory than a table of
+    groups.  Session ids come first, as they tell most rows apart.
     """
-    rows = actions.groupBy(*actions.columns).agg(F.count(F.lit(1)).alias("copies"))
+    others = [name for name in actions.columns if name != "session_id"]
+    copy = F.row_number().over(Window.partitionBy("session_id", *others).orderBy("session_id"))
+    rows = actions.withColumn("copy", copy)
     rows = _mark_known(rows, "user_id", users, "user_id")
     rows = _mark_known(rows, "city_id", cities, "city_id")
     rows = _mark_known(rows, "click_product_id", products, "product_id")
     found = {
-        "unknown_user": F.col("known_user_id").isNull(),
-        "unknown_city": F.col("known_city_id").isNull(),
-        "unknown_product": (F.col("click_product_id") > 0) & F.col("known_click_product_id").isNull(),
+        "unknown_user": ~F.col("known_user_id"),
+        "unknown_city": ~F.col("known_city_id"),
+        "unknown_product": (F.col("click_product_id") > 0) & ~F.col("known_click_product_id"),
         "wrong_day": ~F.col("date").eqNullSafe(F.substring("action_time", 1, 10)),
+        REPEATED: F.col("copy") > 1,
     }
     faults = F.array_compact(F.array(*[F.when(wrong, F.lit(name)) for name, wrong in found.items()]))
-    checked = rows.withColumn("faults", faults).where((F.size("faults") > 0) | (F.col("copies") > 1))
-    each = F.transform(F.sequence(F.lit(1).cast("long"), "copies"),
-                       lambda copy: F.when(copy == 1, F.col("faults")).otherwise(F.array_append("faults", F.lit(REPEATED))))
-    return checked.withColumn("faults", F.explode(each)).where(F.size("faults") > 0).select(*actions.columns, "faults")
+    return rows.withColumn("faults", faults).where(F.size("faults") > 0).select(*actions.columns, "faults")
 
 
 def daily_faults(faulty: DataFrame, actions: DataFrame) -> DataFrame:
