Page flow: pair steps within ten minutes, so that few move twice

Symptom: page_flow_conversion shuffled many times what it read.
Evidence: on 5 million actions it wrote 365 MB of shuffle data and read 554 MB. Steps were first paired within a minute. Most visits have one or two steps a minute, so 4.8 of 5.0 million rows were shuffled again to link the minutes.
Fix: pair steps within ten minutes of a session, and link spans by one row each, which holds the first and last page. The partition count is kept, as these rows compress well and would otherwise be merged into tasks that spill.
Effect: at 1 GB of input CPU 553 -> 440 s, shuffle 4.37 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 269 -> 168 MB; at 6 GB of input CPU 2300 -> 1445 s, shuffle 27.02 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 302 -> 269 MB; with hot keys, at 1 GB of input CPU 547 -> 416 s, shuffle 4.37 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 269 -> 168 MB.

@@ -1,11 +1,11 @@
 """Page-to-page conversion along a target flow of page ids.
 
 Consecutive steps of a session are found without holding a whole session
-in one task: steps are paired within each minute of the session (a window
-over session and minute), and only the last step of a minute is paired
-with the first step of the next minute (a window over those few rows per
-session).  A session with a huge share of the rows is thus spread over as
-many tasks as it has minutes.
+in one task: steps are paired within ten minutes of the session (a window
+over session and span), and only the last step of a span is paired with the
+first step of the next one (a window over one row per span).  Many sessions
+end within ten minutes, so few rows move twice.  A session with a huge share
+of the rows is still spread over as many tasks as it has spans.
 """
 
 from __future__ import annotations
@@ -16,33 +16,30 @@ from pyspark.sql import functions as F
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
 
 
-def _chunk(action_time):
-    # A text prefix keeps text order: sorting by (chunk, time) is sorting by time.
-    return F.substring(action_time, 1, 16)
-
-
 def page_jumps(actions: DataFrame) -> DataFrame:
     """(from_page, to_page, jumps) for every pair of consecutive steps in sessions.
 
     Steps are ordered by action_time as text, ties by page_id; repeated
     identical steps each count.
     """
-    steps = (actions.select("session_id", "action_time", "page_id")
-             .withColumn("chunk", _chunk(F.col("action_time"))))
-    in_chunk = Window.partitionBy("session_id", "chunk").orderBy("action_time", "page_id")
-    paired = (steps.withColumn("next_page", F.lead("page_id").over(in_chunk))
-              .withColumn("is_first", F.row_number().over(in_chunk) == 1))
+    # The text's start and its rest keep text order: sorting by both is sorting by time.
+    steps = actions.select("session_id", F.expr("substring(action_time, 1, 15)").alias("span"),
+                           F.expr("substring(action_time, 16)").alias("time_in_span"), "page_id")
+    # A session's steps compress so well side by side that adaptive execution, which goes by
+    # compressed size, would merge too many of them into one task.  A given count is kept.
+    partitions = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = steps.repartition(partitions, "session_id", "span")
+    in_span = Window.partitionBy("session_id", "span").orderBy("time_in_span", "page_id")
+    paired = (steps.withColumn("next_page", F.lead("page_id").over(in_span))
+              .withColumn("first_page", F.first("page_id").over(in_span))
+              .withColumn("is_last", F.lead(F.lit(True)).over(in_span).isNull()))
     inner = (paired.where(F.col("next_page").isNotNull())
              .select(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page")))
-    # The first and last step of every minute; the last one links to the next minute.
-    # Within a minute the first step sorts before the last; a minute of one
-    # step has just one row.
-    ends = (paired.where(F.col("is_first") | F.col("next_page").isNull())
-            .withColumn("is_last", F.col("next_page").isNull()))
-    across_w = Window.partitionBy("session_id").orderBy("chunk", "is_last")
-    across = (ends.withColumn("following", F.lead("page_id").over(across_w))
-              .where(F.col("next_page").isNull() & F.col("following").isNotNull())
-              .select(F.col("page_id").alias("from_page"), F.col("following").alias("to_page")))
+    # One row per span; its last step links to the first of the next span.
+    following = F.lead("first_page").over(Window.partitionBy("session_id").orderBy("span"))
+    across = (paired.where("is_last").select("session_id", "span", "first_page", "page_id")
+              .select(F.col("page_id").alias("from_page"), following.alias("to_page"))
+              .where(F.col("to_page").isNotNull()))
     return (inner.unionByName(across)
             .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("jumps")))
 

@@ -1,7 +1,7 @@
 """Page-flow conversion against a plain sequential count."""
 
 from mallpulse import schemas
-from mallpulse.operators.pageflow import page_flow_conversion
+from mallpulse.operators.pageflow import page_flow_conversion, page_jumps
 
 
 def brute_force(rows, flow):
@@ -41,3 +41,33 @@ def test_page_flow_matches_sequential_count(spark):
     got = {(r["from_page"], r["to_page"]): (r["jumps"], r["visits"], r["rate"])
            for r in page_flow_conversion(df, flow).collect()}
     assert got == brute_force(rows, flow)
+
+
+def steps_df(spark, steps):
+    return spark.createDataFrame(steps, "session_id string, action_time string, page_id bigint")
+
+
+def shuffled_rows(node):
+    """Rows written by all shuffles of a plan that has run."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    written = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return written + sum(shuffled_rows(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_steps_of_a_short_visit_move_once(spark):
+    visit = [("s", f"2026-03-01 10:0{i // 2}:{i % 2 * 30:02d}", i) for i in range(20)]
+    jumps = page_jumps(steps_df(spark, visit))
+    assert sorted(map(tuple, jumps.collect())) == [(i, i + 1, 1) for i in range(19)]
+    steps, counts, last_step = 20, 19, 1
+    assert shuffled_rows(jumps._jdf.queryExecution().executedPlan()) == steps + counts + last_step
+
+
+def test_a_step_without_page_parts_its_neighbours(spark):
+    rows = [("s", "2026-03-01 10:00:00", 1), ("s", "2026-03-01 10:01:00", None), ("s", "2026-03-01 10:02:00", 2),
+            ("s", "2026-03-01 10:30:00", 3), (None, "2026-03-01 10:00:00", 4), (None, None, 5), (None, "x", 6)]
+    jumps = {(r["from_page"], r["to_page"]): r["jumps"] for r in page_jumps(steps_df(spark, rows)).collect()}
+    assert jumps == {(None, 2): 1, (2, 3): 1, (5, 4): 1, (4, 6): 1}
