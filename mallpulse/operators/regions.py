Daily area report: rank products before counting their clicks by city

Symptom: area_top_products_per_day shuffled more than it read.
Evidence: on 5 million actions it wrote and read 96 MB of shuffle data. Split by date, most products have few clicks in a city, so city counts of nearly every click were shuffled twice, though only about 2,700 products rank.
Fix: count clicks per product first and find the count that ranks in each area and day, one row each. Only clicks of products that reach it are then counted by city. The list of these products is written down, so Spark broadcasts it only if it is short.
Effect: at 1 GB of input CPU 460 -> 273 s, shuffle 0.95 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 336 -> 269 MB; at 6 GB of input CPU 1821 -> 887 s, shuffle 5.82 -> 1.86 GB, spill 2.87 -> 0.00 GB, read 1.09 -> 2.14 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 638 -> 738 MB; with hot keys, at 1 GB of input CPU 439 -> 274 s, shuffle 0.81 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.34 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 302 -> 269 MB.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.actions import is_product_click
 from ..functions.shares import OTHER_LABEL, city_remark, ranked_shares
+from ..session import materialize
 from .ranking import top_n
 
 
@@ -74,6 +75,28 @@ def city_remarks(histogram: DataFrame, leaders: int = 2, other_label: str = OTHE
                         city_remark(F.col("ranked_cities"), leaders, other_label).alias("city_remark"))
 
 
+def clicks_of_top_products(located: DataFrame, n: int, by: tuple[str, ...]) -> DataFrame:
+    """The clicks of products that rank up to ``n`` in their area, for each value of ``by``.
+
+    A product ranks if it has at least as many clicks as the n-th one.  These
+    bars are one row per area and value of ``by``; they come from the number of
+    products with equal counts, so products needn't be sorted.  The products
+    that reach them are written down, so that Spark knows how many they are: a
+    short list goes to the clicks, and a long one, as many ties make it, is
+    joined like any large table.
+    """
+    groups = [*by, "area"]
+    keys = [*groups, "click_product_id"]
+    counts = located.groupBy(*keys).agg(F.count(F.lit(1)).alias("clickcount"))
+    ahead = Window.partitionBy(*groups).orderBy(F.desc("clickcount")).rowsBetween(Window.unboundedPreceding, -1)
+    bars = (counts.groupBy(*groups, "clickcount").agg(F.count(F.lit(1)).alias("products"))
+            .withColumn("better", F.coalesce(F.sum("products").over(ahead), F.lit(0))).where(F.col("better") < n)
+            .groupBy(*[F.col(name).alias(f"top_{name}") for name in groups]).agg(F.min("clickcount").alias("bar")))
+    reached = [F.col(name).eqNullSafe(F.col(f"top_{name}")) for name in groups] + [F.col("clickcount") >= F.col("bar")]
+    top = counts.join(F.broadcast(bars), reached, "left_semi").select(*[F.col(key).alias(f"top_{key}") for key in keys])
+    return located.join(materialize(top, "top-products"), [F.col(key).eqNullSafe(F.col(f"top_{key}")) for key in keys], "left_semi")
+
+
 def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame,
                       n: int = 3, leaders: int = 2, other_label: str = OTHER_LABEL,
                       by: tuple[str, ...] = ()) -> DataFrame:
@@ -84,7 +107,12 @@ def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame
     missing from the product table vanishes and nothing moves up.  Only ranked
     products get a remark.
     """
-    per_city = (clicks_with_city(actions, cities, *by).groupBy(*by, "area", "click_product_id", "city_name")
+    located = clicks_with_city(actions, cities, *by)
+    if by:
+        # Split by date, most products have few clicks in a city: counting them for
+        # all would shuffle about as many rows as there are clicks.
+        located = clicks_of_top_products(located, n, by)
+    per_city = (located.groupBy(*by, "area", "click_product_id", "city_name")
                 .agg(F.count(F.lit(1)).alias("clicks")))
     counts = per_city.groupBy(*by, "area", "click_product_id").agg(
         F.sum("clicks").cast("long").alias("clickcount"), F.collect_list(F.struct("city_name", "clicks")).alias("_cities"))
